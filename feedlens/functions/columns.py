@@ -29,29 +29,23 @@ def date_literal(value: str | dt.date) -> Column:
     return F.lit(dt.date.fromisoformat(str(value)[:10]))
 
 
-def epoch_micros(c: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, {_sql(c)})")
+def _epoch() -> Column:
+    return F.expr(EPOCH)
 
 
-def from_epoch_micros(c: str | Column) -> Column:
-    return F.expr(f"timestampadd(MICROSECOND, {_sql(c)}, {EPOCH})")
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), col(c))
 
 
-def _sql(c: str | Column) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("pass a column name")
+def from_epoch_micros(c: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", c, _epoch())
 
 
-def bucket_start(c: str, minutes: int = 15) -> Column:
+def bucket_start(c: str | Column, minutes: int = 15) -> Column:
     """Start of the ``minutes``-long bucket holding the timestamp (like a quarter-hour floor)."""
-    step = minutes * 60 * 1_000_000
-    return F.expr(
-        f"timestampadd(MICROSECOND, "
-        f"timestampdiff(MICROSECOND, {EPOCH}, `{c}`) - pmod(timestampdiff(MICROSECOND, {EPOCH}, `{c}`), {step}), "
-        f"{EPOCH})"
-    )
+    micros = epoch_micros(c)
+    return from_epoch_micros(micros - F.pmod(micros, F.lit(minutes * 60 * 1_000_000)))
 
 
 def add_minutes(c: Column | str, minutes: int) -> Column:

@@ -146,28 +146,34 @@ def profile(long: DataFrame, bands: DataFrame, day: dt.date) -> DataFrame:
     return today.join(b, ["metric", "hm"], "full").select("metric", "hm", "ts", "value", "low", "median", "up")
 
 
-def backtest(long: DataFrame, first: dt.date, last: dt.date, history_days: int = 15) -> DataFrame:
-    """Score every bucket dated first..last against the band of its own previous ``history_days``.
+def daily_bands(history: DataFrame, targets: DataFrame, history_days: int = 15) -> DataFrame:
+    """Bands per (date, metric, hm) for each date in ``targets`` (a frame with a ``date`` column),
+    each built from the ``history_days`` dates before it.
 
-    Each history bucket is copied to the ``history_days`` target dates it feeds (calendar-sized),
+    Each history bucket is copied to the target dates it feeds (calendar-sized, not data-sized),
     then the bands of all target dates come out of one grouped aggregate.
     """
-    feeds = long.select(
+    fed = history.select(
         "metric", "hm", "value",
         F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", history_days))).alias("target"),
-    ).where((F.col("target") >= date_literal(first)) & (F.col("target") <= date_literal(last)))
-    bands = _band_from_history(feeds, ["metric", "target"])
-    targets = long.where((F.col("date") >= date_literal(first)) & (F.col("date") <= date_literal(last)))
-    j = targets.join(
-        bands.select(F.col("target").alias("date"), "metric", "hm", "low", "median", "up"),
-        ["date", "metric", "hm"],
-        "left",
-    )
+    ).join(targets.select(F.col("date").alias("target")).distinct(), "target", "left_semi")
+    return _band_from_history(fed, ["metric", "target"]).withColumnRenamed("target", "date")
+
+
+def score_against_daily_bands(targets: DataFrame, bands: DataFrame) -> DataFrame:
+    """metric, ts, value, low, median, up, is_alert for target buckets against their date's band."""
+    j = targets.join(bands.select("date", "metric", "hm", "low", "median", "up"), ["date", "metric", "hm"], "left")
     v = F.col("value")
     alert = F.coalesce((v < F.col("low")) | (v > F.col("up")), F.lit(False))
     return j.select("metric", "ts", "value", "low", "median", "up", alert.alias("is_alert"))
 
 
+def backtest(long: DataFrame, first: dt.date, last: dt.date, history_days: int = 15) -> DataFrame:
+    """Score every bucket dated first..last against the band of its own previous ``history_days``."""
+    targets = long.where((F.col("date") >= date_literal(first)) & (F.col("date") <= date_literal(last)))
+    return score_against_daily_bands(targets, daily_bands(long, targets, history_days))
+
+
 def outbox(scores: DataFrame, links: DataFrame) -> DataFrame:
     """One message per flagged metric: bucket, metric, value, deviation and dashboard link."""
     link_key = F.coalesce(

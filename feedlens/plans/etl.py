@@ -72,3 +72,51 @@ def rollup_backfill(
             store.replace_days(rollup_of_days(feed, messages, start, end))
             start = end + dt.timedelta(days=1)
     return store.read()
+
+
+USER_DAY_SQL = """
+WITH f AS (
+  SELECT CAST(time AS DATE) AS event_date, user_id,
+         COUNT(*) FILTER (WHERE action = 'view') AS views,
+         COUNT(*) FILTER (WHERE action = 'like') AS likes,
+         first(gender ORDER BY time DESC, os ASC NULLS LAST, age ASC NULLS LAST, gender ASC NULLS LAST) AS g,
+         first(age ORDER BY time DESC, os ASC NULLS LAST, age ASC NULLS LAST, gender ASC NULLS LAST) AS a,
+         first(os ORDER BY time DESC, os ASC NULLS LAST, age ASC NULLS LAST, gender ASC NULLS LAST) AS o
+  FROM feed_actions GROUP BY 1, 2),
+s AS (
+  SELECT CAST(time AS DATE) AS event_date, user_id,
+         COUNT(receiver_id) AS messages_sent, COUNT(DISTINCT receiver_id) AS users_sent,
+         first(gender ORDER BY time DESC, os ASC NULLS LAST, age ASC NULLS LAST, gender ASC NULLS LAST) AS g,
+         first(age ORDER BY time DESC, os ASC NULLS LAST, age ASC NULLS LAST, gender ASC NULLS LAST) AS a,
+         first(os ORDER BY time DESC, os ASC NULLS LAST, age ASC NULLS LAST, gender ASC NULLS LAST) AS o
+  FROM message_actions GROUP BY 1, 2),
+r AS (
+  SELECT CAST(time AS DATE) AS event_date, receiver_id AS user_id,
+         COUNT(*) AS messages_received, COUNT(DISTINCT user_id) AS users_received
+  FROM message_actions WHERE receiver_id IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT event_date, user_id FROM f UNION SELECT event_date, user_id FROM s
+      UNION SELECT event_date, user_id FROM r)
+SELECT k.event_date, k.user_id,
+       CAST(COALESCE(f.g, s.g, 0) AS INTEGER) AS gender,
+       CAST(COALESCE(f.a, s.a, 0) AS INTEGER) AS age,
+       COALESCE(f.o, s.o, '') AS os,
+       COALESCE(f.views, 0) AS views, COALESCE(f.likes, 0) AS likes,
+       COALESCE(s.messages_sent, 0) AS messages_sent, COALESCE(s.users_sent, 0) AS users_sent,
+       COALESCE(r.messages_received, 0) AS messages_received, COALESCE(r.users_received, 0) AS users_received
+FROM k
+LEFT JOIN f ON f.event_date = k.event_date AND f.user_id = k.user_id
+LEFT JOIN s ON s.event_date = k.event_date AND s.user_id = k.user_id
+LEFT JOIN r ON r.event_date = k.event_date AND r.user_id = k.user_id
+"""
+
+DAILY_ROLLUP_SQL = (
+    "WITH u AS (" + USER_DAY_SQL + ") "
+    + " UNION ALL ".join(
+        f"SELECT event_date, '{d}' AS dimension, CAST({d} AS VARCHAR) AS dimension_value, "
+        "SUM(views)::BIGINT AS views, SUM(likes)::BIGINT AS likes, SUM(messages_sent)::BIGINT AS messages_sent, "
+        "SUM(users_sent)::BIGINT AS users_sent, SUM(messages_received)::BIGINT AS messages_received, "
+        "SUM(users_received)::BIGINT AS users_received "
+        f"FROM u WHERE event_date = DATE '2026-12-04' GROUP BY 1, 2, 3"
+        for d in ("gender", "age", "os")
+    )
+)

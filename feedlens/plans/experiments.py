@@ -245,3 +245,31 @@ def linearized_test_run(spark: SparkSession, root: str) -> DataFrame:
     return t.join(pairs.select("exp_id", "control_group", "treatment_group"), "exp_id").select(
         "exp_id", "control_group", "treatment_group", "metric", "t", "df", "p_value", "n_control", "n_treatment"
     )
+
+
+USER_METRICS_SQL = """
+WITH arms AS (
+  SELECT exp_id, control_group AS exp_group, start_date, end_date FROM experiment_pairs
+  UNION ALL SELECT exp_id, treatment_group, start_date, end_date FROM experiment_pairs)
+SELECT a.exp_id, f.exp_group, f.user_id,
+       COUNT(*) FILTER (WHERE f.action = 'like') AS likes,
+       COUNT(*) FILTER (WHERE f.action = 'view') AS views,
+       CASE WHEN COUNT(*) FILTER (WHERE f.action = 'view') = 0 THEN NULL
+            ELSE COUNT(*) FILTER (WHERE f.action = 'like') * 1.0 / COUNT(*) FILTER (WHERE f.action = 'view') END AS ctr
+FROM feed_actions f JOIN arms a
+  ON f.exp_group = a.exp_group AND CAST(f.time AS DATE) BETWEEN a.start_date AND a.end_date
+GROUP BY 1, 2, 3
+"""
+
+GROUP_SUMMARY_SQL = """
+WITH u AS (""" + USER_METRICS_SQL + """),
+arms AS (SELECT DISTINCT exp_id, exp_group FROM (
+  SELECT exp_id, control_group AS exp_group FROM experiment_pairs
+  UNION ALL SELECT exp_id, treatment_group FROM experiment_pairs))
+SELECT a.exp_id, a.exp_group, COUNT(u.user_id) AS users, COUNT(u.ctr) AS users_with_ctr,
+       COALESCE(SUM(u.likes), 0)::BIGINT AS likes, COALESCE(SUM(u.views), 0)::BIGINT AS views,
+       AVG(u.ctr) AS mean_user_ctr,
+       CASE WHEN COALESCE(SUM(u.views), 0) = 0 THEN NULL ELSE SUM(u.likes) * 1.0 / SUM(u.views) END AS pooled_ctr
+FROM arms a LEFT JOIN u ON u.exp_id = a.exp_id AND u.exp_group = a.exp_group
+GROUP BY 1, 2
+"""

@@ -199,3 +199,99 @@ def period_backtest(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
         "candidate",
         F.coalesce(F.col("_fired"), F.lit(0)).cast("int").alias("is_alert"),
     )
+
+
+BUCKET_METRICS_SQL = """
+WITH f AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS users_feed,
+         COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes
+  FROM feed_actions
+  WHERE time >= TIMESTAMP '2026-11-20 00:00:00' AND time < TIMESTAMP '2026-12-05 18:00:00' GROUP BY 1),
+m AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS users_messenger, COUNT(*) AS messages
+  FROM message_actions
+  WHERE time >= TIMESTAMP '2026-11-20 00:00:00' AND time < TIMESTAMP '2026-12-05 18:00:00' GROUP BY 1)
+SELECT COALESCE(f.ts, m.ts) AS ts, CAST(COALESCE(f.ts, m.ts) AS DATE) AS date,
+       strftime(COALESCE(f.ts, m.ts), '%H:%M') AS hm,
+       COALESCE(users_feed, 0) AS users_feed, COALESCE(views, 0) AS views, COALESCE(likes, 0) AS likes,
+       CASE WHEN COALESCE(views, 0) = 0 THEN NULL ELSE likes * 1.0 / views END AS ctr,
+       COALESCE(users_messenger, 0) AS users_messenger, COALESCE(messages, 0) AS messages
+FROM f FULL JOIN m ON f.ts = m.ts
+"""
+
+SLICED_METRICS_SQL = """
+WITH fl AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, 'total' AS slice, 'total' AS group_level, user_id, action
+  FROM feed_actions
+  UNION ALL
+  SELECT time_bucket(INTERVAL 15 MINUTE, time), 'os', os, user_id, action FROM feed_actions
+  WHERE os IN ('iOS', 'Android')),
+f AS (
+  SELECT ts, slice, group_level, COUNT(DISTINCT user_id) AS u,
+         COUNT(*) FILTER (WHERE action = 'view') AS v, COUNT(*) FILTER (WHERE action = 'like') AS l
+  FROM fl GROUP BY 1, 2, 3),
+ml AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, 'total' AS slice, 'total' AS group_level, user_id
+  FROM message_actions
+  UNION ALL
+  SELECT time_bucket(INTERVAL 15 MINUTE, time), 'os', os, user_id FROM message_actions
+  WHERE os IN ('iOS', 'Android')),
+m AS (SELECT ts, slice, group_level, COUNT(DISTINCT user_id) AS u, COUNT(*) AS n FROM ml GROUP BY 1, 2, 3)
+SELECT ts, slice, group_level, metric, value FROM (
+  SELECT ts, slice, group_level, 'users_feed' AS metric, u * 1.0 AS value FROM f
+  UNION ALL SELECT ts, slice, group_level, 'likes', l * 1.0 FROM f
+  UNION ALL SELECT ts, slice, group_level, 'views', v * 1.0 FROM f
+  UNION ALL SELECT ts, slice, group_level, 'ctr', CASE WHEN v = 0 THEN NULL ELSE l * 1.0 / v END FROM f
+  UNION ALL SELECT ts, slice, group_level, 'lpu', l * 1.0 / u FROM f
+  UNION ALL SELECT ts, slice, group_level, 'vpu', v * 1.0 / u FROM f
+  UNION ALL SELECT ts, slice, group_level, 'users_msg', u * 1.0 FROM m
+  UNION ALL SELECT ts, slice, group_level, 'messages', n * 1.0 FROM m
+  UNION ALL SELECT ts, slice, group_level, 'mpu', n * 1.0 / u FROM m)
+"""
+
+ALERT_OUTBOX_SQL = """
+WITH fired AS (SELECT DISTINCT * FROM alerts_log WHERE is_alert = 1),
+j AS (
+  SELECT f.*, mo.owner AS metric_owner, so.owner AS slice_owner, l.url AS link
+  FROM fired f
+  LEFT JOIN alert_owners mo ON mo.scope = 'metric' AND mo.name = f.metric
+  LEFT JOIN alert_owners so ON so.scope = 'slice' AND so.name = f.slice
+  LEFT JOIN alert_links l ON l.slice = f.slice AND l.metric = f.metric)
+SELECT time, slice, group_level, metric, metric_name, day_0_value AS value, day_1_diff, day_7_diff,
+       metric_owner, slice_owner, link,
+       concat_ws(chr(10),
+         'Metric ' || metric_name || ' deviates strongly from yesterday and a week ago',
+         CASE WHEN slice <> 'total' THEN 'Slice ' || slice || ' = ' || group_level END,
+         CASE WHEN link IS NOT NULL THEN 'Chart: ' || link END,
+         CASE WHEN metric_owner IS NOT NULL THEN metric_owner || ', please check' END,
+         CASE WHEN slice_owner IS NOT NULL THEN slice_owner || ', please check' END) AS text
+FROM j
+"""
+
+LAST_FIRED_SQL = """
+SELECT slice, group_level, metric,
+       MAX(time) FILTER (WHERE is_alert = 1 AND time < TIMESTAMP '2026-12-05 17:45:00') AS last_alert_time,
+       date_diff('microsecond', MAX(time) FILTER (WHERE is_alert = 1 AND time < TIMESTAMP '2026-12-05 17:45:00'),
+                 TIMESTAMP '2026-12-05 17:45:00') / 3600000000.0 AS hours_since
+FROM alerts_log GROUP BY 1, 2, 3
+"""
+
+ALERTS_LOG_COMPACT_SQL = "SELECT DISTINCT * FROM alerts_log"
+
+IQR_BANDS_SQL = """
+WITH b AS (""" + BUCKET_METRICS_SQL + """),
+l AS (
+  SELECT 'users_feed' AS metric, date, hm, users_feed * 1.0 AS value, 2.0 AS a FROM b
+  UNION ALL SELECT 'views', date, hm, views * 1.0, 1.3 FROM b
+  UNION ALL SELECT 'likes', date, hm, likes * 1.0, 1.4 FROM b
+  UNION ALL SELECT 'ctr', date, hm, ctr, 2.0 FROM b
+  UNION ALL SELECT 'users_messenger', date, hm, users_messenger * 1.0, 2.5 FROM b
+  UNION ALL SELECT 'messages', date, hm, messages * 1.0, 2.5 FROM b),
+q AS (
+  SELECT metric, hm, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+         quantile_cont(value, 0.75) AS q75, max(a) AS a
+  FROM l WHERE date BETWEEN DATE '2026-11-20' AND DATE '2026-12-04' AND value IS NOT NULL GROUP BY 1, 2)
+SELECT metric, hm, q25, q50, q75,
+       avg(q25 - a * (q75 - q25)) OVER w AS low, avg(q50) OVER w AS median, avg(q75 + a * (q75 - q25)) OVER w AS up
+FROM q WINDOW w AS (PARTITION BY metric ORDER BY hm ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import experiments as ex
 from feedlens.operators import hypothesis as ht
 from feedlens.operators import resampling as rs
+from feedlens.session import materialize
 from feedlens.sources import tables
 
 AA_PAIR = "aa_check"
@@ -19,12 +20,17 @@ AB_PAIR = "feed_ranking"
 LINEARIZED_PAIRS = ("ranking_lin_a", "ranking_lin_b")
 
 
-def _inputs(spark: SparkSession, root: str, names: tuple[str, ...] | None = None):
+def _inputs(spark: SparkSession, root: str, names: tuple[str, ...] | None = None, shared: bool = True):
+    """The unit table of the chosen experiments, and the experiment rows.
+
+    With ``shared`` the unit table is materialized once in the shared folder, because the tests
+    downstream read it from several branches (moments, ranks, medians, pooled CTRs).
+    """
     pairs = tables.experiment_pairs(spark, root)
     if names is not None:
         pairs = pairs.where(F.col("exp_name").isin(*names))
     units = ex.experiment_units(tables.feed_actions(spark, root), pairs)
-    return units, pairs
+    return (materialize(units) if shared else units), pairs
 
 
 def _armed(units: DataFrame, pairs: DataFrame, value: str) -> DataFrame:
@@ -33,7 +39,7 @@ def _armed(units: DataFrame, pairs: DataFrame, value: str) -> DataFrame:
 
 def user_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per experiment, arm and user: likes, views and CTR (the unit table)."""
-    units, _ = _inputs(spark, root)
+    units, _ = _inputs(spark, root, shared=False)
     return units.select("exp_id", "exp_group", "user_id", "likes", "views", "ctr")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import ts_literal
 from feedlens.operators import alerts, period, seasonal
 from feedlens.plans.defaults import AS_OF, LAST_FIRED_ANCHOR
-from feedlens.session import run_dir
+from feedlens.session import materialize, run_dir
 from feedlens.sources import sinks, tables
 
 HISTORY_DAYS = 15
@@ -30,6 +30,11 @@ def _detector_input(spark: SparkSession, root: str, as_of: dt.datetime, days: in
     return seasonal.bucket_metrics(feed, messages, start, _closed_bucket_end(as_of))
 
 
+def _shared_buckets(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+    """The detector's bucket table, materialized once: bands and scores both read it."""
+    return materialize(_detector_input(spark, root, as_of))
+
+
 def bucket_metrics(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """15-minute feed and messenger metrics over the last 15 days plus today's closed buckets."""
     return _detector_input(spark, root, as_of)
@@ -42,24 +47,24 @@ def _bands(long: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def iqr_bands(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Seasonal band per metric and time of day from the previous 15 days."""
-    return _bands(seasonal.to_long(_detector_input(spark, root, as_of)), as_of)
+    return _bands(seasonal.to_long(_shared_buckets(spark, root, as_of)), as_of)
 
 
 def iqr_alert_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The scheduled check: each metric's newest closed bucket of today against its band."""
-    long = seasonal.to_long(_detector_input(spark, root, as_of))
+    long = seasonal.to_long(_shared_buckets(spark, root, as_of))
     return seasonal.latest_bucket_scores(long, _bands(long, as_of), as_of.date())
 
 
 def iqr_profile(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Today's values next to the band for every time of day, slots still to come included."""
-    long = seasonal.to_long(_detector_input(spark, root, as_of))
+    long = seasonal.to_long(_shared_buckets(spark, root, as_of))
     return seasonal.profile(long, _bands(long, as_of), as_of.date())
 
 
 def iqr_day_scores(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Every closed bucket of today scored against the band."""
-    long = seasonal.to_long(_detector_input(spark, root, as_of))
+    long = seasonal.to_long(_shared_buckets(spark, root, as_of))
     today = long.where(F.col("date") == F.lit(as_of.date()))
     return seasonal.score(today, _bands(long, as_of))
 
@@ -82,7 +87,7 @@ def iqr_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Every bucket of every day with 15 days of history, scored against its own band."""
     feed, messages = _logs(spark, root)
     lo, hi = _log_dates(feed, messages)
-    long = seasonal.to_long(seasonal.bucket_metrics(feed, messages))
+    long = seasonal.to_long(materialize(seasonal.bucket_metrics(feed, messages)))
     return seasonal.backtest(long, lo + dt.timedelta(days=HISTORY_DAYS), hi, HISTORY_DAYS)
 
 

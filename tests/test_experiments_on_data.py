@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from feedlens.plans import experiments as E
-from tests import reference_math as rm
+from tests import textbook as rm
 
 
 @pytest.fixture(scope="module")

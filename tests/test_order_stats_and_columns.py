@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import bucket_start, decimal_text, hash_bucket, ts_literal
 from feedlens.operators import order_stats
-from tests import reference_math as rm
+from tests import textbook as rm
 
 
 def test_quantiles_of_one_to_ten(spark):

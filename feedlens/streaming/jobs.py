@@ -168,3 +168,73 @@ def stream_alert_cooldown(
     writer = log.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_checkpoint")
     _run(writer, trigger_once)
     return spark.read.parquet(f"{base}/decisions").select("time", *alerts.SERIES, "fired")
+
+
+def stream_period_alerts(
+    spark: SparkSession,
+    root: str,
+    out_dir: str | None = None,
+    log_path: str | None = None,
+    delay: str = "15 minutes",
+    trigger_once: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Period-over-period verdicts of the 15 watched series for each 15-minute anchor that closes.
+
+    The bucket stream of both logs says which anchors have closed (after ``delay``). For those
+    anchors each micro-batch computes the values from the logs (time-range reads that reach the
+    scan), applies the rule, carries the cooldown from the log's fired alerts, and appends the
+    verdicts to the alert log. A new log starts as a copy of ``alerts_log``. Anchors before 01:00
+    are not judged, as their day's rows before 01:00 never count. Returns the verdicts appended
+    by this job.
+    """
+    from feedlens.operators import period
+    from feedlens.sources import sinks
+
+    base = out_dir or run_dir(spark, "stream_period_alerts")
+    store = sinks.AlertLog(spark, log_path or f"{base}/alerts_log")
+    if store.current_version() is None:
+        store.replace(tables.alerts_log(spark, root))
+    feed_s, messages_s = _inputs(spark, root, max_files_per_trigger)
+    feed, messages = tables.feed_actions(spark, root), tables.message_actions(spark, root)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        span = batch.where(F.hour("ts") >= 1).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if span is None or span["lo"] is None:
+            return
+        lo, hi = span["lo"], span["hi"]
+        anchors = batch.where(F.hour("ts") >= 1).select(F.col("ts").alias("anchor"))
+        values = period.candidates(period.watched(period.period_values(feed, messages, lo, hi)))
+        values = values.join(anchors, "anchor", "left_semi")
+        log = store.read()
+        hours = period.COOLDOWN_HOURS
+        seeds = log.where(
+            (F.col("is_alert") == 1)
+            & (F.col("time") >= ts_literal(lo - dt.timedelta(hours=hours)))
+            & (F.col("time") < ts_literal(lo))
+        ).select(*alerts.SERIES, "time").distinct()
+        cands = values.where("candidate").select(*alerts.SERIES, F.col("anchor").alias("time"))
+        fired = alerts.apply_cooldown(cands, seeds, hours).where("fired").select(
+            *alerts.SERIES, F.col("time").alias("anchor"), F.lit(1).alias("_fired")
+        )
+        rows = values.join(fired, [*alerts.SERIES, "anchor"], "left").select(
+            F.col("anchor").alias("time"),
+            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ["day_0_value", "day_1_value", "day_7_value", "day_1_diff", "day_7_diff"]],
+            *alerts.SERIES,
+            "metric_name",
+            F.coalesce(F.col("_fired"), F.lit(0)).cast("int").alias("is_alert"),
+        )
+        rows.write.mode("overwrite").parquet(f"{base}/verdicts/batch={batch_id}")
+        store.append(spark.read.parquet(f"{base}/verdicts/batch={batch_id}").drop("batch"))
+
+    writer = (
+        closed_buckets(feed_s, messages_s, delay)
+        .select("ts")
+        .writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", f"{base}/_checkpoint")
+        .outputMode("append")
+    )
+    _run(writer, trigger_once)
+    if not sinks.path_exists(spark, f"{base}/verdicts"):
+        return spark.createDataFrame([], store.read().schema)
+    return spark.read.parquet(f"{base}/verdicts").drop("batch")

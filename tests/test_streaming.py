@@ -75,3 +75,18 @@ def test_stream_cooldown_any_batch_boundaries(spark, root, scratch_dir):
     _stage(scratch_dir, "alerts_log", 1)
     out = jobs.stream_alert_cooldown(spark, src, out_dir=run, max_files_per_trigger=1)
     _same(out, M.alert_cooldown(spark, root))
+
+
+def test_stream_period_alerts_agree_with_replay(spark, root, scratch_dir):
+    out = jobs.stream_period_alerts(spark, root, out_dir=os.path.join(scratch_dir, "run")).toPandas()
+    assert not out.duplicated(["time", "slice", "group_level", "metric"]).any()
+    assert (out.groupby("time").size() == 15).all()
+    fired = out[out["is_alert"] == 1].sort_values("time")
+    for _, g in fired.groupby(["slice", "group_level", "metric"]):
+        assert (g["time"].diff().dropna().dt.total_seconds() >= 3 * 3600).all()
+    replay = M.period_backtest(spark, root).toPandas()
+    key = ["time", "slice", "group_level", "metric"]
+    both = out.merge(replay, on=key, suffixes=("_s", "_b"))
+    assert len(both) == len(replay)
+    for c in ("day_0_value", "day_1_value", "day_7_value", "day_1_diff", "day_7_diff"):
+        assert (abs(both[f"{c}_s"] - both[f"{c}_b"]) < 1e-9).all()

@@ -152,19 +152,21 @@ def aa_replicates(
         .withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(reps))))
         .select("rep", "arm", "pop", "n", "arm_no")
     )
-    slices = max(1, min(reps // 100, 64))
+    slices = max(1, min(reps // 500, 64))
     draws = plan.repartition(slices, "rep").mapInPandas(_draw_batches(seed), _DRAW_SCHEMA)
-    drawn = draws.join(numbered, ["arm", "idx"])
-    mom = drawn.groupBy("rep", "arm").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.var_samp("x").alias("var")
+    # The draws (reps x n rows) come out of a pandas step whose size the planner cannot
+    # estimate, and the numbered units grow with the data: join them with a shuffle, never a
+    # broadcast of either side.
+    drawn = draws.join(numbered.hint("merge"), ["arm", "idx"])
+    xc = F.when(F.col("arm") == "control", F.col("x"))
+    xt = F.when(F.col("arm") == "treatment", F.col("x"))
+    both = drawn.groupBy("rep").agg(
+        F.count(xc).alias("n"),
+        F.avg(xc).alias("mean_control"),
+        F.avg(xt).alias("mean_treatment"),
+        F.var_samp(xc).alias("var_control"),
+        F.var_samp(xt).alias("var_treatment"),
     )
-    c = mom.where(F.col("arm") == "control").select(
-        "rep", F.col("n").alias("n"), F.col("mean").alias("mean_control"), F.col("var").alias("var_control")
-    )
-    t = mom.where(F.col("arm") == "treatment").select(
-        "rep", F.col("mean").alias("mean_treatment"), F.col("var").alias("var_treatment")
-    )
-    both = c.join(t, "rep")
     tt, dof, p = hypothesis.welch_from_moments(
         F.col("n"), F.col("n"), F.col("mean_control"), F.col("mean_treatment"),
         F.col("var_control"), F.col("var_treatment"),

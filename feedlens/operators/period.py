@@ -49,12 +49,20 @@ WATCHED = [(m, lvl) for m in ("users_feed", "views", "likes", "ctr") for lvl in
 """The 15 monitored series: four feed metrics for the total and each OS, three messenger metrics in total."""
 
 
-def with_levels(df: DataFrame) -> DataFrame:
-    """Each row once for slice 'total' and once more for its OS level when the OS is a known one."""
+DEFAULT_SLICES = {"os": OS_LEVELS}
+"""Slices watched besides the total: a column name and its allowed levels (exact matches)."""
+
+
+def with_levels(df: DataFrame, slices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Each row once for slice 'total', and once more per slice whose column holds an allowed level."""
+    slices = DEFAULT_SLICES if slices is None else slices
     total = F.struct(F.lit("total").alias("slice"), F.lit("total").alias("group_level"))
-    by_os = F.when(F.col("os").isin(*OS_LEVELS), F.struct(F.lit("os").alias("slice"), F.col("os").alias("group_level")))
+    by_slice = [
+        F.when(F.col(name).isin(*levels), F.struct(F.lit(name).alias("slice"), F.col(name).cast("string").alias("group_level")))
+        for name, levels in slices.items()
+    ]
     return (
-        df.withColumn("_lv", F.explode(F.array(total, by_os)))
+        df.withColumn("_lv", F.explode(F.array(total, *by_slice)))
         .where(F.col("_lv").isNotNull())
         .withColumn("slice", F.col("_lv.slice"))
         .withColumn("group_level", F.col("_lv.group_level"))
@@ -62,10 +70,10 @@ def with_levels(df: DataFrame) -> DataFrame:
     )
 
 
-def feed_counts(feed: DataFrame, keys: list[str]) -> DataFrame:
+def feed_counts(feed: DataFrame, keys: list[str], slices: dict | None = None) -> DataFrame:
     """users_feed, views, likes per (keys, slice, group_level); distinct users via a (.., user) step."""
     return (
-        with_levels(feed)
+        with_levels(feed, slices)
         .groupBy(*keys, "slice", "group_level", "user_id")
         .agg(count_action("view").alias("v"), count_action("like").alias("l"))
         .groupBy(*keys, "slice", "group_level")
@@ -73,10 +81,10 @@ def feed_counts(feed: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def message_counts(messages: DataFrame, keys: list[str]) -> DataFrame:
-    """users_msg, messages per (keys, slice, group_level), levels from the sender's OS."""
+def message_counts(messages: DataFrame, keys: list[str], slices: dict | None = None) -> DataFrame:
+    """users_msg, messages per (keys, slice, group_level), levels from the sender's attributes."""
     return (
-        with_levels(messages)
+        with_levels(messages, slices)
         .groupBy(*keys, "slice", "group_level", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*keys, "slice", "group_level")
@@ -112,12 +120,20 @@ def _long(df: DataFrame, keys: list[str], values: dict[str, F.Column]) -> DataFr
     )
 
 
-def sliced_metrics(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """ts, slice, group_level, metric, value for every 15-minute bucket and level with rows."""
-    f = feed.select("user_id", "action", "os", bucket_start("time").alias("ts"))
-    m = messages.select("user_id", "os", bucket_start("time").alias("ts"))
-    fl = _long(feed_counts(f, ["ts"]), ["ts"], feed_metric_values())
-    ml = _long(message_counts(m, ["ts"]), ["ts"], message_metric_values())
+def sliced_metrics(
+    feed: DataFrame, messages: DataFrame, slices: dict[str, tuple[str, ...]] | None = None, minutes: int = 15
+) -> DataFrame:
+    """ts, slice, group_level, metric, value for every bucket of ``minutes`` and level with rows.
+
+    ``slices`` maps a column (present in both logs) to its allowed levels; the total is always
+    included. Feed metrics come from feed rows, messenger metrics from message rows.
+    """
+    slices = DEFAULT_SLICES if slices is None else slices
+    cols = list(slices)
+    f = feed.select("user_id", "action", *cols, bucket_start("time", minutes).alias("ts"))
+    m = messages.select("user_id", *cols, bucket_start("time", minutes).alias("ts"))
+    fl = _long(feed_counts(f, ["ts"], slices), ["ts"], feed_metric_values())
+    ml = _long(message_counts(m, ["ts"], slices), ["ts"], message_metric_values())
     return fl.unionByName(ml).select("ts", "slice", "group_level", "metric", "value")
 
 

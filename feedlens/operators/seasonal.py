@@ -42,9 +42,18 @@ def time_window(df: DataFrame, start: dt.datetime | None, end: dt.datetime | Non
 
 
 def bucket_metrics(
-    feed: DataFrame, messages: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None
+    feed: DataFrame,
+    messages: DataFrame,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+    fill_gaps: bool = False,
 ) -> DataFrame:
-    """ts, date, hm and the six metrics per 15-minute bucket with rows in either log."""
+    """ts, date, hm and the six metrics per 15-minute bucket with rows in either log.
+
+    A bucket without rows in both logs has no row, so an outage shows up as a missing bucket.
+    With ``fill_gaps`` (and both bounds given) every bucket of [start, end) is present, empty
+    ones with zero counts and a NULL CTR.
+    """
     f = time_window(feed.select("user_id", "action", "time"), start, end).withColumn("ts", bucket_start("time"))
     m = time_window(messages.select("user_id", "time"), start, end).withColumn("ts", bucket_start("time"))
     fb = (
@@ -60,6 +69,13 @@ def bucket_metrics(
         .agg(F.count(F.lit(1)).alias("users_messenger"), F.sum("n").alias("messages"))
     )
     out = fb.join(mb, "ts", "full")
+    if fill_gaps and start is not None and end is not None:
+        grid = feed.sparkSession.range(1).select(
+            F.explode(
+                F.sequence(ts_literal(start), ts_literal(end - dt.timedelta(minutes=15)), F.expr("INTERVAL 15 MINUTES"))
+            ).alias("ts")
+        )
+        out = grid.join(out, "ts", "left")
     z = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["users_feed", "views", "likes"]]
     zm = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["users_messenger", "messages"]]
     return out.select("ts", *z, *zm).select(

@@ -82,3 +82,29 @@ def test_levels_keep_known_os_only(spark):
     got = sorted((r["slice"], r["group_level"]) for r in period.with_levels(df).collect())
     assert got.count(("total", "total")) == 4
     assert ("os", "iOS") in got and ("os", "Android") in got and len(got) == 6
+
+
+def test_sliced_metrics_other_slices_and_grain(spark):
+    t0 = dt.datetime(2026, 12, 1, 10, 5)
+    feed = spark.createDataFrame(
+        [(1, "view", t0, "iOS", "ads"), (2, "like", t0, "Android", "organic"), (2, "view", t0 + dt.timedelta(minutes=40), "iOS", "ads")],
+        "user_id long, action string, time timestamp_ntz, os string, source string",
+    )
+    msgs = spark.createDataFrame([(1, t0, "iOS", "ads")], "user_id long, time timestamp_ntz, os string, source string")
+    out = period.sliced_metrics(feed, msgs, slices={"source": ("ads",)}, minutes=60).collect()
+    got = {(r["ts"].hour, r["slice"], r["group_level"], r["metric"]): r["value"] for r in out}
+    assert got[(10, "total", "total", "users_feed")] == 2
+    assert got[(10, "source", "ads", "views")] == 2
+    assert (10, "source", "organic", "likes") not in got
+    assert got[(10, "source", "ads", "users_msg")] == 1
+
+
+def test_bucket_metrics_fill_gaps(spark):
+    t0 = dt.datetime(2026, 12, 1, 10, 5)
+    feed = spark.createDataFrame([(1, "view", t0)], "user_id long, action string, time timestamp_ntz")
+    msgs = spark.createDataFrame([(1, t0 + dt.timedelta(minutes=31))], "user_id long, time timestamp_ntz")
+    start, end = dt.datetime(2026, 12, 1, 10, 0), dt.datetime(2026, 12, 1, 11, 0)
+    sparse = seasonal.bucket_metrics(feed, msgs, start, end).collect()
+    full = seasonal.bucket_metrics(feed, msgs, start, end, fill_gaps=True).orderBy("ts").collect()
+    assert len(sparse) == 2 and len(full) == 4
+    assert [r["views"] for r in full] == [1, 0, 0, 0] and full[1]["ctr"] is None and full[2]["messages"] == 1

@@ -101,14 +101,14 @@ def to_long(buckets: DataFrame) -> DataFrame:
     ).select(F.col("_m.metric").alias("metric"), "ts", "date", "hm", F.col("_m.value").alias("value"))
 
 
-def _coef_column() -> F.Column:
+def _coef_column(coefs: dict[str, float] | None = None) -> F.Column:
     expr = None
-    for m, a in IQR_COEF.items():
+    for m, a in (coefs or IQR_COEF).items():
         expr = (F.when(F.col("metric") == m, F.lit(a))) if expr is None else expr.when(F.col("metric") == m, F.lit(a))
     return expr
 
 
-def _band_from_history(history: DataFrame, keys: list[str]) -> DataFrame:
+def _band_from_history(history: DataFrame, keys: list[str], coefs: dict[str, float] | None = None) -> DataFrame:
     """Quartiles per (keys, hm) of non-null values, fences, then neighbour smoothing in hm order."""
     q = (
         history.where(F.col("value").isNotNull())
@@ -116,7 +116,7 @@ def _band_from_history(history: DataFrame, keys: list[str]) -> DataFrame:
         .agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
         .select(*keys, "hm", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
     )
-    a = _coef_column()
+    a = _coef_column(coefs)
     raw = q.withColumn("_low", F.col("q25") - a * (F.col("q75") - F.col("q25"))).withColumn(
         "_up", F.col("q75") + a * (F.col("q75") - F.col("q25"))
     )
@@ -133,19 +133,29 @@ def _band_from_history(history: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def iqr_bands(long: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """metric, hm, q25, q50, q75, low, median, up from the buckets dated first..last."""
+def iqr_bands(long: DataFrame, first: dt.date, last: dt.date, coefs: dict[str, float] | None = None) -> DataFrame:
+    """metric, hm, q25, q50, q75, low, median, up from the buckets dated first..last.
+
+    ``coefs`` overrides the band width multiplier per metric (default ``IQR_COEF``).
+    """
     hist = long.where((F.col("date") >= date_literal(first)) & (F.col("date") <= date_literal(last)))
-    return _band_from_history(hist, ["metric"])
+    return _band_from_history(hist, ["metric"], coefs)
 
 
-def score(values: DataFrame, bands: DataFrame) -> DataFrame:
-    """Join values to the band at their hm; is_alert strictly outside [low, up]; deviation in %."""
+def score(values: DataFrame, bands: DataFrame, signed: bool = False) -> DataFrame:
+    """Join values to the band at their hm; is_alert strictly outside [low, up]; deviation in %.
+
+    ``deviation`` is |1 - value/median| * 100; with ``signed`` a ``signed_deviation`` column
+    (value/median - 1) * 100 is added, positive above the median.
+    """
     j = values.join(bands.select("metric", "hm", "low", "median", "up"), ["metric", "hm"], "left")
     v = F.col("value")
     alert = F.coalesce((v < F.col("low")) | (v > F.col("up")), F.lit(False))
     deviation = F.when(F.col("median") != 0, F.abs(1 - v / F.col("median")) * 100)
-    return j.select("metric", "ts", "value", "low", "median", "up", alert.alias("is_alert"), deviation.alias("deviation"))
+    cols = ["metric", "ts", "value", "low", "median", "up", alert.alias("is_alert"), deviation.alias("deviation")]
+    if signed:
+        cols.append(F.when(F.col("median") != 0, (v / F.col("median") - 1) * 100).alias("signed_deviation"))
+    return j.select(*cols)
 
 
 def latest_bucket_scores(long: DataFrame, bands: DataFrame, day: dt.date) -> DataFrame:

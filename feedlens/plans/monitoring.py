@@ -83,12 +83,20 @@ def _log_dates(feed: DataFrame, messages: DataFrame):
     return row["lo"], row["hi"]
 
 
-def iqr_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Every bucket of every day with 15 days of history, scored against its own band."""
+def iqr_backtest(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Every bucket of every day with 15 days of history, scored against its own band.
+
+    Without ``first`` / ``last`` the scored days run from the 16th day of the logs to their last day.
+    """
     feed, messages = _logs(spark, root)
-    lo, hi = _log_dates(feed, messages)
-    long = seasonal.to_long(materialize(seasonal.bucket_metrics(feed, messages)))
-    return seasonal.backtest(long, lo + dt.timedelta(days=HISTORY_DAYS), hi, HISTORY_DAYS)
+    if first is None or last is None:
+        lo, hi = _log_dates(feed, messages)
+        first = first or lo + dt.timedelta(days=HISTORY_DAYS)
+        last = last or hi
+    start = dt.datetime.combine(first - dt.timedelta(days=HISTORY_DAYS), dt.time())
+    end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    long = seasonal.to_long(materialize(seasonal.bucket_metrics(feed, messages, start, end)))
+    return seasonal.backtest(long, first, last, HISTORY_DAYS)
 
 
 def sliced_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -108,3 +108,16 @@ def test_bucket_metrics_fill_gaps(spark):
     full = seasonal.bucket_metrics(feed, msgs, start, end, fill_gaps=True).orderBy("ts").collect()
     assert len(sparse) == 2 and len(full) == 4
     assert [r["views"] for r in full] == [1, 0, 0, 0] and full[1]["ctr"] is None and full[2]["messages"] == 1
+
+
+def test_signed_deviation_and_custom_coefficients(spark):
+    hist = _history(spark)
+    wide = seasonal.iqr_bands(hist, DAY - dt.timedelta(days=5), DAY - dt.timedelta(days=1), coefs={"users_feed": 1.0})
+    got = {r["hm"]: r for r in wide.collect()}
+    assert got["00:00"]["low"] == pytest.approx((7 + 14) / 2)
+    today = spark.createDataFrame(
+        [("users_feed", dt.datetime(2026, 1, 10, 0, 0), DAY, "00:00", 12.0)],
+        "metric string, ts timestamp_ntz, date date, hm string, value double",
+    )
+    r = seasonal.score(today, wide, signed=True).first()
+    assert r["signed_deviation"] == pytest.approx(-20.0) and r["deviation"] == pytest.approx(20.0)

@@ -80,10 +80,28 @@ def stream_bucket_metrics(
     return emitted.unionByName(spark.read.parquet(f"{base}/closed_at_end"))
 
 
-def _score_buckets(spark: SparkSession, base: str, new: DataFrame, name: str) -> None:
-    """Score newly closed buckets against bands built from every bucket stored so far."""
-    stored = seasonal.to_long(spark.read.parquet(f"{base}/bucket_store").drop("batch"))
-    targets = seasonal.to_long(new)
+END = "end"
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"b{batch_id:010d}"
+
+
+def _prefer_streamed(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows written by stream batches, plus end-of-replay rows for keys no stream batch has written.
+
+    The end-of-replay part is rewritten by every replay, and a later replay's stream batches may
+    emit the same buckets once they close.
+    """
+    streamed = df.where(F.col("batch") != END)
+    closed_at_end = df.where(F.col("batch") == END).join(streamed.select(*key), key, "left_anti")
+    return streamed.unionByName(closed_at_end).drop("batch")
+
+
+def _score_buckets(spark: SparkSession, base: str, name: str) -> None:
+    """Score the buckets of one store partition against bands built from every stored bucket."""
+    stored = seasonal.to_long(_prefer_streamed(spark.read.parquet(f"{base}/bucket_store"), ["ts"]))
+    targets = seasonal.to_long(spark.read.parquet(f"{base}/bucket_store/batch={name}"))
     scored = seasonal.score_against_daily_bands(targets, seasonal.daily_bands(stored, targets, HISTORY_DAYS))
     scored.write.mode("overwrite").parquet(f"{base}/verdicts/batch={name}")
 
@@ -106,9 +124,9 @@ def stream_iqr_alerts(
     feed, messages = _inputs(spark, root, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/bucket_store/batch={batch_id}")
-        new = spark.read.parquet(f"{base}/bucket_store/batch={batch_id}")
-        _score_buckets(spark, base, new, str(batch_id))
+        name = _batch_name(batch_id)
+        batch.write.mode("overwrite").parquet(f"{base}/bucket_store/batch={name}")
+        _score_buckets(spark, base, name)
 
     writer = (
         closed_buckets(feed, messages, delay)
@@ -117,14 +135,14 @@ def stream_iqr_alerts(
         .outputMode("append")
     )
     _run(writer, trigger_once)
-    store = spark.read.parquet(f"{base}/bucket_store")
     if trigger_once:
-        rest = _drain(spark, root, store.drop("batch"))
-        rest.write.mode("overwrite").parquet(f"{base}/bucket_store/batch=end")
-        _score_buckets(spark, base, spark.read.parquet(f"{base}/bucket_store/batch=end"), "end")
         store = spark.read.parquet(f"{base}/bucket_store")
+        rest = _drain(spark, root, store.where(F.col("batch") != END).drop("batch"))
+        rest.write.mode("overwrite").parquet(f"{base}/bucket_store/batch={END}")
+        _score_buckets(spark, base, END)
+    store = _prefer_streamed(spark.read.parquet(f"{base}/bucket_store"), ["ts"])
     first = store.agg(F.min("date").alias("d")).first()["d"]
-    verdicts = spark.read.parquet(f"{base}/verdicts").drop("batch")
+    verdicts = _prefer_streamed(spark.read.parquet(f"{base}/verdicts"), ["metric", "ts"])
     if first is None:
         return verdicts
     start = dt.datetime.combine(first + dt.timedelta(days=HISTORY_DAYS), dt.time())
@@ -151,8 +169,9 @@ def stream_alert_cooldown(
     log = source if source is not None else tables.stream_table(spark, root, "alerts_log", max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts.log_candidates(batch).write.mode("overwrite").parquet(f"{base}/candidates/batch={batch_id}")
-        new = spark.read.parquet(f"{base}/candidates/batch={batch_id}").select(*ALERT_LOG_KEY)
+        name = _batch_name(batch_id)
+        alerts.log_candidates(batch).write.mode("overwrite").parquet(f"{base}/candidates/batch={name}")
+        new = spark.read.parquet(f"{base}/candidates/batch={name}").select(*ALERT_LOG_KEY)
         touched = new.select(*alerts.SERIES).distinct()
         every = spark.read.parquet(f"{base}/candidates").select(*ALERT_LOG_KEY).dropDuplicates(ALERT_LOG_KEY)
         series = every.join(touched, alerts.SERIES, "left_semi")
@@ -224,8 +243,9 @@ def stream_period_alerts(
             "metric_name",
             F.coalesce(F.col("_fired"), F.lit(0)).cast("int").alias("is_alert"),
         )
-        rows.write.mode("overwrite").parquet(f"{base}/verdicts/batch={batch_id}")
-        store.append(spark.read.parquet(f"{base}/verdicts/batch={batch_id}").drop("batch"))
+        name = _batch_name(batch_id)
+        rows.write.mode("overwrite").parquet(f"{base}/verdicts/batch={name}")
+        store.append(spark.read.parquet(f"{base}/verdicts/batch={name}"))
 
     writer = (
         closed_buckets(feed_s, messages_s, delay)

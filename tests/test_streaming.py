@@ -90,3 +90,17 @@ def test_stream_period_alerts_agree_with_replay(spark, root, scratch_dir):
     assert len(both) == len(replay)
     for c in ("day_0_value", "day_1_value", "day_7_value", "day_1_diff", "day_7_diff"):
         assert (abs(both[f"{c}_s"] - both[f"{c}_b"]) < 1e-9).all()
+
+
+def test_stream_iqr_resumes_after_stop(spark, root, scratch_dir):
+    early = F.when(F.col("time") < F.lit("2026-11-25").cast("timestamp_ntz"), 0).otherwise(1)
+    for name in ("feed_actions", "message_actions"):
+        _split(spark, root, name, scratch_dir, 2, early)
+        _stage(scratch_dir, name, 0)
+    src, run = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "run")
+    jobs.stream_iqr_alerts(spark, src, out_dir=run)
+    for name in ("feed_actions", "message_actions"):
+        _stage(scratch_dir, name, 1)
+    out = jobs.stream_iqr_alerts(spark, src, out_dir=run)
+    assert out.groupBy("metric", "ts").count().where("count > 1").count() == 0
+    _same(out, M.iqr_backtest(spark, root))

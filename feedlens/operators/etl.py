@@ -34,9 +34,15 @@ def _latest_attributes() -> Column:
 def user_day(feed: DataFrame, messages: DataFrame, unknown: tuple[int, int, str] = (0, 0, "")) -> DataFrame:
     """event_date, user_id, gender, age, os and the six activity measures per active user-day."""
     day = F.to_date("time").alias("event_date")
-    f = feed.groupBy(day, "user_id").agg(
-        count_action("view").alias("views"),
-        count_action("like").alias("likes"),
+    # Feed rows first collapse to one row per user-day and attribute combination with plain
+    # counts and the latest time (a hash aggregate on the raw rows); only those few combinations
+    # per user-day then go through the struct minimum that picks the latest row's attributes.
+    combos = feed.groupBy(day, "user_id", "gender", "age", "os").agg(
+        count_action("view").alias("_v"), count_action("like").alias("_l"), F.max("time").alias("time")
+    )
+    f = combos.groupBy("event_date", "user_id").agg(
+        F.sum("_v").alias("views"),
+        F.sum("_l").alias("likes"),
         F.min(_latest_attributes()).alias("fa"),
     )
     sent_pairs = messages.groupBy(day, "user_id", "receiver_id").agg(

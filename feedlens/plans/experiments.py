@@ -279,3 +279,63 @@ SELECT a.exp_id, a.exp_group, COUNT(u.user_id) AS users, COUNT(u.ctr) AS users_w
 FROM arms a LEFT JOIN u ON u.exp_id = a.exp_id AND u.exp_group = a.exp_group
 GROUP BY 1, 2
 """
+
+SMOOTHED_CTR_SQL = """
+WITH u AS (""" + USER_METRICS_SQL + """),
+g AS (
+  SELECT exp_id, exp_group, CASE WHEN SUM(views) = 0 THEN NULL ELSE SUM(likes) * 1.0 / SUM(views) END AS g
+  FROM u GROUP BY 1, 2)
+SELECT u.exp_id, u.exp_group, u.user_id, u.likes, u.views,
+       CASE WHEN g.g IS NULL OR u.views + 5 * g.g = 0 THEN NULL
+            ELSE (u.likes + 5 * g.g) / (u.views + 5 * g.g) END AS smoothed_ctr
+FROM u JOIN g ON u.exp_id = g.exp_id AND u.exp_group = g.exp_group
+"""
+
+LINEARIZE_SQL = """
+WITH u AS (""" + USER_METRICS_SQL + """),
+c AS (
+  SELECT p.exp_id, CASE WHEN SUM(u.views) = 0 THEN NULL ELSE SUM(u.likes) * 1.0 / SUM(u.views) END AS g
+  FROM experiment_pairs p JOIN u ON u.exp_id = p.exp_id AND u.exp_group = p.control_group
+  GROUP BY 1)
+SELECT u.exp_id, u.exp_group, u.user_id, u.likes, u.views, u.likes - c.g * u.views AS linearized_likes
+FROM u LEFT JOIN c ON u.exp_id = c.exp_id
+"""
+
+BOX_STATS_SQL = """
+WITH u AS (""" + USER_METRICS_SQL + """),
+v AS (SELECT exp_id, exp_group, ctr FROM u WHERE ctr IS NOT NULL),
+q AS (
+  SELECT exp_id, exp_group, COUNT(*) AS n, quantile_cont(ctr, 0.25) AS q1, quantile_cont(ctr, 0.5) AS median,
+         quantile_cont(ctr, 0.75) AS q3
+  FROM v GROUP BY 1, 2),
+w AS (
+  SELECT q.exp_id, q.exp_group,
+         MIN(v.ctr) FILTER (WHERE v.ctr >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+         MAX(v.ctr) FILTER (WHERE v.ctr <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+  FROM q JOIN v ON q.exp_id = v.exp_id AND q.exp_group = v.exp_group GROUP BY 1, 2),
+o AS (
+  SELECT w.exp_id, w.exp_group, COUNT(*) FILTER (WHERE v.ctr < w.whisker_low OR v.ctr > w.whisker_high) AS outliers
+  FROM w JOIN v ON w.exp_id = v.exp_id AND w.exp_group = v.exp_group GROUP BY 1, 2)
+SELECT q.exp_id, q.exp_group, q.n, q.q1, q.median, q.q3, w.whisker_low, w.whisker_high, o.outliers
+FROM q JOIN w ON q.exp_id = w.exp_id AND q.exp_group = w.exp_group
+JOIN o ON q.exp_id = o.exp_id AND q.exp_group = o.exp_group
+"""
+
+CTR_HISTOGRAM_SQL = """
+WITH u AS (""" + USER_METRICS_SQL + """),
+r AS (SELECT exp_id, MIN(ctr) AS lo, MAX(ctr) AS hi FROM u WHERE ctr IS NOT NULL GROUP BY 1),
+arms AS (
+  SELECT exp_id, control_group AS exp_group FROM experiment_pairs
+  UNION SELECT exp_id, treatment_group FROM experiment_pairs),
+grid AS (
+  SELECT a.exp_id, a.exp_group, CAST(t.i AS INTEGER) AS bin, r.lo, r.hi,
+         r.lo + t.i * ((r.hi - r.lo) / 50) AS bin_low, r.lo + (t.i + 1) * ((r.hi - r.lo) / 50) AS bin_high
+  FROM arms a JOIN r ON a.exp_id = r.exp_id CROSS JOIN range(50) t(i))
+SELECT g.exp_id, g.exp_group, g.bin, g.bin_low, g.bin_high,
+       COUNT(u.ctr) AS users
+FROM grid g LEFT JOIN u
+  ON u.exp_id = g.exp_id AND u.exp_group = g.exp_group AND u.ctr IS NOT NULL
+ AND CASE WHEN g.lo = g.hi THEN g.bin = 0
+          ELSE u.ctr >= g.bin_low AND (u.ctr < g.bin_high OR g.bin = 49) END
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -308,3 +308,102 @@ SELECT metric, hm, q25, q50, q75,
        avg(q25 - a * (q75 - q25)) OVER w AS low, avg(q50) OVER w AS median, avg(q75 + a * (q75 - q25)) OVER w AS up
 FROM q WINDOW w AS (PARTITION BY metric ORDER BY hm ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
 """
+
+_SEASONAL_LONG_SQL = """
+  SELECT 'users_feed' AS metric, ts, date, hm, users_feed * 1.0 AS value, 2.0 AS a FROM b
+  UNION ALL SELECT 'views', ts, date, hm, views * 1.0, 1.3 FROM b
+  UNION ALL SELECT 'likes', ts, date, hm, likes * 1.0, 1.4 FROM b
+  UNION ALL SELECT 'ctr', ts, date, hm, ctr, 2.0 FROM b
+  UNION ALL SELECT 'users_messenger', ts, date, hm, users_messenger * 1.0, 2.5 FROM b
+  UNION ALL SELECT 'messages', ts, date, hm, messages * 1.0, 2.5 FROM b
+"""
+
+IQR_DAY_SCORES_SQL = """
+WITH bands AS (""" + IQR_BANDS_SQL + """),
+b AS (""" + BUCKET_METRICS_SQL + """),
+l AS (""" + _SEASONAL_LONG_SQL + """)
+SELECT l.metric, l.ts, l.value, s.low, s.median, s.up,
+       COALESCE(l.value < s.low OR l.value > s.up, false) AS is_alert,
+       CASE WHEN l.value IS NULL OR s.median IS NULL OR s.median = 0 THEN NULL
+            ELSE abs(1 - l.value / s.median) * 100 END AS deviation
+FROM l LEFT JOIN bands s ON s.metric = l.metric AND s.hm = l.hm
+WHERE l.date = DATE '2026-12-05'
+"""
+
+IQR_PROFILE_SQL = """
+WITH bands AS (""" + IQR_BANDS_SQL + """),
+b AS (""" + BUCKET_METRICS_SQL + """),
+l AS (""" + _SEASONAL_LONG_SQL + """),
+t AS (SELECT metric, hm, ts, value FROM l WHERE date = DATE '2026-12-05')
+SELECT COALESCE(t.metric, s.metric) AS metric, COALESCE(t.hm, s.hm) AS hm, t.ts, t.value, s.low, s.median, s.up
+FROM t FULL JOIN bands s ON t.metric = s.metric AND t.hm = s.hm
+"""
+
+IQR_BACKTEST_SQL = """
+WITH f AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS users_feed,
+         COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes
+  FROM feed_actions GROUP BY 1),
+m AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS users_messenger, COUNT(*) AS messages
+  FROM message_actions GROUP BY 1),
+b AS (
+  SELECT COALESCE(f.ts, m.ts) AS ts, CAST(COALESCE(f.ts, m.ts) AS DATE) AS date,
+         strftime(COALESCE(f.ts, m.ts), '%H:%M') AS hm,
+         COALESCE(users_feed, 0) AS users_feed, COALESCE(views, 0) AS views, COALESCE(likes, 0) AS likes,
+         CASE WHEN COALESCE(views, 0) = 0 THEN NULL ELSE likes * 1.0 / views END AS ctr,
+         COALESCE(users_messenger, 0) AS users_messenger, COALESCE(messages, 0) AS messages
+  FROM f FULL JOIN m ON f.ts = m.ts),
+l AS (""" + _SEASONAL_LONG_SQL + """),
+scored AS (SELECT * FROM l WHERE date BETWEEN DATE '2026-11-16' AND DATE '2026-12-05'),
+q AS (
+  SELECT s.metric, s.date AS d, h.hm, quantile_cont(h.value, 0.25) AS q25, quantile_cont(h.value, 0.5) AS q50,
+         quantile_cont(h.value, 0.75) AS q75, max(h.a) AS a
+  FROM (SELECT DISTINCT metric, date FROM scored) s
+  JOIN l h ON h.metric = s.metric AND h.date BETWEEN s.date - 15 AND s.date - 1 AND h.value IS NOT NULL
+  GROUP BY 1, 2, 3),
+bands AS (
+  SELECT metric, d, hm, avg(q25 - a * (q75 - q25)) OVER w AS low, avg(q50) OVER w AS median,
+         avg(q75 + a * (q75 - q25)) OVER w AS up
+  FROM q WINDOW w AS (PARTITION BY metric, d ORDER BY hm ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING))
+SELECT l.metric, l.ts, l.value, s.low, s.median, s.up,
+       COALESCE(l.value < s.low OR l.value > s.up, false) AS is_alert
+FROM scored l LEFT JOIN bands s ON s.metric = l.metric AND s.d = l.date AND s.hm = l.hm
+"""
+
+PERIOD_VALUES_SQL = """
+WITH a AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, MAX(time)) - INTERVAL 15 MINUTE AS t FROM feed_actions
+  WHERE time >= TIMESTAMP '2026-12-04 00:00:00' AND time <= TIMESTAMP '2026-12-05 18:07:00'),
+lv AS (SELECT * FROM (VALUES ('total', 'total'), ('os', 'iOS'), ('os', 'Android')) v(slice, group_level)),
+w AS (SELECT * FROM (VALUES (0, 0, 15, 1.0), (1, -15, 30, 3.0), (7, -15, 30, 3.0)) v(d, s, e, div)),
+fa AS (
+  SELECT lv.slice, lv.group_level, w.d, w.div, COUNT(DISTINCT f.user_id) AS u,
+         COUNT(*) FILTER (WHERE f.action = 'view') AS v, COUNT(*) FILTER (WHERE f.action = 'like') AS l
+  FROM lv CROSS JOIN w CROSS JOIN a
+  LEFT JOIN feed_actions f
+    ON hour(f.time) >= 1 AND f.time >= a.t - to_days(w.d) + to_minutes(w.s)
+   AND f.time < a.t - to_days(w.d) + to_minutes(w.e) AND (lv.slice = 'total' OR f.os = lv.group_level)
+  GROUP BY 1, 2, 3, 4),
+ma AS (
+  SELECT lv.slice, lv.group_level, w.d, w.div, COUNT(DISTINCT x.user_id) AS u, COUNT(x.user_id) AS n
+  FROM lv CROSS JOIN w CROSS JOIN a
+  LEFT JOIN message_actions x
+    ON hour(x.time) >= 1 AND x.time >= a.t - to_days(w.d) + to_minutes(w.s)
+   AND x.time < a.t - to_days(w.d) + to_minutes(w.e) AND (lv.slice = 'total' OR x.os = lv.group_level)
+  GROUP BY 1, 2, 3, 4),
+vals AS (
+  SELECT slice, group_level, d, 'users_feed' AS metric, u / div AS value FROM fa
+  UNION ALL SELECT slice, group_level, d, 'views', v / div FROM fa
+  UNION ALL SELECT slice, group_level, d, 'likes', l / div FROM fa
+  UNION ALL SELECT slice, group_level, d, 'ctr', CASE WHEN v = 0 THEN NULL ELSE l * 1.0 / v END FROM fa
+  UNION ALL SELECT slice, group_level, d, 'lpu', CASE WHEN u = 0 THEN NULL ELSE l * 1.0 / u END FROM fa
+  UNION ALL SELECT slice, group_level, d, 'vpu', CASE WHEN u = 0 THEN NULL ELSE v * 1.0 / u END FROM fa
+  UNION ALL SELECT slice, group_level, d, 'users_msg', u / div FROM ma
+  UNION ALL SELECT slice, group_level, d, 'messages', n / div FROM ma
+  UNION ALL SELECT slice, group_level, d, 'mpu', CASE WHEN u = 0 THEN NULL ELSE n * 1.0 / u END FROM ma)
+SELECT a.t AS time, slice, group_level, metric,
+       MAX(value) FILTER (WHERE d = 0) AS day_0_value, MAX(value) FILTER (WHERE d = 1) AS day_1_value,
+       MAX(value) FILTER (WHERE d = 7) AS day_7_value
+FROM vals CROSS JOIN a GROUP BY 1, 2, 3, 4
+"""

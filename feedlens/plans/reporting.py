@@ -120,3 +120,50 @@ def app_summary(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> D
     first, last = reports.day_range(as_of, 1)
     daily = reports.app_daily(tables.feed_actions(spark, root), tables.message_actions(spark, root), first, last)
     return reports.app_summary(daily, last)
+
+
+FEED_SUMMARY_SQL = """
+WITH d AS (
+  SELECT CAST(time AS DATE) AS day, COUNT(DISTINCT user_id) AS dau,
+         COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes
+  FROM feed_actions
+  WHERE time >= TIMESTAMP '2026-12-04 00:00:00' AND time < TIMESTAMP '2026-12-05 00:00:00'
+  GROUP BY 1),
+r AS (SELECT *, CASE WHEN views = 0 THEN NULL ELSE round_even(likes * 1.0 / views, 4) END AS ctr FROM d)
+SELECT day, dau, views, likes, ctr,
+       concat_ws(chr(10), 'NEWSFEED', 'report for ' || strftime(day, '%d-%m-%Y') || ':',
+                 'DAU: ' || dau, 'Views: ' || views, 'Likes: ' || likes,
+                 'CTR: ' || COALESCE(CAST(ctr AS VARCHAR), 'null')) AS message
+FROM r
+"""
+
+APP_SUMMARY_SQL = """
+WITH f AS (
+  SELECT COUNT(DISTINCT user_id) AS unique_users_feed, COUNT(action) AS all_actions,
+         COUNT(DISTINCT post_id) AS viewed_posts,
+         COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes,
+         COUNT(DISTINCT user_id) FILTER (WHERE action = 'view') AS viewers,
+         COUNT(DISTINCT user_id) FILTER (WHERE action = 'like') AS likers
+  FROM feed_actions
+  WHERE time >= TIMESTAMP '2026-12-04 00:00:00' AND time < TIMESTAMP '2026-12-05 00:00:00'),
+m AS (
+  SELECT COUNT(DISTINCT user_id) AS unique_users_mess, COUNT(*) AS messages
+  FROM message_actions
+  WHERE time >= TIMESTAMP '2026-12-04 00:00:00' AND time < TIMESTAMP '2026-12-05 00:00:00'),
+r AS (
+  SELECT DATE '2026-12-04' AS day, unique_users_feed, all_actions,
+         CASE WHEN viewers = 0 THEN NULL ELSE views // viewers END AS views_per_user,
+         CASE WHEN likers = 0 THEN NULL ELSE likes // likers END AS likes_per_user,
+         viewed_posts, unique_users_mess, messages,
+         CASE WHEN unique_users_mess = 0 THEN NULL ELSE messages // unique_users_mess END AS messages_per_user
+  FROM f CROSS JOIN m)
+SELECT *,
+       concat_ws(chr(10), 'Newsfeed & Messenger', 'report for 04-12-2026:',
+                 'DAU feed: ' || unique_users_feed, 'Views & Likes: ' || all_actions,
+                 'Views per user: ' || COALESCE(CAST(views_per_user AS VARCHAR), 'null'),
+                 'Likes per user: ' || COALESCE(CAST(likes_per_user AS VARCHAR), 'null'),
+                 'Viewed posts: ' || viewed_posts, 'DAU messenger: ' || unique_users_mess,
+                 'Messages: ' || messages,
+                 'Messages per user: ' || COALESCE(CAST(messages_per_user AS VARCHAR), 'null')) AS message
+FROM r
+"""

@@ -18,6 +18,16 @@ CASES = [
     ("mon_iqr_bands", monitoring.iqr_bands, monitoring.IQR_BANDS_SQL),
     ("mon_alert_outbox", monitoring.alert_outbox, monitoring.ALERT_OUTBOX_SQL),
     ("mon_last_fired", monitoring.last_fired, monitoring.LAST_FIRED_SQL),
+    ("report_feed_summary", reporting.feed_summary, reporting.FEED_SUMMARY_SQL),
+    ("report_app_summary", reporting.app_summary, reporting.APP_SUMMARY_SQL),
+    ("exp_smoothed_ctr", experiments.smoothed_ctr, experiments.SMOOTHED_CTR_SQL),
+    ("exp_linearize", experiments.linearize, experiments.LINEARIZE_SQL),
+    ("exp_box_stats", experiments.box_stats, experiments.BOX_STATS_SQL),
+    ("exp_ctr_histogram", experiments.ctr_histogram, experiments.CTR_HISTOGRAM_SQL),
+    ("mon_iqr_day_scores", monitoring.iqr_day_scores, monitoring.IQR_DAY_SCORES_SQL),
+    ("mon_iqr_profile", monitoring.iqr_profile, monitoring.IQR_PROFILE_SQL),
+    ("mon_iqr_backtest", monitoring.iqr_backtest, monitoring.IQR_BACKTEST_SQL),
+    ("mon_period_values", monitoring.period_values, monitoring.PERIOD_VALUES_SQL),
 ]
 
 

@@ -120,3 +120,18 @@ DAILY_ROLLUP_SQL = (
         for d in ("gender", "age", "os")
     )
 )
+
+ROLLUP_BACKFILL_SQL = (
+    "WITH u AS (" + USER_DAY_SQL + "), c AS ("
+    + " UNION ALL ".join(
+        f"SELECT event_date, '{d}' AS dimension, CAST({d} AS VARCHAR) AS dimension_value, "
+        "SUM(views)::BIGINT AS views, SUM(likes)::BIGINT AS likes, SUM(messages_sent)::BIGINT AS messages_sent, "
+        "SUM(users_sent)::BIGINT AS users_sent, SUM(messages_received)::BIGINT AS messages_received, "
+        "SUM(users_received)::BIGINT AS users_received "
+        "FROM u GROUP BY 1, 2, 3"
+        for d in ("gender", "age", "os")
+    )
+    + ") SELECT * FROM c UNION ALL "
+    "SELECT event_date, dimension, dimension_value, views, likes, messages_sent, users_sent, messages_received, "
+    "users_received FROM rollup_history WHERE event_date NOT IN (SELECT DISTINCT event_date FROM u)"
+)

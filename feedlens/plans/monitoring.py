@@ -407,3 +407,19 @@ SELECT a.t AS time, slice, group_level, metric,
        MAX(value) FILTER (WHERE d = 7) AS day_7_value
 FROM vals CROSS JOIN a GROUP BY 1, 2, 3, 4
 """
+
+ALERT_COOLDOWN_SQL = """
+WITH RECURSIVE c AS (
+  SELECT DISTINCT time, slice, group_level, metric FROM alerts_log
+  WHERE day_1_diff >= 0.5 AND day_7_diff >= 0.5
+    AND (day_0_value < least(day_1_value, day_7_value) OR day_0_value > greatest(day_1_value, day_7_value))),
+n AS (SELECT *, row_number() OVER (PARTITION BY slice, group_level, metric ORDER BY time) AS rn FROM c),
+r AS (
+  SELECT time, slice, group_level, metric, rn, true AS fired, time AS last_fire FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.time, n.slice, n.group_level, n.metric, n.rn,
+         epoch_us(n.time) - epoch_us(r.last_fire) >= 10800000000,
+         CASE WHEN epoch_us(n.time) - epoch_us(r.last_fire) >= 10800000000 THEN n.time ELSE r.last_fire END
+  FROM r JOIN n ON n.slice = r.slice AND n.group_level = r.group_level AND n.metric = r.metric AND n.rn = r.rn + 1)
+SELECT time, slice, group_level, metric, fired FROM r
+"""

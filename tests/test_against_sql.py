@@ -28,6 +28,7 @@ CASES = [
     ("mon_iqr_profile", monitoring.iqr_profile, monitoring.IQR_PROFILE_SQL),
     ("mon_iqr_backtest", monitoring.iqr_backtest, monitoring.IQR_BACKTEST_SQL),
     ("mon_period_values", monitoring.period_values, monitoring.PERIOD_VALUES_SQL),
+    ("mon_alert_cooldown", monitoring.alert_cooldown, monitoring.ALERT_COOLDOWN_SQL),
 ]
 
 
@@ -59,3 +60,8 @@ def test_daily_load_matches_sql_and_is_idempotent(spark, root, scratch_dir):
 def test_alerts_log_compact(spark, root, scratch_dir):
     df = monitoring.alerts_log_compact(spark, root, log_path=os.path.join(scratch_dir, "log"))
     assert_same(df, root, monitoring.ALERTS_LOG_COMPACT_SQL)
+
+
+def test_backfill_matches_sql(spark, root, scratch_dir):
+    df = etl.rollup_backfill(spark, root, target=os.path.join(scratch_dir, "rollup"))
+    assert_same(df, root, etl.ROLLUP_BACKFILL_SQL)

@@ -423,3 +423,38 @@ r AS (
   FROM r JOIN n ON n.slice = r.slice AND n.group_level = r.group_level AND n.metric = r.metric AND n.rn = r.rn + 1)
 SELECT time, slice, group_level, metric, fired FROM r
 """
+
+IQR_ALERT_RUN_SQL = """
+WITH s AS (""" + IQR_DAY_SCORES_SQL + """)
+SELECT * FROM s WHERE ts = (SELECT MAX(ts) FROM s)
+"""
+
+PERIOD_ALERT_RUN_SQL = """
+WITH v AS (""" + PERIOD_VALUES_SQL + """),
+s AS (
+  SELECT * FROM v
+  WHERE metric IN ('users_feed', 'views', 'likes', 'ctr')
+     OR (slice = 'total' AND metric IN ('users_msg', 'messages', 'mpu'))),
+d AS (
+  SELECT *,
+         CASE WHEN day_0_value IS NULL OR day_1_value IS NULL OR greatest(day_0_value, day_1_value) = 0 THEN NULL
+              ELSE 1 - least(day_0_value, day_1_value) / greatest(day_0_value, day_1_value) END AS day_1_diff,
+         CASE WHEN day_0_value IS NULL OR day_7_value IS NULL OR greatest(day_0_value, day_7_value) = 0 THEN NULL
+              ELSE 1 - least(day_0_value, day_7_value) / greatest(day_0_value, day_7_value) END AS day_7_diff
+  FROM s),
+quiet AS (
+  SELECT DISTINCT l.slice, l.group_level, l.metric
+  FROM alerts_log l JOIN (SELECT DISTINCT time AS t FROM v) a
+    ON l.is_alert = 1 AND l.time > a.t - INTERVAL 3 HOUR AND l.time < a.t)
+SELECT d.time, COALESCE(d.day_0_value, 0) AS day_0_value, COALESCE(d.day_1_value, 0) AS day_1_value,
+       COALESCE(d.day_7_value, 0) AS day_7_value, COALESCE(d.day_1_diff, 0) AS day_1_diff,
+       COALESCE(d.day_7_diff, 0) AS day_7_diff, d.slice, d.group_level, d.metric,
+       CASE d.metric WHEN 'users_feed' THEN 'Users Feed' WHEN 'views' THEN 'Views' WHEN 'likes' THEN 'Likes'
+            WHEN 'ctr' THEN 'CTR' WHEN 'users_msg' THEN 'Users Messenger' WHEN 'messages' THEN 'Messages'
+            WHEN 'mpu' THEN 'Messages per user' END AS metric_name,
+       CAST(CASE WHEN d.day_1_diff >= 0.5 AND d.day_7_diff >= 0.5
+                  AND (d.day_0_value < least(d.day_1_value, d.day_7_value)
+                       OR d.day_0_value > greatest(d.day_1_value, d.day_7_value))
+                  AND q.metric IS NULL THEN 1 ELSE 0 END AS INTEGER) AS is_alert
+FROM d LEFT JOIN quiet q ON q.slice = d.slice AND q.group_level = d.group_level AND q.metric = d.metric
+"""

@@ -29,6 +29,7 @@ CASES = [
     ("mon_iqr_backtest", monitoring.iqr_backtest, monitoring.IQR_BACKTEST_SQL),
     ("mon_period_values", monitoring.period_values, monitoring.PERIOD_VALUES_SQL),
     ("mon_alert_cooldown", monitoring.alert_cooldown, monitoring.ALERT_COOLDOWN_SQL),
+    ("iqr_alert_run", monitoring.iqr_alert_run, monitoring.IQR_ALERT_RUN_SQL),
 ]
 
 
@@ -65,3 +66,8 @@ def test_alerts_log_compact(spark, root, scratch_dir):
 def test_backfill_matches_sql(spark, root, scratch_dir):
     df = etl.rollup_backfill(spark, root, target=os.path.join(scratch_dir, "rollup"))
     assert_same(df, root, etl.ROLLUP_BACKFILL_SQL)
+
+
+def test_period_run_matches_sql(spark, root, scratch_dir):
+    df = monitoring.period_alert_run(spark, root, log_path=os.path.join(scratch_dir, "log"))
+    assert_same(df, root, monitoring.PERIOD_ALERT_RUN_SQL)

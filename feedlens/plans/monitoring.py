@@ -458,3 +458,37 @@ SELECT d.time, COALESCE(d.day_0_value, 0) AS day_0_value, COALESCE(d.day_1_value
                   AND q.metric IS NULL THEN 1 ELSE 0 END AS INTEGER) AS is_alert
 FROM d LEFT JOIN quiet q ON q.slice = d.slice AND q.group_level = d.group_level AND q.metric = d.metric
 """
+
+COMPARISON_SERIES_SQL = """
+WITH run AS (""" + PERIOD_ALERT_RUN_SQL + """),
+days AS (
+  SELECT r.slice, r.group_level, r.metric, r.time AS t, o.off AS day_offset, CAST(r.time AS DATE) - o.off AS day
+  FROM run r CROSS JOIN (VALUES (0), (1), (7)) o(off) WHERE r.is_alert = 1),
+fe AS (
+  SELECT d.slice, d.group_level, d.metric, d.t, d.day_offset, time_bucket(INTERVAL 15 MINUTE, x.time) AS ts,
+         COUNT(DISTINCT x.user_id) AS u, COUNT(*) FILTER (WHERE x.action = 'view') AS v,
+         COUNT(*) FILTER (WHERE x.action = 'like') AS l
+  FROM days d JOIN feed_actions x
+    ON CAST(x.time AS DATE) = d.day AND (d.slice = 'total' OR x.os = d.group_level)
+   AND d.metric IN ('users_feed', 'views', 'likes', 'ctr')
+  GROUP BY 1, 2, 3, 4, 5, 6),
+me AS (
+  SELECT d.slice, d.group_level, d.metric, d.t, d.day_offset, time_bucket(INTERVAL 15 MINUTE, x.time) AS ts,
+         COUNT(DISTINCT x.user_id) AS u, COUNT(*) AS n
+  FROM days d JOIN message_actions x
+    ON CAST(x.time AS DATE) = d.day AND (d.slice = 'total' OR x.os = d.group_level)
+   AND d.metric IN ('users_msg', 'messages', 'mpu')
+  GROUP BY 1, 2, 3, 4, 5, 6),
+vals AS (
+  SELECT slice, group_level, metric, t, day_offset, ts,
+         CASE metric WHEN 'users_feed' THEN u * 1.0 WHEN 'views' THEN v * 1.0 WHEN 'likes' THEN l * 1.0
+              ELSE CASE WHEN v = 0 THEN NULL ELSE l * 1.0 / v END END AS value
+  FROM fe
+  UNION ALL
+  SELECT slice, group_level, metric, t, day_offset, ts,
+         CASE metric WHEN 'users_msg' THEN u * 1.0 WHEN 'messages' THEN n * 1.0
+              ELSE CASE WHEN u = 0 THEN NULL ELSE n * 1.0 / u END END
+  FROM me)
+SELECT slice, group_level, metric, ts, CAST(day_offset AS INTEGER) AS day_offset, value
+FROM vals WHERE hour(ts) >= 1 AND (day_offset > 0 OR ts <= t)
+"""

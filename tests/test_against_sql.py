@@ -30,6 +30,7 @@ CASES = [
     ("mon_period_values", monitoring.period_values, monitoring.PERIOD_VALUES_SQL),
     ("mon_alert_cooldown", monitoring.alert_cooldown, monitoring.ALERT_COOLDOWN_SQL),
     ("iqr_alert_run", monitoring.iqr_alert_run, monitoring.IQR_ALERT_RUN_SQL),
+    ("mon_comparison_series", monitoring.comparison_series, monitoring.COMPARISON_SERIES_SQL),
 ]
 
 

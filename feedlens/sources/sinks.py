@@ -1,7 +1,8 @@
 """Sinks: a single CSV report file, a day-partitioned rollup target and a versioned alert log.
 
 Paths come from the caller. Writes replace only what they own: the rollup writes its days'
-partitions with dynamic partition overwrite, and the alert log switches whole versions.
+partitions with dynamic partition overwrite, and the alert log adds numbered versions that
+become visible as a whole.
 """
 
 from __future__ import annotations
@@ -69,54 +70,78 @@ class RollupTarget:
 
 
 class AlertLog:
-    """The alert log as a sequence of complete versions under one folder.
-
-    Version ``v=N`` is visible once Spark's commit marker ``_SUCCESS`` exists in it; readers use
-    the newest visible version, so a replacement is seen entirely or not at all. ``append``
-    adds only rows whose key (time, slice, group_level, metric) is not logged yet.
+    """The alert log as numbered versions under one folder: full copies and appended parts.
+
+    A full copy ``v=N`` holds the whole log; an appended part ``d=N`` holds only the rows one
+    ``append`` added. A folder is visible once Spark's commit marker ``_SUCCESS`` exists in it.
+    Readers take the newest visible full copy and every visible part numbered after it, so a
+    write is seen entirely or not at all, and an append writes only its own rows instead of
+    rewriting the log. New numbers come after every folder present, visible or not, so a write
+    that was cut off (a lost executor, a killed job) never blocks the next one. ``append`` adds
+    only rows whose key (time, slice, group_level, metric) is not logged yet, and writes a new
+    full copy once ``parts_before_copy`` parts have piled up after the last one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parts_before_copy: int = 96):
         self.spark, self.path = spark, path.rstrip("/")
+        self.parts_before_copy = parts_before_copy
 
-    def _versions(self) -> list[int]:
+    def _folders(self) -> list[tuple[int, str, bool]]:
+        """(number, kind, visible) of every version folder, in number order."""
         fs, p, jvm = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(name[2:]))
+            if st.isDirectory() and name[:2] in ("v=", "d=") and name[2:].isdigit():
+                visible = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+                out.append((int(name[2:]), name[0], visible))
         return sorted(out)
 
+    def _live(self) -> list[tuple[int, str]]:
+        """The visible folders a reader combines: the newest full copy and the parts after it."""
+        visible = [(n, k) for n, k, ok in self._folders() if ok]
+        copies = [i for i, (_, k) in enumerate(visible) if k == "v"]
+        return visible[copies[-1]:] if copies else visible
+
     def current_version(self) -> int | None:
-        v = self._versions()
-        return v[-1] if v else None
+        live = self._live()
+        return live[-1][0] if live else None
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:06d}"
+    def _next_number(self) -> int:
+        folders = self._folders()
+        return (folders[-1][0] if folders else 0) + 1
+
+    def _folder_path(self, n: int, kind: str) -> str:
+        return f"{self.path}/{kind}={n:06d}"
 
     def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
+        live = self._live()
+        if not live:
             return self.spark.createDataFrame([], ALERTS_LOG)
-        return self.spark.read.schema(ALERTS_LOG).parquet(self._version_path(v))
+        paths = [self._folder_path(n, k) for n, k in live]
+        return self.spark.read.schema(ALERTS_LOG).parquet(*paths).select(*ALERTS_LOG.fieldNames())
+
+    def _write(self, rows: DataFrame, kind: str) -> int:
+        n = self._next_number()
+        rows.select(*ALERTS_LOG.fieldNames()).write.mode("error").parquet(self._folder_path(n, kind))
+        return n
 
     def replace(self, rows: DataFrame) -> int:
-        """Write ``rows`` as a new complete version and return its number."""
-        v = (self.current_version() or 0) + 1
-        rows.select(*ALERTS_LOG.fieldNames()).write.mode("error").parquet(self._version_path(v))
-        return v
+        """Write ``rows`` as a new full copy of the log and return its number."""
+        return self._write(rows, "v")
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows whose key is new; the result becomes the next version. Returns its number."""
+        """Add rows whose key is new as an appended part. Returns the new version number."""
         current = self.read()
         new = rows.select(*ALERTS_LOG.fieldNames()).dropDuplicates(ALERT_LOG_KEY).join(
             current.select(*ALERT_LOG_KEY), ALERT_LOG_KEY, "left_anti"
         )
-        return self.replace(current.unionByName(new))
+        n = self._write(new, "d")
+        if sum(1 for _, k in self._live() if k == "d") >= self.parts_before_copy:
+            n = self.replace(self.read())
+        return n
 
     def compact(self) -> int:
         """Replace the log by one row per key (rows sharing a key are identical copies)."""

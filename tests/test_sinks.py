@@ -54,6 +54,43 @@ def test_alert_log_versions(spark, root, scratch_dir):
     assert store.current_version() == 4
 
 
+def test_alert_log_appends_write_only_new_rows(spark, root, scratch_dir):
+    path = os.path.join(scratch_dir, "log")
+    store = sinks.AlertLog(spark, path)
+    log = tables.alerts_log(spark, root).dropDuplicates(["time", "slice", "group_level", "metric"])
+    cut = log.agg(F.max("time")).first()[0]
+    older, newest = log.where(F.col("time") < F.lit(cut)), log.where(F.col("time") == F.lit(cut))
+    assert store.replace(older) == 1
+    assert store.append(newest.unionByName(older.limit(5))) == 2
+    part = spark.read.parquet(os.path.join(path, "d=000002"))
+    assert part.count() == newest.count()
+    assert sorted(map(tuple, store.read().collect())) == sorted(map(tuple, log.collect()))
+
+
+def test_alert_log_skips_a_write_that_was_cut_off(spark, root, scratch_dir):
+    path = os.path.join(scratch_dir, "log")
+    store = sinks.AlertLog(spark, path)
+    log = tables.alerts_log(spark, root)
+    store.replace(log)
+    # A folder as a job killed during its write leaves it: files staged, no commit marker.
+    os.makedirs(os.path.join(path, "v=000002", "_temporary", "0"))
+    assert store.current_version() == 1 and store.read().count() == log.count()
+    assert store.compact() == 3
+    assert store.read().count() == log.dropDuplicates(["time", "slice", "group_level", "metric"]).count()
+
+
+def test_alert_log_writes_a_full_copy_after_many_parts(spark, root, scratch_dir):
+    path = os.path.join(scratch_dir, "log")
+    store = sinks.AlertLog(spark, path, parts_before_copy=2)
+    log = tables.alerts_log(spark, root).dropDuplicates(["time", "slice", "group_level", "metric"])
+    times = sorted(r[0] for r in log.select("time").distinct().collect())[-2:]
+    store.replace(log.where(F.col("time") < F.lit(times[0])))
+    assert store.append(log.where(F.col("time") == F.lit(times[0]))) == 2
+    assert store.append(log.where(F.col("time") == F.lit(times[1]))) == 4
+    assert os.path.exists(os.path.join(path, "v=000004", "_SUCCESS"))
+    assert sorted(map(tuple, store.read().collect())) == sorted(map(tuple, log.collect()))
+
+
 def test_top_posts_file_has_header(spark, root, scratch_dir):
     path = os.path.join(scratch_dir, "top")
     reporting.top_posts(spark, root, csv_path=path)

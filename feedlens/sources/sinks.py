@@ -44,13 +44,26 @@ class RollupTarget:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
+    LOADED = "_HISTORY_LOADED"
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def initialized(self) -> bool:
+        return path_exists(self.spark, f"{self.path}/{self.LOADED}") or path_exists(self.spark, f"{self.path}/_SUCCESS")
+
     def initialize(self, rows: DataFrame) -> None:
-        """Create the target from existing rows (kept as they are, repeats included), once."""
-        if not self.exists():
-            rows.select(*DAILY_ROLLUP.fieldNames()).write.partitionBy("event_date").parquet(self.path)
+        """Load existing rows (kept as they are, repeats included) into the target, once.
+
+        The rows go in with dynamic partition overwrite, so a load that was cut off is simply
+        redone over its own days; the marker written afterwards keeps later runs from loading
+        the old rows again over days they have replaced since.
+        """
+        if self.initialized():
+            return
+        self.replace_days(rows)
+        fs, _, jvm = _fs(self.spark, self.path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{self.LOADED}"), True).close()
 
     def replace_days(self, rows: DataFrame) -> None:
         (

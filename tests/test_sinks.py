@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.plans import etl, reporting
-from feedlens.sources import sinks, tables
+from feedlens.sources import schemas, sinks, tables
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,25 @@ def test_daily_load_replaces_only_its_day(spark, root, scratch_dir):
     assert _rows(other) == _rows(tables.rollup_history(spark, root).where(F.col("event_date") != F.lit("2026-12-04").cast("date")))
 
 
+def test_rollup_load_that_was_cut_off_is_redone(spark, root, scratch_dir):
+    path = os.path.join(scratch_dir, "rollup")
+    history = tables.rollup_history(spark, root)
+    day = history.agg(F.min("event_date")).first()[0]
+    # What a killed load leaves: one day's rows committed, no marker of a finished load.
+    history.where(F.col("event_date") == F.lit(day)).limit(1).select(*schemas.DAILY_ROLLUP.fieldNames()).write.partitionBy(
+        "event_date"
+    ).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    store = sinks.RollupTarget(spark, path)
+    assert not store.initialized()
+    store.initialize(history)
+    assert store.initialized()
+    assert _rows(store.read()) == _rows(history.select(*schemas.DAILY_ROLLUP.fieldNames()))
+    fresh = store.read().where(F.col("event_date") == F.lit(day)).withColumn("views", F.lit(0).cast("long"))
+    store.replace_days(fresh)
+    store.initialize(history)
+    assert store.read().where(F.col("event_date") == F.lit(day)).agg(F.max("views")).first()[0] == 0
+
+
 def test_alert_log_versions(spark, root, scratch_dir):
     store = sinks.AlertLog(spark, os.path.join(scratch_dir, "log"))
     assert store.current_version() is None and store.read().count() == 0

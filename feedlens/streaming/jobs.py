@@ -258,3 +258,20 @@ def stream_period_alerts(
     if not sinks.path_exists(spark, f"{base}/verdicts"):
         return spark.createDataFrame([], store.read().schema)
     return spark.read.parquet(f"{base}/verdicts").drop("batch")
+
+
+STREAM_BUCKET_METRICS_SQL = """
+WITH f AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS users_feed,
+         COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes
+  FROM feed_actions GROUP BY 1),
+m AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS users_messenger, COUNT(*) AS messages
+  FROM message_actions GROUP BY 1)
+SELECT COALESCE(f.ts, m.ts) AS ts, CAST(COALESCE(f.ts, m.ts) AS DATE) AS date,
+       strftime(COALESCE(f.ts, m.ts), '%H:%M') AS hm,
+       COALESCE(users_feed, 0) AS users_feed, COALESCE(views, 0) AS views, COALESCE(likes, 0) AS likes,
+       CASE WHEN COALESCE(views, 0) = 0 THEN NULL ELSE likes * 1.0 / views END AS ctr,
+       COALESCE(users_messenger, 0) AS users_messenger, COALESCE(messages, 0) AS messages
+FROM f FULL JOIN m ON f.ts = m.ts
+"""

@@ -10,6 +10,7 @@ from feedlens.operators import seasonal
 from feedlens.plans import monitoring as M
 from feedlens.sources import tables
 from feedlens.streaming import jobs
+from tests.oracle import assert_same
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +105,10 @@ def test_stream_iqr_resumes_after_stop(spark, root, scratch_dir):
     out = jobs.stream_iqr_alerts(spark, src, out_dir=run)
     assert out.groupBy("metric", "ts").count().where("count > 1").count() == 0
     _same(out, M.iqr_backtest(spark, root))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_buckets_match_sql(spark, scratch_dir, folder):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out = jobs.stream_bucket_metrics(spark, src, out_dir=os.path.join(scratch_dir, "sql"))
+    assert_same(out, src, jobs.STREAM_BUCKET_METRICS_SQL)

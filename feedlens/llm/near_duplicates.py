@@ -27,7 +27,7 @@ from feedlens.llm.components import connected_components
 from feedlens.llm.joins import join_measured
 from feedlens.session import materialize
 
-TREES, DEPTH, LEAST_DEPTH, CROWD = 12, 6, 2, 16
+TREES, DEPTH, LEAST_DEPTH, CROWD, TYPICAL = 12, 6, 2, 16, 5
 _RNG = np.random.default_rng(11)
 _FACTORS = _RNG.integers(1, 2**31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RNG.integers(0, 2**32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32)
@@ -101,7 +101,7 @@ def region_links(tree: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
     """Candidate pairs among sorted labels, and the rows that stand for the last region.
 
     ``labels`` has a row of DEPTH hashes for each class. Pairs are rows one or two places apart, and rows
-    with the two typical members of their region: those with the label that most of it share.
+    with TYPICAL members of their region, which carry the label that most of it share.
     """
     n = len(tree)
     same = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1) * (tree[1:] == tree[:-1])
@@ -117,9 +117,9 @@ def region_links(tree: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
         size = np.diff(np.concatenate((begins, [n])))
         order = np.lexsort((at, -leaf_size, region))
         typical = order[begins]
-        other = typical + leaf_size[typical] - 1
         rows = np.flatnonzero(open_ & (size[region] > 2))
-        for member in (typical, other):
+        for share in range(TYPICAL):
+            member = typical + (leaf_size[typical] - 1) * share // (TYPICAL - 1)
             left.append(rows)
             right.append(member[region[rows]])
             last.append(member[-1:])
@@ -213,6 +213,16 @@ def mark_duplicates(docs: DataFrame, shingle: int = 5, similarity_pct: int = 80,
     ).drop("_digest", "_group")
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 5, similarity_pct: int = 80) -> DataFrame:
+    """The rows of ``docs`` with exactly one left of each group of near-duplicates, that with the smallest id.
+
+    Where several rows of a group carry that id, one of them is left. Rows without words are all kept.
+    """
+    kept = mark_duplicates(docs, shingle, similarity_pct).where("copies.kept")
+    alone, tied = kept.where("copies.n_kept = 1"), kept.where("copies.n_kept > 1")
+    return alone.union(tied.dropDuplicates(["doc_id"])).drop("copies")
+
+
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")

@@ -20,12 +20,15 @@ from feedlens.llm.secrets import find_secrets, redact
 from feedlens.session import run_dir
 
 
-def _beside(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``work`` applied to the ``used`` columns with all others packed away, so that no name can clash."""
+def _beside(docs: DataFrame, used: list[str], work: Callable[[DataFrame], DataFrame], added: tuple[str, ...] = ()) -> DataFrame:
+    """``work`` applied to the ``used`` columns with all others packed away, so that no name can clash.
+
+    The result has the columns of ``docs`` and those ``added`` by ``work``, which replace their namesakes.
+    """
     others = [c for c in docs.columns if c not in used]
     rest = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.struct(F.lit(None).alias("none"))
     done = work(docs.select(*used, rest.alias("rest")))
-    return done.select(*[F.col(c) if c in used else F.col("rest").getField(c).alias(c) for c in docs.columns])
+    return done.select(*[F.col(c) if c in used else F.col("rest").getField(c).alias(c) for c in docs.columns if c not in added], *added)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and drops documents so that large sources lose weight to small ones; shuffles them all."""
-    return mix_sources(docs)
+    return _beside(docs, ["doc_id", "text", "source"], mix_sources, ("copy",))
 
 
 STAGES = [

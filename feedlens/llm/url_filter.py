@@ -64,19 +64,23 @@ def gram_buckets(text: Column) -> Column:
 
     def runs(size: int) -> Column:
         at = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-        return F.transform(at, lambda i: F.pmod(F.xxhash64(F.substring(text, i, F.lit(size))), F.lit(BUCKETS)).cast("int"))
+        found = F.transform(at, lambda i: F.pmod(F.xxhash64(F.substring(text, i, F.lit(size))), F.lit(BUCKETS)).cast("int"))
+        return F.when(F.length(text) >= size, found).otherwise(F.array().cast("array<int>"))
 
     return F.concat(*[runs(size) for size in GRAMS])
 
 
 def learn_weights(labelled: DataFrame) -> list[float]:
-    """Weight per bucket and, last, the intercept, fitted to ``labelled`` (url, unwanted 0 or 1)."""
+    """Weight per bucket, fitted to ``labelled`` (url, unwanted 0 or 1).
+
+    There is no intercept: a URL of which the model knows nothing gets an even chance, which does not block it.
+    """
     host, path = url_parts(F.col("url"))
     buckets = materialize(labelled.coalesce(1).select("unwanted", gram_text(host, path).alias("t")).withColumn("b", gram_buckets(F.col("t"))))
     counts = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda i: F.when(F.array_contains("b", i), 1.0).otherwise(0.0))
     rows = buckets.select(F.col("unwanted").cast("double").alias("label"), array_to_vector(counts).alias("features"))
-    model = LogisticRegression(regParam=0.02, standardization=False, maxIter=60).fit(rows)
-    return [*model.coefficients.toArray().tolist(), model.intercept]
+    model = LogisticRegression(fitIntercept=False, regParam=0.02, standardization=False, maxIter=60).fit(rows)
+    return model.coefficients.toArray().tolist()
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, labelled: DataFrame | None = None, name: str = "url_check") -> DataFrame:
@@ -89,12 +93,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, labelled:
     if labelled is None:
         rows = [(f"http://{u}", flag) for flag, urls in ((1, UNWANTED), (0, ORDINARY)) for u in urls]
         labelled = pages.sparkSession.createDataFrame(rows, "url string, unwanted int")
-    *weights, intercept = learn_weights(labelled)
-    table = F.from_json(F.lit(str(weights)), "array<double>")
+    table = F.from_json(F.lit(str(learn_weights(labelled))), "array<double>")
     host, path = url_parts(F.col("url"))
     parts = pages.withColumn(name, F.struct(host.alias("host"), path.alias("path"), gram_text(host, path).alias("grams")))
     h, p = F.col(f"{name}.host"), F.col(f"{name}.path")
-    total = F.aggregate(F.array_distinct(gram_buckets(F.col(f"{name}.grams"))), F.lit(intercept), lambda s, b: s + F.get(table, b))
+    total = F.aggregate(F.array_distinct(gram_buckets(F.col(f"{name}.grams"))), F.lit(0.0), lambda s, b: s + F.get(table, b))
     chance, rule = 1 / (1 + F.exp(-total)), matching_rule(h, p, rules)
     own = F.when(chance > 0.5, "block").otherwise("allow")
     return parts.withColumn(name, F.struct(h.alias("host"), p.alias("path"), rule.rule.alias("rule"), F.coalesce(rule.verdict, own).alias("verdict"), chance.alias("unwanted")))

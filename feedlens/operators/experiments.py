@@ -141,7 +141,11 @@ def ctr_histogram(units: DataFrame, pairs: DataFrame, bins: int = 50) -> DataFra
     values = units.where(F.col("ctr").isNotNull())
     edges = values.groupBy("exp_id").agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi"))
     edges = edges.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    b = F.when(F.col("w") > 0, F.least(F.lit(bins - 1), F.floor((F.col("ctr") - F.col("lo")) / F.col("w")))).otherwise(0)
+    near = F.floor((F.col("ctr") - F.col("lo")) / F.col("w"))
+    # The quotient can round across an edge, so the edges as returned decide.
+    low, high = F.col("lo") + near * F.col("w"), F.col("lo") + (near + 1) * F.col("w")
+    exact = F.when(F.col("ctr") >= high, near + 1).when(F.col("ctr") < low, near - 1).otherwise(near)
+    b = F.when(F.col("w") > 0, F.least(F.lit(bins - 1), exact)).otherwise(0)
     counted = (
         values.join(edges, "exp_id")
         .withColumn("bin", b.cast("int"))

@@ -55,10 +55,14 @@ def poisson_bootstrap(
 ) -> DataFrame:
     """Pooled CTR per group and replicate with Poisson(1) weights per unit and replicate.
 
-    Each unit expands to ``reps`` weighted copies inside the scan stage; the partial aggregate
-    then leaves one row per (group, replicate) per task, so only groups x reps rows shuffle.
+    Units are spread over all tasks first, as even a large table of units may be a single file.
+    Each then expands to ``reps`` weighted copies where it is, and the partial aggregate leaves
+    one row per (group, replicate) per task, so only groups x reps rows shuffle again.
     """
     keys = list(keys)
+    spark = units.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    units = units.repartition(tasks, "user_id")
     reps_col = F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("rep")
     expanded = units.select(*keys, "user_id", "likes", "views", reps_col)
     w = poisson1_weight(uniform01(F.lit(seed), F.col("rep"), *[F.col(k) for k in keys], F.col("user_id")))

@@ -2,8 +2,8 @@
 
 Both logs are read as streams, tagged and unioned. A first stateful aggregate keeps one small
 state row per (bucket, log, user); a second, chained on the first one's window, turns those into
-the bucket's metrics. Both run in append mode under one event-time watermark, so a bucket is
-written once, after ``delay`` has passed beyond its end; exact distinct users never need a set
+the bucket's metrics. Both run in append mode under the slower log's watermark, so a bucket is
+written once, after both logs have passed its end by ``delay``; exact distinct users never need a set
 per bucket in state.
 
 Watermarks need an instant type, while the logs carry wall-clock times. The wall clock is mapped
@@ -28,8 +28,12 @@ def instant_to_wall(c: F.Column) -> F.Column:
     return from_epoch_micros(F.unix_micros(c))
 
 
-def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """One stream of (ev, log, user_id, views, likes) from both logs."""
+def tagged_events(feed: DataFrame, messages: DataFrame, delay: str) -> DataFrame:
+    """One stream of (ev, log, user_id, views, likes) from both logs.
+
+    Each log has its own watermark and the slower one holds for both, so a log that is read ahead
+    of the other never makes the other's rows late.
+    """
     f = feed.select(
         wall_to_instant("time").alias("ev"),
         F.lit("feed").alias("log"),
@@ -44,12 +48,12 @@ def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.lit(0).alias("views"),
         F.lit(0).alias("likes"),
     )
-    return f.unionByName(m)
+    return f.withWatermark("ev", delay).unionByName(m.withWatermark("ev", delay))
 
 
 def closed_buckets(feed: DataFrame, messages: DataFrame, delay: str = "3 days") -> DataFrame:
     """Streaming DataFrame of bucket metrics (schema of the batch bucket table) in append mode."""
-    ev = tagged_events(feed, messages).withWatermark("ev", delay)
+    ev = tagged_events(feed, messages, delay)
     per_user = ev.groupBy(F.window("ev", BUCKET).alias("w"), "log", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("views").alias("views"), F.sum("likes").alias("likes")
     )

@@ -6,7 +6,8 @@ stopped. Writes made from ``foreachBatch`` are keyed by the micro-batch id and o
 batch's partition, so a batch that is retried after a failure is written exactly once.
 
 The jobs take ``trigger_once=True`` (an ``availableNow`` trigger) to process what is there and
-stop, which is how a replay over existing files runs; a deployment runs them continuously.
+stop, which is how a replay over existing files runs, and return the rows written. With
+``trigger_once=False`` they start a continuous run and return its query handle.
 Buckets still open when a replay ends (within the watermark delay of the newest event) are
 closed by a bounded batch over just their time range.
 """
@@ -17,12 +18,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from feedlens.functions.columns import ts_literal
 from feedlens.operators import alerts, seasonal
 from feedlens.session import run_dir
 from feedlens.sources import tables
 from feedlens.sources.schemas import ALERT_LOG_KEY
+from feedlens.sources.sinks import path_exists
 from feedlens.streaming.buckets import closed_buckets
 
 DEFAULT_DELAY = "3 days"
@@ -58,24 +62,24 @@ def stream_bucket_metrics(
     delay: str = DEFAULT_DELAY,
     trigger_once: bool = True,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """15-minute metrics of both logs, each bucket appended once after it closes.
 
     Returns all buckets written, plus (for a finished replay) the buckets closed at the end.
     """
     base = out_dir or run_dir(spark, "stream_bucket_metrics")
     feed, messages = _inputs(spark, root, max_files_per_trigger)
+    closed = closed_buckets(feed, messages, delay)
     writer = (
-        closed_buckets(feed, messages, delay)
-        .writeStream.format("parquet")
+        closed.writeStream.format("parquet")
         .option("path", f"{base}/buckets")
         .option("checkpointLocation", f"{base}/_checkpoint")
         .outputMode("append")
     )
-    _run(writer, trigger_once)
-    emitted = spark.read.parquet(f"{base}/buckets")
+    query = _run(writer, trigger_once)
     if not trigger_once:
-        return emitted
+        return query
+    emitted = spark.read.schema(closed.schema).parquet(f"{base}/buckets")
     _drain(spark, root, emitted).write.mode("overwrite").parquet(f"{base}/closed_at_end")
     return emitted.unionByName(spark.read.parquet(f"{base}/closed_at_end"))
 
@@ -113,7 +117,7 @@ def stream_iqr_alerts(
     delay: str = DEFAULT_DELAY,
     trigger_once: bool = True,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Seasonal verdict for each 15-minute bucket as it closes, against the band of its day.
 
     A bucket closes after every bucket of the days before it, so the band of its day (15
@@ -134,12 +138,13 @@ def stream_iqr_alerts(
         .option("checkpointLocation", f"{base}/_checkpoint")
         .outputMode("append")
     )
-    _run(writer, trigger_once)
-    if trigger_once:
-        store = spark.read.parquet(f"{base}/bucket_store")
-        rest = _drain(spark, root, store.where(F.col("batch") != END).drop("batch"))
-        rest.write.mode("overwrite").parquet(f"{base}/bucket_store/batch={END}")
-        _score_buckets(spark, base, END)
+    query = _run(writer, trigger_once)
+    if not trigger_once:
+        return query
+    store = spark.read.parquet(f"{base}/bucket_store")
+    rest = _drain(spark, root, store.where(F.col("batch") != END).drop("batch"))
+    rest.write.mode("overwrite").parquet(f"{base}/bucket_store/batch={END}")
+    _score_buckets(spark, base, END)
     store = _prefer_streamed(spark.read.parquet(f"{base}/bucket_store"), ["ts"])
     first = store.agg(F.min("date").alias("d")).first()["d"]
     verdicts = _prefer_streamed(spark.read.parquet(f"{base}/verdicts"), ["metric", "ts"])
@@ -185,8 +190,14 @@ def stream_alert_cooldown(
         )
 
     writer = log.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_checkpoint")
-    _run(writer, trigger_once)
-    return spark.read.parquet(f"{base}/decisions").select("time", *alerts.SERIES, "fired")
+    query = _run(writer, trigger_once)
+    if not trigger_once:
+        return query
+    fields = {f.name: f for f in log.schema}
+    schema = StructType([fields["time"], StructField("fired", BooleanType()), *[fields[c] for c in alerts.SERIES]])
+    if not path_exists(spark, f"{base}/decisions"):
+        return spark.createDataFrame([], schema).select("time", *alerts.SERIES, "fired")
+    return spark.read.schema(schema).parquet(f"{base}/decisions").select("time", *alerts.SERIES, "fired")
 
 
 def stream_period_alerts(
@@ -197,13 +208,14 @@ def stream_period_alerts(
     delay: str = "15 minutes",
     trigger_once: bool = True,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Period-over-period verdicts of the 15 watched series for each 15-minute anchor that closes.
 
-    The bucket stream of both logs says which anchors have closed (after ``delay``). For those
-    anchors each micro-batch computes the values from the logs (time-range reads that reach the
-    scan), applies the rule, carries the cooldown from the log's fired alerts, and appends the
-    verdicts to the alert log. A new log starts as a copy of ``alerts_log``. Anchors before 01:00
+    The bucket stream of both logs says how far the anchors have closed (after ``delay``). Each
+    micro-batch judges every anchor since the last judged one, also those without any event, from
+    the logs as they are then (time-range reads that reach the scan), and appends the verdicts to
+    the alert log. The cooldown starts from the log's alerts before the first judged anchor and
+    goes on from the job's own, so it does not depend on how the input is cut into batches. A new log starts as a copy of ``alerts_log``. Anchors before 01:00
     are not judged, as their day's rows before 01:00 never count. Returns the verdicts appended
     by this job.
     """
@@ -215,19 +227,26 @@ def stream_period_alerts(
     if store.current_version() is None:
         store.replace(tables.alerts_log(spark, root))
     feed_s, messages_s = _inputs(spark, root, max_files_per_trigger)
-    feed, messages = tables.feed_actions(spark, root), tables.message_actions(spark, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        feed, messages = tables.feed_actions(spark, root), tables.message_actions(spark, root)
         span = batch.where(F.hour("ts") >= 1).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         if span is None or span["lo"] is None:
             return
-        lo, hi = span["lo"], span["hi"]
-        anchors = batch.where(F.hour("ts") >= 1).select(F.col("ts").alias("anchor"))
+        lo, hi, name, log = span["lo"], span["hi"], _batch_name(batch_id), store.read()
+        own = spark.createDataFrame([], log.schema)
+        if path_exists(spark, f"{base}/verdicts"):
+            own = spark.read.parquet(f"{base}/verdicts").where(F.col("batch") < name).drop("batch")
+        judged = own.agg(F.min("time").alias("first"), F.max("time").alias("last")).first()
+        if judged["last"] is not None:
+            lo = judged["last"] + dt.timedelta(minutes=15)
+        quarter = F.explode(F.sequence(ts_literal(lo), ts_literal(hi), F.expr("interval 15 minutes"))).alias("anchor")
+        anchors = spark.range(1 if lo <= hi else 0).select(quarter).where(F.hour("anchor") >= 1)
         values = period.candidates(period.watched(period.period_values(feed, messages, lo, hi)))
         values = values.join(anchors, "anchor", "left_semi")
-        log = store.read()
         hours = period.COOLDOWN_HOURS
-        seeds = log.where(
+        before = log.where(F.col("time") < ts_literal(judged["first"] or lo))
+        seeds = before.select("time", "is_alert", *alerts.SERIES).union(own.select("time", "is_alert", *alerts.SERIES)).where(
             (F.col("is_alert") == 1)
             & (F.col("time") >= ts_literal(lo - dt.timedelta(hours=hours)))
             & (F.col("time") < ts_literal(lo))
@@ -243,7 +262,6 @@ def stream_period_alerts(
             "metric_name",
             F.coalesce(F.col("_fired"), F.lit(0)).cast("int").alias("is_alert"),
         )
-        name = _batch_name(batch_id)
         rows.write.mode("overwrite").parquet(f"{base}/verdicts/batch={name}")
         store.append(spark.read.parquet(f"{base}/verdicts/batch={name}"))
 
@@ -254,7 +272,9 @@ def stream_period_alerts(
         .option("checkpointLocation", f"{base}/_checkpoint")
         .outputMode("append")
     )
-    _run(writer, trigger_once)
+    query = _run(writer, trigger_once)
+    if not trigger_once:
+        return query
     if not sinks.path_exists(spark, f"{base}/verdicts"):
         return spark.createDataFrame([], store.read().schema)
     return spark.read.parquet(f"{base}/verdicts").drop("batch")

@@ -90,3 +90,22 @@ def test_bucket_start_is_zone_independent(spark):
         got = df.select(bucket_start("time").cast("string").alias("b")).first()["b"]
         assert got == "2026-11-21 20:00:00"
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_running_counts_are_right_for_large_negative_values(spark):
+    values = [-1e9, -2e8, -1e7 - 1, -1e7, -3.0, 0.0, 2.0, 5e8]
+    counts = spark.createDataFrame([(v, 1) for v in values], "v double, cnt long")
+    rows = order_stats.cumulative(counts, [], "v").orderBy("v").collect()
+    assert [r.cnt_before for r in rows] == list(range(len(values)))
+
+
+def test_histogram_bins_follow_their_edges(spark):
+    from feedlens.operators.experiments import ctr_histogram
+
+    units = spark.createDataFrame([(1, 0, i / 50) for i in range(51)], "exp_id long, exp_group int, ctr double")
+    pairs = spark.createDataFrame([(1, "e", 0, 1)], "exp_id long, exp_name string, control_group int, treatment_group int")
+    pairs = pairs.withColumns({"start_date": F.current_date(), "end_date": F.current_date()})
+    rows = ctr_histogram(units, pairs).where("exp_group = 0").collect()
+    inside = lambda r: sum(r.bin_low <= i / 50 < r.bin_high or (r.bin == 49 and i == 50) for i in range(51))
+    assert [r.users for r in rows] == [inside(r) for r in rows] and sum(r.users for r in rows) == 51
+    assert next(r.users for r in rows if r.bin == 29) == 1

@@ -112,3 +112,39 @@ def test_stream_buckets_match_sql(spark, scratch_dir, folder):
     src = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     out = jobs.stream_bucket_metrics(spark, src, out_dir=os.path.join(scratch_dir, "sql"))
     assert_same(out, src, jobs.STREAM_BUCKET_METRICS_SQL)
+
+
+def _cut(spark, source, target, files):
+    """Copy a log in ``files`` files of equal size, in order of event time, so that no row is late by itself."""
+    import pyarrow.parquet as pq
+
+    os.makedirs(target)
+    table = pq.read_table(source).sort_by("time")
+    size = -(-table.num_rows // files)
+    for i in range(files):
+        pq.write_table(table.slice(i * size, size), f"{target}/part-{i}.parquet")
+        os.utime(f"{target}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_a_log_read_ahead_of_the_other_loses_no_rows(spark, sf0001, scratch_dir):
+    _cut(spark, f"{sf0001}/feed_actions.parquet", f"{scratch_dir}/feed_actions.parquet", 2)
+    _cut(spark, f"{sf0001}/message_actions.parquet", f"{scratch_dir}/message_actions.parquet", 4)
+    streamed = jobs.stream_bucket_metrics(spark, scratch_dir, max_files_per_trigger=1).agg({"messages": "sum", "views": "sum"}).first()
+    logs = tables.feed_actions(spark, scratch_dir), tables.message_actions(spark, scratch_dir)
+    batch = seasonal.bucket_metrics(*logs, None, None).agg({"messages": "sum", "views": "sum"}).first()
+    assert streamed == batch
+
+
+def test_cooldown_of_a_log_without_candidates_is_empty(spark, sf0001, scratch_dir):
+    log = spark.read.parquet(f"{sf0001}/alerts_log.parquet").withColumns({"day_1_diff": F.lit(0.0), "day_7_diff": F.lit(0.0), "is_alert": F.lit(0)})
+    log.limit(50).write.parquet(f"{scratch_dir}/alerts_log.parquet")
+    assert jobs.stream_alert_cooldown(spark, scratch_dir).count() == 0
+
+
+def test_a_continuous_run_returns_its_query(spark, sf0001):
+    query = jobs.stream_bucket_metrics(spark, sf0001, trigger_once=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()

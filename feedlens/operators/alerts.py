@@ -1,20 +1,20 @@
-"""Alert bookkeeping: the cooldown recurrence, messages to deliver and chart series of fired alerts.
+"""Alert bookkeeping: the cooldown recurrence, messages to deliver, chart series and incidents.
 
-The cooldown is a recurrence (whether a candidate fires depends on which earlier ones fired),
-so it cannot be a ``lag``. It is split exactly into independent pieces first: candidates of a
-series separated by a gap of at least the cooldown never influence each other, which is what a
-session window with that gap groups. Each session (a burst of candidates) is then folded in
-time order with ``aggregate``; a session only grows while alerts keep coming within 3 hours.
+The cooldown is a recurrence (whether a candidate fires depends on which earlier ones fired), so it
+cannot be a ``lag``. The sorted candidates of a series stream through a task that remembers only
+when the series last fired, however long it stays in alert.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import ts_literal
+from feedlens.functions.columns import bucket_start, ts_literal
 from feedlens.operators.period import COOLDOWN_HOURS, THRESHOLD
 from feedlens.sources.schemas import ALERT_LOG_KEY
 
@@ -43,29 +43,22 @@ def apply_cooldown(
     rows = cands.select(*keys, "time", F.lit(False).alias("seed"))
     if seeds is not None:
         rows = rows.unionByName(seeds.select(*keys, "time", F.lit(True).alias("seed")))
-    gap = f"{hours} hours"
-    sessions = rows.groupBy(*keys, F.session_window("time", gap).alias("_s")).agg(
-        F.array_sort(F.collect_list(F.struct("time", "seed"))).alias("_items")
-    )
-    limit = hours * 3600 * 1_000_000
-    fold = F.expr(
-        f"""aggregate(
-              _items,
-              named_struct('last', CAST(NULL AS TIMESTAMP_NTZ),
-                           'out', CAST(array() AS ARRAY<STRUCT<time: TIMESTAMP_NTZ, fired: BOOLEAN>>)),
-              (acc, e) -> CASE
-                WHEN e.seed THEN named_struct('last', e.time, 'out', acc.out)
-                WHEN acc.last IS NULL OR timestampdiff(MICROSECOND, acc.last, e.time) >= {limit}
-                  THEN named_struct('last', e.time,
-                                    'out', array_append(acc.out, named_struct('time', e.time, 'fired', true)))
-                ELSE named_struct('last', acc.last,
-                                  'out', array_append(acc.out, named_struct('time', e.time, 'fired', false)))
-              END,
-              acc -> acc.out)"""
-    )
-    return sessions.select(*keys, F.explode(fold).alias("_r")).select(
-        F.col("_r.time").alias("time"), *keys, F.col("_r.fired").alias("fired")
-    )
+    quiet = pd.Timedelta(hours=hours)
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, last = None, None
+        for batch in batches:
+            fired = []
+            for *series, time, seed in batch.itertuples(index=False, name=None):
+                if series != current:
+                    current, last = series, None
+                fired.append(last is None or time - last >= quiet)
+                if seed or fired[-1]:
+                    last = time
+            yield batch.assign(fired=fired)[~batch["seed"]][["time", *keys, "fired"]]
+
+    schema = ", ".join(["time timestamp_ntz", *[f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys], "fired boolean"])
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "time", "seed").mapInPandas(walk, schema)
 
 
 def cooldown_replay(log: DataFrame, hours: int = COOLDOWN_HOURS, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,3 +109,23 @@ def comparison_series(sliced: DataFrame, fired: DataFrame, anchor: dt.datetime)
     return chosen.select(
         *SERIES, "ts", F.datediff(F.lit(day0), d).cast("int").alias("day_offset"), "value"
     )
+
+
+def incidents(scores: DataFrame, log: DataFrame) -> DataFrame:
+    """Runs of flagged quarter hours, each 15 minutes after the one before, with what happened in them.
+
+    ``scores`` are the seasonal detector's verdicts. ``period_alerts`` counts the distinct fired
+    evaluations of ``log`` from the first to the last quarter hour.
+    """
+    off = F.when(F.col("median") != 0, F.abs(1 - F.col("value") / F.col("median")) * 100)
+    flagged = scores.where("is_alert").groupBy("ts").agg(F.collect_set("metric").alias("hit"), F.max(off).alias("off"))
+    # Neighbours are 15 minutes apart and the next ones 30, so a gap of 16 joins just the neighbours.
+    runs = flagged.groupBy(F.session_window("ts", "16 minutes")).agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("buckets"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit")))), ",").alias("metrics"),
+        F.max("off").alias("max_deviation"),
+    ).drop("session_window")
+    fired = log.where("is_alert = 1").select(*ALERT_LOG_KEY).distinct().withColumn("quarter", bucket_start("time"))
+    slots = runs.select("start_ts", "end_ts", F.explode(F.sequence("start_ts", "end_ts", F.expr("interval 15 minutes"))).alias("quarter"))
+    meanwhile = slots.join(fired, "quarter").where("time <= end_ts").groupBy("start_ts").agg(F.count("*").alias("period_alerts"))
+    return runs.join(meanwhile, "start_ts", "left").fillna(0, ["period_alerts"])

@@ -87,3 +87,30 @@ def dimension_rollup(users: DataFrame) -> DataFrame:
     return stacked.groupBy("event_date", F.col("_d.dimension").alias("dimension"), F.col("_d.dimension_value").alias("dimension_value")).agg(
         *[F.sum(c).cast("long").alias(c) for c in MEASURES]
     )
+
+
+def audit_rollup(loaded: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per date: rows loaded, repeats, and labels missing, extra or wrong against the ``expected`` rollup.
+
+    A label is a dimension with its value. Dates for which nothing is expected cannot be checked.
+    """
+    label = ["event_date", "dimension", "dimension_value"]
+    sums = F.struct(*MEASURES)
+    have = loaded.groupBy(*label).agg(F.count("*").alias("copies"), F.min(sums).alias("least"), F.max(sums).alias("most"))
+    both = have.join(expected.select(*label, sums.alias("right")), label, "full")
+    known, wanted = F.col("copies").isNotNull(), F.col("right").isNotNull()
+    same = F.col("least").eqNullSafe(F.col("right")) & F.col("most").eqNullSafe(F.col("right"))
+    days = both.groupBy("event_date").agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("loaded_rows"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_rows"),
+        F.max(wanted).alias("checkable"),
+        F.count_if(wanted & ~known).alias("missing_labels"),
+        F.count_if(known & ~wanted).alias("extra_labels"),
+        F.count_if(known & wanted & ~same).alias("wrong_labels"),
+    )
+    faults = ["missing_labels", "extra_labels", "wrong_labels"]
+    return days.select(
+        "event_date", "loaded_rows", "repeated_rows",
+        *[F.when(F.col("checkable"), F.col(c)).alias(c) for c in faults],
+        (F.col("checkable") & (F.greatest("repeated_rows", *faults) > 0)).alias("needs_reload"),
+    )

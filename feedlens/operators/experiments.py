@@ -132,43 +132,46 @@ def linearized_likes(units: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def ctr_histogram(units: DataFrame, pairs: DataFrame, bins: int = 50) -> DataFrame:
-    """Counts of user CTR per arm on ``bins`` equal bins shared by both arms of an experiment.
+def histogram(values: DataFrame, scale: list[str], series: DataFrame, bins: int = 50, count: str = "users") -> DataFrame:
+    """Counts of ``value`` on ``bins`` equal bins, for every row of ``series``, zero counts included.
 
-    Bin i covers [lo + i*w, lo + (i+1)*w), the maximum falls in the last bin, and every bin
-    of both arms appears, zero counts included.
+    Series with the same ``scale`` columns share their bins, which span the least to the greatest value.
+    Bin i covers [bin_low, bin_high), and the greatest value falls in the last bin. Null values are left out.
     """
-    values = units.where(F.col("ctr").isNotNull())
-    edges = values.groupBy("exp_id").agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi"))
+    keys = series.columns
+    values = values.where(F.col("value").isNotNull())
+    edges = values.groupBy(*scale).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     edges = edges.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    near = F.floor((F.col("ctr") - F.col("lo")) / F.col("w"))
+    near = F.floor((F.col("value") - F.col("lo")) / F.col("w"))
     # The quotient can round across an edge, so the edges as returned decide.
     low, high = F.col("lo") + near * F.col("w"), F.col("lo") + (near + 1) * F.col("w")
-    exact = F.when(F.col("ctr") >= high, near + 1).when(F.col("ctr") < low, near - 1).otherwise(near)
+    exact = F.when(F.col("value") >= high, near + 1).when(F.col("value") < low, near - 1).otherwise(near)
     b = F.when(F.col("w") > 0, F.least(F.lit(bins - 1), exact)).otherwise(0)
-    counted = (
-        values.join(edges, "exp_id")
-        .withColumn("bin", b.cast("int"))
-        .groupBy("exp_id", "exp_group", "bin")
-        .agg(F.count(F.lit(1)).alias("users"))
-    )
-    grid = (
-        experiment_arms(pairs)
-        .select("exp_id", "exp_group")
-        .distinct()
-        .join(edges, "exp_id")
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    )
-    return grid.join(counted, ["exp_id", "exp_group", "bin"], "left").select(
-        "exp_id",
-        "exp_group",
+    counted = values.join(edges, scale).withColumn("bin", b.cast("int")).groupBy(*keys, "bin").agg(F.count("*").alias(count))
+    grid = series.distinct().join(edges, scale).withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return grid.join(counted, [*keys, "bin"], "left").select(
+        *keys,
         "bin",
         (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_low"),
         (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_high"),
-        F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+        F.coalesce(count, F.lit(0)).cast("long").alias(count),
     )
 
 
+def ctr_histogram(units: DataFrame, pairs: DataFrame, bins: int = 50) -> DataFrame:
+    """Histogram of user CTR per arm on bins shared by both arms of an experiment."""
+    arms = experiment_arms(pairs).select("exp_id", "exp_group")
+    return histogram(units.select("exp_id", "exp_group", F.col("ctr").alias("value")), ["exp_id"], arms, bins)
+
+
+def smoothed_histogram(units: DataFrame, pairs: DataFrame, alpha: float = 5.0, bins: int = 50) -> DataFrame:
+    """Histograms of raw and smoothed user CTR per arm, all of an experiment on the same bins."""
+    raw = units.select("exp_id", "exp_group", F.lit("ctr").alias("metric"), F.col("ctr").alias("value"))
+    smooth = smoothed_ctr(units, alpha).select("exp_id", "exp_group", F.lit("smoothed_ctr").alias("metric"), F.col("smoothed_ctr").alias("value"))
+    metric = F.explode(F.array(F.lit("ctr"), F.lit("smoothed_ctr"))).alias("metric")
+    return histogram(raw.unionByName(smooth), ["exp_id"], experiment_arms(pairs).select("exp_id", "exp_group", metric), bins)
+
+
 def box_stats(units: DataFrame, value: str = "ctr", chunks: int = order_stats.DEFAULT_CHUNKS) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR, and outlier count per arm (exact)."""
     keys = ["exp_id", "exp_group"]

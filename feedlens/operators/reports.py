@@ -162,3 +162,26 @@ def app_summary(daily: DataFrame, day: dt.date) -> DataFrame:
     ]
     lines += [F.concat(F.lit(f"{label}: "), int_text(F.col(c))) for label, c in labels]
     return row.withColumn("message", F.concat_ws("\n", *lines))
+
+
+def retention(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per first active day and acquisition source: the share of users active again on each later day.
+
+    The source is that of a user's earliest row. A user's active days are one set, no longer than the calendar.
+    """
+    rows = feed.select("user_id", "time", "source").unionByName(messages.select("user_id", "time", "source"))
+    rows = rows.where("user_id is not null and time is not null").withColumn("day", F.to_date("time"))
+    first = F.struct("time", F.col("source").isNull().alias("none"), "source")
+    days = rows.groupBy("user_id", "day").agg(F.min(first).alias("first"))
+    users = days.groupBy("user_id").agg(F.min("day").alias("cohort_date"), F.min("first").alias("first"), F.collect_list("day").alias("days"))
+    users = users.select("cohort_date", F.col("first.source").alias("source"), "days")
+    active = users.select("cohort_date", "source", F.explode("days").alias("day")).groupBy("cohort_date", "source", "day").agg(F.count("*").alias("active"))
+    # Everybody is active on their first day, so its count is the size of the cohort.
+    counts = active.groupBy("cohort_date", "source").agg(
+        F.max(F.when(F.col("day") == F.col("cohort_date"), F.col("active"))).alias("cohort_users"),
+        F.map_from_entries(F.collect_list(F.struct("day", "active"))).alias("by_day"),
+    )
+    last = rows.agg(F.max("day").alias("last"))
+    grid = counts.crossJoin(F.broadcast(last)).withColumn("day_number", F.explode(F.sequence(F.lit(0), F.datediff("last", "cohort_date"))))
+    back = F.coalesce(F.try_element_at("by_day", F.date_add("cohort_date", F.col("day_number"))), F.lit(0))
+    return grid.select("cohort_date", "source", "day_number", "cohort_users", back.alias("active_users"), (back / F.col("cohort_users")).alias("retention"))

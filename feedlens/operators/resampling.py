@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.columns import ratio, uniform01
-from feedlens.operators import hypothesis, order_stats
+from feedlens.operators import experiments, hypothesis, order_stats
 
 
 def fixed_size_sample(
@@ -98,6 +98,20 @@ def bootstrap_diff(replicates: DataFrame, pairs_arms: DataFrame, level: float =
     )
 
 
+def bootstrap_histogram(replicates: DataFrame, pairs_arms: DataFrame, bins: int = 50) -> DataFrame:
+    """Histograms of the replicates of both arms, on shared bins, and of their difference on its own.
+
+    ``replicates`` is read several times and has a bounded number of rows per experiment; pass a stored table.
+    """
+    tagged = replicates.join(pairs_arms.select("exp_id", "exp_group", "arm"), ["exp_id", "exp_group"])
+    arm = lambda name: F.max(F.when(F.col("arm") == name, F.col("value")))
+    per_rep = tagged.groupBy("exp_id", "rep").agg(arm("control").alias("c"), arm("treatment").alias("t"))
+    series = [("control", False, F.col("c")), ("treatment", False, F.col("t")), ("difference", True, F.col("t") - F.col("c"))]
+    structs = [F.struct(F.lit(name).alias("series"), F.lit(own).alias("own"), v.alias("value")) for name, own, v in series]
+    values = per_rep.select("exp_id", F.inline(F.array(*structs))).where("value is not null")
+    return experiments.histogram(values, ["exp_id", "own"], values.select("exp_id", "own", "series"), bins, "reps").drop("own")
+
+
 def number_units(units: DataFrame, keys: Sequence[str], id_col: str = "user_id", chunks: int = 256) -> DataFrame:
     """Dense 0-based index per group, in (hash chunk, id) order, without a window over a whole group."""
     keys = list(keys)
@@ -156,7 +170,7 @@ def aa_replicates(
         .withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(reps))))
         .select("rep", "arm", "pop", "n", "arm_no")
     )
-    slices = max(1, min(reps // 500, 64))
+    slices = max(1, reps // 500)
     draws = plan.repartition(slices, "rep").mapInPandas(_draw_batches(seed), _DRAW_SCHEMA)
     # The draws (reps x n rows) come out of a pandas step whose size the planner cannot
     # estimate, and the numbered units grow with the data: join them with a shuffle, never a
@@ -190,3 +204,18 @@ def aa_false_positive_rate(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame
         F.max("n").alias("n"),
         (F.count_if(F.col("p_value") <= alpha) / F.count(F.lit(1))).alias("fpr"),
     )
+
+
+def p_value_histogram(pvalues: DataFrame, bins: int = 20) -> DataFrame:
+    """Replicates per p-value bin (bin_low, bin_high], zero included in the first, with their share of all."""
+    p, n = F.col("p_value"), float(bins)
+    near = F.ceil(p * n) - 1
+    # The product can round across an edge, so the edges as returned decide.
+    exact = F.when(p > (near + 1) / n, near + 1).when(p <= near / n, near - 1).otherwise(near)
+    counted = pvalues.where(p.isNotNull()).groupBy(F.greatest(F.lit(0), exact).cast("int").alias("bin")).agg(F.count("*").alias("reps"))
+    grid = pvalues.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).join(counted, "bin", "left")
+    total = F.sum("reps").over(Window.partitionBy(F.lit(0)))  # over the few bins
+    return grid.select(
+        "bin", (F.col("bin") / n).alias("bin_low"), ((F.col("bin") + 1) / n).alias("bin_high"),
+        F.coalesce("reps", F.lit(0)).alias("reps"), F.when(total > 0, F.coalesce("reps", F.lit(0)) / total).alias("share"),
+    )

@@ -47,14 +47,14 @@ def daily_rollup_load(
 
 
 def rollup_backfill(
-    spark: SparkSession, root: str, target: str | None = None, days_per_batch: int = 7
+    spark: SparkSession, root: str, target: str | None = None, days_per_batch: int = 31, run: str = "backfill"
 ) -> DataFrame:
     """Recompute the rollup for every day of the logs and replace those days in the target.
 
     Days are processed in batches of ``days_per_batch`` consecutive days, each written with
-    dynamic partition overwrite; a stopped run can simply be started again, because every batch
-    replaces its own days. History days outside the logs are never touched. Returns the whole
-    target afterwards.
+    dynamic partition overwrite and then recorded in the target under the name ``run``. A stopped
+    run that is started again under its name goes on after the recorded days; a new name computes
+    all days anew. History days outside the logs are never touched. Returns the whole target afterwards.
     """
     path = target or f"{run_dir(spark, 'rollup_backfill')}/rollup"
     store = sinks.RollupTarget(spark, path)
@@ -66,14 +66,22 @@ def rollup_backfill(
         .first()
     )
     if span["lo"] is not None:
-        start = span["lo"]
+        done = store.finished_until(run)
+        start = span["lo"] if done is None else max(span["lo"], done + dt.timedelta(days=1))
         while start <= span["hi"]:
             end = min(span["hi"], start + dt.timedelta(days=days_per_batch - 1))
             store.replace_days(rollup_of_days(feed, messages, start, end))
+            store.record_finished(run, end)
             start = end + dt.timedelta(days=1)
     return store.read()
 
 
+def rollup_audit_run(spark: SparkSession, root: str) -> DataFrame:
+    """Days of the loaded rollup that are missing, loaded twice or stale, compared with the logs."""
+    expected = rollup_of_days(tables.feed_actions(spark, root), tables.message_actions(spark, root))
+    return etl.audit_rollup(tables.rollup_history(spark, root), expected)
+
+
 USER_DAY_SQL = """
 WITH f AS (
   SELECT CAST(time AS DATE) AS event_date, user_id,
@@ -121,17 +129,38 @@ DAILY_ROLLUP_SQL = (
     )
 )
 
-ROLLUP_BACKFILL_SQL = (
-    "WITH u AS (" + USER_DAY_SQL + "), c AS ("
-    + " UNION ALL ".join(
-        f"SELECT event_date, '{d}' AS dimension, CAST({d} AS VARCHAR) AS dimension_value, "
-        "SUM(views)::BIGINT AS views, SUM(likes)::BIGINT AS likes, SUM(messages_sent)::BIGINT AS messages_sent, "
-        "SUM(users_sent)::BIGINT AS users_sent, SUM(messages_received)::BIGINT AS messages_received, "
-        "SUM(users_received)::BIGINT AS users_received "
-        "FROM u GROUP BY 1, 2, 3"
-        for d in ("gender", "age", "os")
-    )
-    + ") SELECT * FROM c UNION ALL "
-    "SELECT event_date, dimension, dimension_value, views, likes, messages_sent, users_sent, messages_received, "
-    "users_received FROM rollup_history WHERE event_date NOT IN (SELECT DISTINCT event_date FROM u)"
+_ALL_DAYS_SQL = "WITH u AS (" + USER_DAY_SQL + ") " + " UNION ALL ".join(
+    f"SELECT event_date, '{d}' AS dimension, CAST({d} AS VARCHAR) AS dimension_value, "
+    "SUM(views)::BIGINT AS views, SUM(likes)::BIGINT AS likes, SUM(messages_sent)::BIGINT AS messages_sent, "
+    "SUM(users_sent)::BIGINT AS users_sent, SUM(messages_received)::BIGINT AS messages_received, "
+    "SUM(users_received)::BIGINT AS users_received FROM u GROUP BY 1, 2, 3"
+    for d in ("gender", "age", "os")
 )
+
+ROLLUP_BACKFILL_SQL = f"""
+WITH c AS ({_ALL_DAYS_SQL})
+SELECT * FROM c
+UNION ALL
+SELECT event_date, dimension, dimension_value, views, likes, messages_sent, users_sent, messages_received, users_received
+FROM rollup_history WHERE event_date NOT IN (SELECT event_date FROM c)
+"""
+
+ROLLUP_AUDIT_SQL = f"""
+WITH e AS ({_ALL_DAYS_SQL}),
+l AS (
+  SELECT event_date, dimension, dimension_value, COUNT(*) AS copies,
+         bool_or(ROW(l.views, l.likes, l.messages_sent, l.users_sent, l.messages_received, l.users_received) IS DISTINCT FROM
+                 ROW(e.views, e.likes, e.messages_sent, e.users_sent, e.messages_received, e.users_received)) AS wrong,
+         bool_or(e.event_date IS NOT NULL) AS wanted
+  FROM rollup_history l LEFT JOIN e USING (event_date, dimension, dimension_value) GROUP BY 1, 2, 3),
+d AS (
+  SELECT event_date, SUM(copies)::BIGINT AS loaded_rows, SUM(copies - 1)::BIGINT AS repeated_rows, COUNT(*) FILTER (WHERE wanted) AS hit,
+         COUNT(*) FILTER (WHERE NOT wanted) AS extra, COUNT(*) FILTER (WHERE wanted AND wrong) AS wrong
+  FROM l GROUP BY 1),
+x AS (SELECT event_date, COUNT(*) AS labels FROM e GROUP BY 1)
+SELECT COALESCE(x.event_date, d.event_date) AS event_date, COALESCE(loaded_rows, 0) AS loaded_rows, COALESCE(repeated_rows, 0) AS repeated_rows,
+       labels - COALESCE(hit, 0) AS missing_labels, CASE WHEN labels IS NOT NULL THEN COALESCE(extra, 0) END AS extra_labels,
+       CASE WHEN labels IS NOT NULL THEN COALESCE(wrong, 0) END AS wrong_labels,
+       labels IS NOT NULL AND (COALESCE(repeated_rows, 0) > 0 OR labels > COALESCE(hit, 0) OR COALESCE(extra, 0) > 0 OR COALESCE(wrong, 0) > 0) AS needs_reload
+FROM x FULL JOIN d ON x.event_date = d.event_date
+"""

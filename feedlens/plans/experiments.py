@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import experiments as ex
 from feedlens.operators import hypothesis as ht
 from feedlens.operators import resampling as rs
-from feedlens.session import materialize
+from feedlens.session import materialize, run_dir, stored
 from feedlens.sources import tables
 
 AA_PAIR = "aa_check"
@@ -55,6 +55,12 @@ def ctr_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
     return ex.ctr_histogram(units, pairs, bins)
 
 
+def smoothed_histogram(spark: SparkSession, root: str, alpha: float = 5.0, bins: int = 50) -> DataFrame:
+    """Histograms of smoothed and raw user CTR per arm: what smoothing does to the distribution."""
+    units, pairs = _inputs(spark, root)
+    return ex.smoothed_histogram(units, pairs, alpha, bins)
+
+
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Exact box-plot statistics of user CTR per arm."""
     units, _ = _inputs(spark, root)
@@ -205,25 +211,54 @@ def bootstrap_diff(spark: SparkSession, root: str, reps: int = 2000, seed: int =
     return rs.bootstrap_diff(rs.poisson_bootstrap(units, reps, seed), ex.experiment_arms(pairs))
 
 
+def bootstrap_histogram(spark: SparkSession, root: str, reps: int = 2000, seed: int = 11, bins: int = 50) -> DataFrame:
+    """Histograms of the bootstrapped pooled CTR of both arms and of their difference."""
+    units, pairs = _inputs(spark, root)
+    return rs.bootstrap_histogram(materialize(rs.poisson_bootstrap(units, reps, seed)), ex.experiment_arms(pairs), bins)
+
+
 def aa_pvalues(spark: SparkSession, root: str, reps: int = 10000, n: int = 500, seed: int = 3) -> DataFrame:
     """Welch p-values of repeated fixed-size samples from the two arms of the A/A pair."""
     units, pairs = _inputs(spark, root, (AA_PAIR,))
     return rs.aa_replicates(_armed(units, pairs, "ctr"), reps, n, seed, value="value")
 
 
-def aa_test_run(spark: SparkSession, root: str, reps: int = 10000, n: int = 500, seed: int = 3) -> DataFrame:
-    """A/A check: share of significant Welch tests over repeated samples of two identical arms."""
+def aa_histogram(spark: SparkSession, root: str, reps: int = 10000, n: int = 500, seed: int = 3, bins: int = 20) -> DataFrame:
+    """Histogram of the A/A test's p-values, flat for a sound split."""
+    return rs.p_value_histogram(aa_pvalues(spark, root, reps, n, seed), bins)
+
+
+def aa_test_run(
+    spark: SparkSession, root: str, reps: int = 10000, n: int = 500, seed: int = 3, out: str | None = None
+) -> DataFrame:
+    """A/A check: share of significant Welch tests over repeated samples of two identical arms.
+
+    Writes ``p_values`` (one row per replicate) and ``arm_summary`` into the new folder ``out``.
+    """
+    out = out or run_dir(spark, "aa_test")
     units, pairs = _inputs(spark, root, (AA_PAIR,))
-    pv = rs.aa_replicates(_armed(units, pairs, "ctr"), reps, n, seed, value="value")
+    stored(ex.arm_summary(units, pairs), f"{out}/arm_summary")
+    pv = stored(rs.aa_replicates(_armed(units, pairs, "ctr"), reps, n, seed, value="value"), f"{out}/p_values")
     fpr = rs.aa_false_positive_rate(pv)
     return pairs.select("control_group", "treatment_group").crossJoin(fpr).select(
         "control_group", "treatment_group", F.col("reps").cast("long"), F.col("n").cast("long"), "fpr"
     )
 
 
-def ab_test_run(spark: SparkSession, root: str, buckets: int = 50, alpha: float = 5.0) -> DataFrame:
-    """A/B analysis of one experiment: Welch, Levene, Mann-Whitney, smoothed Welch and bucket tests."""
+def ab_test_run(spark: SparkSession, root: str, buckets: int = 50, alpha: float = 5.0, out: str | None = None) -> DataFrame:
+    """A/B analysis of one experiment: Welch, Levene, Mann-Whitney, smoothed Welch and bucket tests.
+
+    The description of the arms goes into the new folder ``out``: ``arm_summary``, ``ctr_histogram``,
+    ``box_stats``, ``normality`` (on samples of 1,000 units) and ``bootstrap_diff``.
+    """
+    out = out or run_dir(spark, "ab_test")
     units, pairs = _inputs(spark, root, (AB_PAIR,))
+    arm = ["exp_id", "exp_group"]
+    stored(ex.arm_summary(units, pairs), f"{out}/arm_summary")
+    stored(ex.ctr_histogram(units, pairs), f"{out}/ctr_histogram")
+    stored(ex.box_stats(units), f"{out}/box_stats")
+    stored(ht.shapiro_wilk(rs.fixed_size_sample(units.where("ctr is not null"), arm, 1000), "ctr", arm), f"{out}/normality")
+    stored(rs.bootstrap_diff(rs.poisson_bootstrap(units), ex.experiment_arms(pairs)), f"{out}/bootstrap_diff")
     ctr = _armed(units, pairs, "ctr")
     cols = ["test", "statistic", "p_value", "n_control", "n_treatment"]
     welch = ht.welch_ttest(ctr, "value", ["exp_id"]).select(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import ts_literal
 from feedlens.operators import alerts, period, seasonal
 from feedlens.plans.defaults import AS_OF, LAST_FIRED_ANCHOR
-from feedlens.session import materialize, run_dir
+from feedlens.session import materialize, run_dir, stored
 from feedlens.sources import sinks, tables
+from feedlens.sources.schemas import ALERT_LOG_KEY
 
 HISTORY_DAYS = 15
 
@@ -50,12 +51,22 @@ def iqr_bands(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> Dat
     return _bands(seasonal.to_long(_shared_buckets(spark, root, as_of)), as_of)
 
 
-def iqr_alert_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The scheduled check: each metric's newest closed bucket of today against its band."""
+def _latest_scores(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
     long = seasonal.to_long(_shared_buckets(spark, root, as_of))
     return seasonal.latest_bucket_scores(long, _bands(long, as_of), as_of.date())
 
 
+def iqr_alert_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
+    """The scheduled check: each metric's newest closed bucket of today against its band.
+
+    Writes the verdicts as ``scores`` and one message per flagged metric as ``messages`` into the new folder ``out``.
+    """
+    out = out or run_dir(spark, "iqr_alerts")
+    scores = stored(_latest_scores(spark, root, as_of), f"{out}/scores")
+    stored(seasonal.outbox(scores, tables.alert_links(spark, root)), f"{out}/messages")
+    return scores
+
+
 def iqr_profile(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Today's values next to the band for every time of day, slots still to come included."""
     long = seasonal.to_long(_shared_buckets(spark, root, as_of))
@@ -71,7 +82,7 @@ def iqr_day_scores(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -
 
 def iqr_outbox(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Messages for the metrics flagged by the scheduled check."""
-    return seasonal.outbox(iqr_alert_run(spark, root, as_of), tables.alert_links(spark, root))
+    return seasonal.outbox(_latest_scores(spark, root, as_of), tables.alert_links(spark, root))
 
 
 def _log_dates(feed: DataFrame, messages: DataFrame):
@@ -126,16 +137,26 @@ def _period_verdicts(spark: SparkSession, root: str, as_of: dt.datetime, log: Da
     return period.verdicts(period.period_values(feed, messages, t), log, t), t
 
 
-def period_alert_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, log_path: str | None = None) -> DataFrame:
+def period_alert_run(
+    spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, log_path: str | None = None, out: str | None = None
+) -> DataFrame:
     """The scheduled period-over-period run: judge the 15 series at the anchor, with cooldown
     from the log, and append the verdicts to the log (a rerun of the same anchor adds nothing).
 
     A new log at ``log_path`` starts as a copy of ``alerts_log``. Returns the anchor's rows as logged.
+    Series that fired and are not in the log yet get a message in ``messages`` and their chart data in
+    ``charts``, both in the new folder ``out``. These are written before the log, so a run that is cut off
+    repeats them instead of losing them.
     """
+    out = out or run_dir(spark, "period_alerts")
     store = sinks.AlertLog(spark, log_path or f"{run_dir(spark, 'alerts_log')}/log")
     if store.current_version() is None:
         store.replace(tables.alerts_log(spark, root))
     rows, t = _period_verdicts(spark, root, as_of, store.read())
+    rows = materialize(rows)
+    fired = rows.where("is_alert = 1").join(store.read().select(*ALERT_LOG_KEY), ALERT_LOG_KEY, "left_anti")
+    stored(alerts.period_outbox(fired, tables.alert_owners(spark, root), tables.alert_links(spark, root)), f"{out}/messages")
+    stored(_charts(spark, root, fired, t), f"{out}/charts")
     store.append(rows)
     return store.read().where(F.col("time") == ts_literal(t))
 
@@ -143,7 +164,10 @@ def period_alert_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
 def comparison_series(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Chart series (today up to the anchor, yesterday, a week ago) of the series that fired."""
     rows, t = _period_verdicts(spark, root, as_of, tables.alerts_log(spark, root))
-    fired = rows.where(F.col("is_alert") == 1)
+    return _charts(spark, root, rows.where(F.col("is_alert") == 1), t)
+
+
+def _charts(spark: SparkSession, root: str, fired: DataFrame, t: dt.datetime) -> DataFrame:
     feed, messages = _logs(spark, root)
     days = [t.date() - dt.timedelta(days=d) for d in (0, 1, 7)]
     cond = None
@@ -214,6 +238,12 @@ def period_backtest(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
     )
 
 
+def incident_review_run(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents in the whole history: unbroken runs of quarter hours that the seasonal detector flags,
+    with the metrics hit, the worst deviation and the period monitor's alerts meanwhile."""
+    return alerts.incidents(iqr_backtest(spark, root), tables.alerts_log(spark, root))
+
+
 BUCKET_METRICS_SQL = """
 WITH f AS (
   SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, COUNT(DISTINCT user_id) AS users_feed,

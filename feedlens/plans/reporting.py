@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from feedlens.operators import reports
 from feedlens.plans.defaults import AS_OF
-from feedlens.session import run_dir
+from feedlens.session import run_dir, stored
 from feedlens.sources import sinks, tables
 
 TOP_POSTS_SCHEMA = T.StructType(
@@ -80,12 +80,19 @@ FROM f FULL JOIN m ON f.day = m.day
 """
 
 
-def feed_daily_report(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, days: int = 7) -> DataFrame:
-    """DAU, views, likes and CTR for each of the last ``days`` full days before ``as_of``."""
+def feed_daily_report(
+    spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, days: int = 7, out: str | None = None
+) -> DataFrame:
+    """DAU, views, likes and CTR for each of the last ``days`` full days before ``as_of``.
+
+    Writes these rows as ``days`` and the latest day's message as ``message`` into the new folder ``out``.
+    """
+    out = out or run_dir(spark, "feed_report")
     first, last = reports.day_range(as_of, days)
-    return reports.feed_daily(tables.feed_actions(spark, root), first, last).select(
-        "day", "dau", "views", "likes", "ctr"
-    )
+    daily = reports.feed_daily(tables.feed_actions(spark, root), first, last).select("day", "dau", "views", "likes", "ctr")
+    daily = stored(daily, f"{out}/days")
+    stored(reports.feed_summary(daily, last), f"{out}/message")
+    return daily
 
 
 def feed_summary(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -109,10 +116,21 @@ def top_posts(
     return sinks.read_csv_report(spark, path, TOP_POSTS_SCHEMA)
 
 
-def app_daily_report(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
-    """Feed and messenger totals and per-user rates for each of the last ``days`` full days."""
+def app_daily_report(
+    spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, days: int = 30, out: str | None = None
+) -> DataFrame:
+    """Feed and messenger totals and per-user rates for each of the last ``days`` full days.
+
+    Writes these rows as ``days``, the latest day's message as ``message`` and the most viewed posts
+    of the last week as ``top_posts.csv`` into the new folder ``out``.
+    """
+    out = out or run_dir(spark, "app_report")
     first, last = reports.day_range(as_of, days)
-    return reports.app_daily(tables.feed_actions(spark, root), tables.message_actions(spark, root), first, last)
+    daily = reports.app_daily(tables.feed_actions(spark, root), tables.message_actions(spark, root), first, last)
+    daily = stored(daily, f"{out}/days")
+    stored(reports.app_summary(daily, last), f"{out}/message")
+    top_posts(spark, root, as_of, csv_path=f"{out}/top_posts.csv")
+    return daily
 
 
 def app_summary(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -167,3 +185,23 @@ SELECT *,
                  'Messages per user: ' || COALESCE(CAST(messages_per_user AS VARCHAR), 'null')) AS message
 FROM r
 """
+
+
+def retention_run(spark: SparkSession, root: str) -> DataFrame:
+    """Retention of new users by first active day and acquisition source, over the whole history."""
+    return reports.retention(tables.feed_actions(spark, root), tables.message_actions(spark, root))
+
+
+RETENTION_SQL = """
+WITH r AS (
+  SELECT user_id, time, source FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL
+  UNION ALL SELECT user_id, time, source FROM message_actions WHERE user_id IS NOT NULL AND time IS NOT NULL),
+u AS (SELECT user_id, MIN(time)::DATE AS cohort_date, first(source ORDER BY time, source NULLS LAST) AS source FROM r GROUP BY 1),
+a AS (SELECT DISTINCT user_id, time::DATE AS day FROM r),
+c AS (SELECT cohort_date, source, COUNT(*) AS cohort_users FROM u GROUP BY 1, 2),
+n AS (SELECT cohort_date, source, day - cohort_date AS day_number, COUNT(*) AS active FROM u JOIN a USING (user_id) GROUP BY 1, 2, 3),
+g AS (SELECT c.*, unnest(range(0, (SELECT MAX(day) FROM a) - cohort_date + 1)) AS day_number FROM c)
+SELECT g.cohort_date, g.source, g.day_number::INTEGER AS day_number, cohort_users, COALESCE(active, 0) AS active_users,
+       COALESCE(active, 0) / cohort_users AS retention
+FROM g LEFT JOIN n ON n.cohort_date = g.cohort_date AND n.source IS NOT DISTINCT FROM g.source AND n.day_number = g.day_number
+"""

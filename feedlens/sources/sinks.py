@@ -7,6 +7,8 @@ become visible as a whole.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,16 @@ class RollupTarget:
             .parquet(self.path)
         )
 
+    def record_finished(self, run: str, day: dt.date) -> None:
+        """Record that the load named ``run`` has written all days up to ``day``, as an empty marker file."""
+        fs, _, jvm = _fs(self.spark, self.path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_FINISHED/{run}/{day.isoformat()}"), True).close()
+
+    def finished_until(self, run: str) -> dt.date | None:
+        fs, folder, _ = _fs(self.spark, f"{self.path}/_FINISHED/{run}")
+        days = [dt.date.fromisoformat(f.getPath().getName()) for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max(days, default=None)
+
     def read(self) -> DataFrame:
         df = self.spark.read.schema(DAILY_ROLLUP).parquet(self.path)
         return df.select(*DAILY_ROLLUP.fieldNames())

@@ -29,6 +29,8 @@ CASES = [
     ("mon_iqr_backtest", monitoring.iqr_backtest, monitoring.IQR_BACKTEST_SQL),
     ("mon_period_values", monitoring.period_values, monitoring.PERIOD_VALUES_SQL),
     ("mon_alert_cooldown", monitoring.alert_cooldown, monitoring.ALERT_COOLDOWN_SQL),
+    ("rollup_audit", etl.rollup_audit_run, etl.ROLLUP_AUDIT_SQL),
+    ("retention", reporting.retention_run, reporting.RETENTION_SQL),
     ("iqr_alert_run", monitoring.iqr_alert_run, monitoring.IQR_ALERT_RUN_SQL),
     ("mon_comparison_series", monitoring.comparison_series, monitoring.COMPARISON_SERIES_SQL),
 ]

@@ -80,6 +80,17 @@ FROM f FULL JOIN m ON f.day = m.day
 """
 
 
+def feed_days(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, days: int = 7) -> DataFrame:
+    """The rows of the feed report, computed from the log."""
+    daily = reports.feed_daily(tables.feed_actions(spark, root), *reports.day_range(as_of, days))
+    return daily.select("day", "dau", "views", "likes", "ctr")
+
+
+def app_days(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
+    """The rows of the app report, computed from both logs."""
+    return reports.app_daily(tables.feed_actions(spark, root), tables.message_actions(spark, root), *reports.day_range(as_of, days))
+
+
 def feed_daily_report(
     spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, days: int = 7, out: str | None = None
 ) -> DataFrame:
@@ -88,9 +99,8 @@ def feed_daily_report(
     Writes these rows as ``days`` and the latest day's message as ``message`` into the new folder ``out``.
     """
     out = out or run_dir(spark, "feed_report")
-    first, last = reports.day_range(as_of, days)
-    daily = reports.feed_daily(tables.feed_actions(spark, root), first, last).select("day", "dau", "views", "likes", "ctr")
-    daily = stored(daily, f"{out}/days")
+    _, last = reports.day_range(as_of, days)
+    daily = stored(feed_days(spark, root, as_of, days), f"{out}/days")
     stored(reports.feed_summary(daily, last), f"{out}/message")
     return daily
 
@@ -125,9 +135,8 @@ def app_daily_report(
     of the last week as ``top_posts.csv`` into the new folder ``out``.
     """
     out = out or run_dir(spark, "app_report")
-    first, last = reports.day_range(as_of, days)
-    daily = reports.app_daily(tables.feed_actions(spark, root), tables.message_actions(spark, root), first, last)
-    daily = stored(daily, f"{out}/days")
+    _, last = reports.day_range(as_of, days)
+    daily = stored(app_days(spark, root, as_of, days), f"{out}/days")
     stored(reports.app_summary(daily, last), f"{out}/message")
     top_posts(spark, root, as_of, csv_path=f"{out}/top_posts.csv")
     return daily

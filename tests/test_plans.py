@@ -23,8 +23,8 @@ def _feed_scans(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(
     "job",
-    [reporting.feed_daily_report, reporting.app_daily_report, monitoring.bucket_metrics, monitoring.period_values],
-    ids=["feed_daily_report", "app_daily_report", "bucket_metrics", "period_values"],
+    [reporting.feed_days, reporting.app_days, monitoring.bucket_metrics, monitoring.period_values],
+    ids=["feed_days", "app_days", "bucket_metrics", "period_values"],
 )
 def test_time_filter_reaches_the_scan(spark, root, job):
     scans = _feed_scans(_plan(job(spark, root)))

@@ -110,3 +110,8 @@ def decimal_text(c: Column) -> Column:
 
 def int_text(c: Column) -> Column:
     return F.coalesce(c.cast("long").cast("string"), F.lit("null"))
+
+
+def newest_first(time: str) -> Column:
+    """A number that falls as ``time`` grows, so that ``min`` over a struct led by it picks the latest row."""
+    return F.expr(f"timestampdiff(MICROSECOND, `{time}`, TIMESTAMP_NTZ'2000-01-01 00:00:00')")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import count_action
+from feedlens.functions.columns import count_action, newest_first
 
 MEASURES = ["views", "likes", "messages_sent", "users_sent", "messages_received", "users_received"]
 DIMENSIONS = ["gender", "age", "os"]
@@ -19,9 +19,8 @@ DIMENSIONS = ["gender", "age", "os"]
 
 def _latest_attributes() -> Column:
     """min() of this struct picks the latest row; ties go to the smallest os, age, gender, nulls last."""
-    newest_first = F.expr("timestampdiff(MICROSECOND, time, TIMESTAMP_NTZ'2000-01-01 00:00:00')")
     return F.struct(
-        newest_first.alias("k"),
+        newest_first("time").alias("k"),
         F.col("os").isNull().alias("os_null"),
         F.col("os").alias("os"),
         F.col("age").isNull().alias("age_null"),

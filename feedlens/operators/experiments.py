@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import count_action, date_literal, hash_bucket, ratio
+from feedlens.functions.columns import count_action, date_literal, hash_bucket, newest_first, ratio
 from feedlens.operators import order_stats
 
 UNIT_KEYS = ["exp_id", "exp_group", "user_id"]
+PROFILE = ["gender", "age", "country", "os", "source"]
 
 
 def experiment_arms(pairs: DataFrame) -> DataFrame:
@@ -36,14 +37,14 @@ def date_span(pairs: DataFrame) -> tuple | None:
     return row["lo"], row["hi"]
 
 
-def experiment_units(feed: DataFrame, pairs: DataFrame, prune_dates: bool = True) -> DataFrame:
-    """exp_id, exp_group, user_id, likes, views, ctr for every experiment arm and user.
+def arm_events(feed: DataFrame, pairs: DataFrame, attributes: list[str], prune_dates: bool = True) -> DataFrame:
+    """The feed rows of every experiment arm within its dates, with ``exp_id`` and the ``attributes`` asked for.
 
     The feed scan is first cut to the experiments' overall date span, a plain range on ``time``
     that reaches the Parquet reader, then joined to the (small) arm table on exp_group with the
     per-experiment date range as a join condition.
     """
-    events = feed.select("user_id", "action", "time", "exp_group")
+    events = feed.select("user_id", "action", "time", "exp_group", *attributes)
     if prune_dates:
         span = date_span(pairs)
         if span is not None:
@@ -54,16 +55,69 @@ def experiment_units(feed: DataFrame, pairs: DataFrame, prune_dates: bool = True
             )
     arms = experiment_arms(pairs).select("exp_id", F.col("exp_group").alias("_grp"), "start_date", "end_date")
     day = F.to_date("time")
-    joined = events.join(
+    return events.join(
         arms,
         (events["exp_group"] == arms["_grp"]) & (day >= arms["start_date"]) & (day <= arms["end_date"]),
     )
-    units = joined.groupBy("exp_id", "exp_group", "user_id").agg(
+
+
+def experiment_units(feed: DataFrame, pairs: DataFrame, prune_dates: bool = True) -> DataFrame:
+    """exp_id, exp_group, user_id, likes, views, ctr for every experiment arm and user."""
+    units = arm_events(feed, pairs, [], prune_dates).groupBy(*UNIT_KEYS).agg(
         count_action("like").alias("likes"), count_action("view").alias("views")
     )
     return units.withColumn("ctr", ratio("likes", "views"))
 
 
+def profiled_units(feed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The unit table with each user's PROFILE attributes, as on the latest feed row within arm and dates.
+
+    Of several values at that time the smallest counts, and a null only if there is no other. Raw rows
+    first collapse to attribute combinations, so an account with millions of rows is split up.
+    """
+    combos = arm_events(feed, pairs, PROFILE).groupBy(*UNIT_KEYS, *PROFILE).agg(
+        count_action("like").alias("likes"), count_action("view").alias("views"), F.max("time").alias("time")
+    )
+    latest = [F.min(F.struct(newest_first("time").alias("k"), F.col(c).isNull().alias("none"), F.col(c).alias("value"))).alias(c) for c in PROFILE]
+    units = combos.groupBy(*UNIT_KEYS).agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"), *latest)
+    return units.select(*UNIT_KEYS, "likes", "views", ratio("likes", "views").alias("ctr"), *[F.col(c).value.alias(c) for c in PROFILE])
+
+
+def ctr_modes(units: DataFrame) -> DataFrame:
+    """Per arm the ``cut`` that best splits its units into a low and a high CTR group, with both pooled CTRs.
+
+    The best cut leaves the least squared distance, weighted by views, between units and the pooled CTR
+    of their side. That distance is the one around the arm's pooled CTR less what lies between the
+    sides, so running sums over distinct CTRs suffice. Equally good cuts (to a relative 1e-12) go to the
+    smallest; an arm with a single CTR has no row.
+    """
+    arm = ["exp_id", "exp_group"]
+    counts = order_stats.value_counts(units, arm, "ctr", {"likes": F.col("likes"), "views": F.col("views")})
+    sides = order_stats.cumulative(counts, arm, "ctr", ("likes", "views"))
+    low_views, low_likes = F.col("views_before") + F.col("views"), F.col("likes_before") + F.col("likes")
+    high_views = F.col("views_total") - low_views
+    low, high = ratio(low_likes, low_views), ratio(F.col("likes_total") - low_likes, high_views)
+    around = F.col("views") * F.pow(F.col("ctr") - F.col("likes_total") / F.col("views_total"), 2)
+    between = low_views.cast("double") * high_views / F.col("views_total") * F.pow(high - low, 2)
+    splits = sides.select(*arm, F.col("ctr").alias("cut"), low.alias("pooled_low"), high.alias("pooled_high"), around.alias("around"), between.alias("between"))
+    best = splits.groupBy(*arm).agg(F.sum("around").alias("all"), F.max("between").alias("most"))
+    good = F.col("all") - F.col("between") <= (F.col("all") - F.col("most")) * (1 + 1e-12)
+    chosen = splits.where(F.col("pooled_high").isNotNull()).join(best, arm).where(good | (F.col("between") == F.col("most")))
+    return chosen.groupBy(*arm).agg(F.min(F.struct("cut", "pooled_low", "pooled_high")).alias("m")).select(*arm, "m.*")
+
+
+def mode_profiles(units: DataFrame) -> DataFrame:
+    """Who is in the low and the high CTR group of each arm: users by level of every PROFILE attribute.
+
+    ``units`` is the table of ``profiled_units``; units without a CTR are left out, a null level is ''.
+    """
+    levels = [F.struct(F.lit(c).alias("dimension"), F.coalesce(F.col(c).cast("string"), F.lit("")).alias("level")) for c in PROFILE]
+    sided = units.where(F.col("ctr").isNotNull()).join(ctr_modes(units), ["exp_id", "exp_group"])
+    low = F.col("ctr") <= F.col("cut")
+    keys = ["exp_id", "exp_group", "dimension", "level", "cut", "pooled_low", "pooled_high"]
+    return sided.select("*", F.inline(F.array(*levels))).groupBy(*keys).agg(F.count_if(low).alias("users_low"), F.count_if(~low).alias("users_high"))
+
+
 def with_arm(units: DataFrame, pairs: DataFrame) -> DataFrame:
     """Attach arm = 'control' / 'treatment' by joining the small arm table."""
     arms = experiment_arms(pairs).select("exp_id", "exp_group", "arm")

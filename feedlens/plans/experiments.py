@@ -279,6 +279,12 @@ def ab_test_run(spark: SparkSession, root: str, buckets: int = 50, alpha: float
     return welch.unionByName(lev).unionByName(mw).unionByName(sm).unionByName(bt).select(*cols)
 
 
+def ab_modes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Two-humped CTR distributions explained: each arm's low and high CTR group by kind of user."""
+    units = ex.profiled_units(tables.feed_actions(spark, root), tables.experiment_pairs(spark, root))
+    return ex.mode_profiles(materialize(units))
+
+
 def linearized_test_run(spark: SparkSession, root: str) -> DataFrame:
     """Welch on raw CTR and on linearized likes for the two linearization pairs."""
     units, pairs = _inputs(spark, root, LINEARIZED_PAIRS)
@@ -374,3 +380,39 @@ FROM grid g LEFT JOIN u
           ELSE u.ctr >= g.bin_low AND (u.ctr < g.bin_high OR g.bin = 49) END
 GROUP BY 1, 2, 3, 4, 5
 """
+
+AB_MODES_SQL = """
+WITH arms AS (
+  SELECT exp_id, control_group AS exp_group, start_date, end_date FROM experiment_pairs
+  UNION ALL SELECT exp_id, treatment_group, start_date, end_date FROM experiment_pairs),
+u AS (SELECT * FROM (""" + USER_METRICS_SQL + """) WHERE ctr IS NOT NULL),
+sides AS (
+  SELECT c.exp_id, c.exp_group, c.cut,
+         SUM(u.likes) FILTER (WHERE u.ctr <= c.cut) / SUM(u.views) FILTER (WHERE u.ctr <= c.cut) AS pooled_low,
+         SUM(u.likes) FILTER (WHERE u.ctr > c.cut) / SUM(u.views) FILTER (WHERE u.ctr > c.cut) AS pooled_high
+  FROM (SELECT DISTINCT exp_id, exp_group, ctr AS cut FROM u) c JOIN u USING (exp_id, exp_group) GROUP BY 1, 2, 3),
+errors AS (
+  SELECT s.exp_id, s.exp_group, s.cut, s.pooled_low, s.pooled_high,
+         SUM(u.views * (u.ctr - CASE WHEN u.ctr <= s.cut THEN s.pooled_low ELSE s.pooled_high END) ** 2) AS e
+  FROM sides s JOIN u USING (exp_id, exp_group) WHERE s.pooled_high IS NOT NULL GROUP BY 1, 2, 3, 4, 5),
+best AS (
+  SELECT * FROM errors QUALIFY e <= MIN(e) OVER (PARTITION BY exp_id, exp_group) * (1 + 1e-12)),
+chosen AS (SELECT * FROM best QUALIFY ROW_NUMBER() OVER (PARTITION BY exp_id, exp_group ORDER BY cut) = 1),
+latest AS (
+  SELECT a.exp_id, f.exp_group, f.user_id, f.gender, f.age, f.country, f.os, f.source
+  FROM feed_actions f JOIN arms a
+    ON f.exp_group = a.exp_group AND CAST(f.time AS DATE) BETWEEN a.start_date AND a.end_date
+  QUALIFY f.time = MAX(f.time) OVER (PARTITION BY a.exp_id, f.exp_group, f.user_id)),
+profile AS (
+  SELECT exp_id, exp_group, user_id, MIN(gender)::VARCHAR AS gender, MIN(age)::VARCHAR AS age,
+         MIN(country) AS country, MIN(os) AS os, MIN(source) AS source
+  FROM latest GROUP BY 1, 2, 3),
+levels AS (
+  SELECT exp_id, exp_group, user_id, unnest(['gender', 'age', 'country', 'os', 'source']) AS dimension,
+         COALESCE(unnest([gender, age, country, os, source]), '') AS level
+  FROM profile)
+SELECT l.exp_id, l.exp_group, l.dimension, l.level, c.cut, c.pooled_low, c.pooled_high,
+       COUNT(*) FILTER (WHERE u.ctr <= c.cut) AS users_low, COUNT(*) FILTER (WHERE u.ctr > c.cut) AS users_high
+FROM levels l JOIN u USING (exp_id, exp_group, user_id) JOIN chosen c USING (exp_id, exp_group)
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("exp_linearize", experiments.linearize, experiments.LINEARIZE_SQL),
     ("exp_box_stats", experiments.box_stats, experiments.BOX_STATS_SQL),
     ("exp_ctr_histogram", experiments.ctr_histogram, experiments.CTR_HISTOGRAM_SQL),
+    ("ab_modes", experiments.ab_modes_run, experiments.AB_MODES_SQL),
     ("mon_iqr_day_scores", monitoring.iqr_day_scores, monitoring.IQR_DAY_SCORES_SQL),
     ("mon_iqr_profile", monitoring.iqr_profile, monitoring.IQR_PROFILE_SQL),
     ("mon_iqr_backtest", monitoring.iqr_backtest, monitoring.IQR_BACKTEST_SQL),

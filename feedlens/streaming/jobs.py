@@ -103,9 +103,12 @@ def _prefer_streamed(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _score_buckets(spark: SparkSession, base: str, name: str) -> None:
-    """Score the buckets of one store partition against bands built from every stored bucket."""
-    stored = seasonal.to_long(_prefer_streamed(spark.read.parquet(f"{base}/bucket_store"), ["ts"]))
-    targets = seasonal.to_long(spark.read.parquet(f"{base}/bucket_store/batch={name}"))
+    """Score the buckets of one store partition against bands of the days before; older buckets are not read."""
+    new, store = spark.read.parquet(f"{base}/bucket_store/batch={name}"), spark.read.parquet(f"{base}/bucket_store")
+    first = new.agg(F.min("date")).first()[0]
+    if first is not None:
+        store = store.where(F.col("ts") >= ts_literal(dt.datetime.combine(first - dt.timedelta(days=HISTORY_DAYS), dt.time())))
+    stored, targets = seasonal.to_long(_prefer_streamed(store, ["ts"])), seasonal.to_long(new)
     scored = seasonal.score_against_daily_bands(targets, seasonal.daily_bands(stored, targets, HISTORY_DAYS))
     scored.write.mode("overwrite").parquet(f"{base}/verdicts/batch={name}")
 
@@ -215,9 +218,9 @@ def stream_period_alerts(
     micro-batch judges every anchor since the last judged one, also those without any event, from
     the logs as they are then (time-range reads that reach the scan), and appends the verdicts to
     the alert log. The cooldown starts from the log's alerts before the first judged anchor and
-    goes on from the job's own, so it does not depend on how the input is cut into batches. A new log starts as a copy of ``alerts_log``. Anchors before 01:00
-    are not judged, as their day's rows before 01:00 never count. Returns the verdicts appended
-    by this job.
+    goes on from the job's own, so it does not depend on how the input is cut into batches. A new
+    log starts as a copy of ``alerts_log``. Anchors before 01:00 are not judged, as their day's
+    rows before 01:00 never count. Returns the verdicts appended by this job.
     """
     from feedlens.operators import period
     from feedlens.sources import sinks

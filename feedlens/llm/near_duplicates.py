@@ -10,6 +10,9 @@
    not with the square of a region's size.
 4. Candidates are confirmed on the full shingle sets, likeliest partners first; a candidate within
    an already connected group needs no check. Links are joined into groups.
+5. What the forest missed is found exactly: two sets that reach the similarity share one of their rarest
+   shingles, so classes of different groups that share one are compared as well, unless their sizes,
+   the shingle's places or a bitmap of the sets rule the similarity out.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from feedlens.llm.joins import join_measured
 from feedlens.session import materialize
 
 TREES, DEPTH, LEAST_DEPTH, CROWD, TYPICAL = 12, 6, 2, 16, 5
+BUCKETS, BITS, CELL = 1 << 20, 256, 2000  # these change the work of the exact join, never its result
 _RNG = np.random.default_rng(11)
 _FACTORS = _RNG.integers(1, 2**31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RNG.integers(0, 2**32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32)
@@ -158,6 +162,83 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFra
     return both.where(100 * shared >= similarity_pct * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How common shingles are, as a coarse logarithm for each of BUCKETS ranges of hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for h, _, _ in _sets(batch.column(0), size):
+                buckets, more = np.unique(h & np.uint64(BUCKETS - 1), return_counts=True)
+                n[buckets.astype(np.int64)] += more
+        some = np.flatnonzero(n)
+        for i in range(0, len(some), 100_000):
+            part = some[i : i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(n[part])], ["bucket", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg((4 * F.log2(F.sum("n"))).cast("short").alias("level")).toArrow()
+    levels = np.zeros(BUCKETS, np.uint8)
+    levels[counts["bucket"].to_numpy()] = counts["level"].to_numpy()
+    return levels
+
+
+def rare_shingles(docs: DataFrame, size: int, similarity_pct: int) -> DataFrame:
+    """(id, digest, n, bits, rare) of every class: ``rare`` holds so many of its rarest shingles that any set
+    which reaches the similarity has one of them among its own; ``bits`` the parity of its hashes by BITS ranges."""
+    levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, size))
+    kind = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("n", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType())), T.StructField("rare", T.ArrayType(T.LongType()))])
+
+    @F.arrow_udf(kind)
+    def measure(texts: pa.Array) -> pa.Array:
+        digest, counts, bits, rare, sizes = [np.zeros((0, 2), np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        for h, to, d in _sets(texts, size):
+            n = np.diff(to)
+            doc = np.repeat(np.arange(len(n)), n)
+            odd = np.bincount(doc * BITS + (h >> np.uint64(56)).astype(np.int64), minlength=len(n) * BITS) & 1
+            order = np.argsort(doc * 256 + levels.value[(h & np.uint64(BUCKETS - 1)).astype(np.int64)], kind="stable")
+            most = np.where(n > 0, n + (-similarity_pct * n) // 100 + 1, 0)
+            digest.append(d)
+            counts.append(n)
+            bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            rare.append(h[order][np.arange(len(h)) - to[doc] < most[doc]].view(np.int64))
+            sizes.append(most)
+        counts = np.concatenate(counts)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(rare)))
+        maps = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * (BITS // 64), pa.int32()), pa.array(np.concatenate(bits)))
+        return pa.StructArray.from_arrays([_binary(np.concatenate(digest), counts > 0), pa.array(counts), maps, lists], kind.names)
+
+    measured = docs.select(measure("text").alias("m")).select("m.*").where("n > 0").dropDuplicates(["digest"])
+    return materialize(measured.select(F.xxhash64("digest").alias("id"), "*"))
+
+
+def missed_pairs(classes: DataFrame, roots: DataFrame, similarity_pct: int) -> DataFrame:
+    """All pairs (a, b) of ``rare_shingles`` classes in different groups that may reach the similarity.
+
+    For each shingle the classes outside its largest group meet all classes that have it, in cells of at
+    most about CELL by CELL classes, so that a common shingle is spread over many tasks.
+    """
+    grouped = classes.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+    rows = grouped.select("id", F.xxhash64(F.coalesce("root", "digest")).alias("root"), "n", F.posexplode("rare").alias("at", "shingle")).repartition("shingle")
+    shared = rows.groupBy("shingle", "root").agg(F.count("*").alias("c")).groupBy("shingle")
+    shared = shared.agg(F.max(F.struct("c", "root")).alias("main"), F.sum("c").alias("c"), F.count("*").alias("groups")).where("groups > 1")
+    cells = lambda n: F.ceil(n / CELL).cast("long")
+    shared = shared.select("shingle", F.col("main.root").alias("main"), cells(F.col("c") - F.col("main.c")).alias("high"), cells(F.col("c")).alias("wide"))
+    rows = materialize(rows.join(shared, "shingle").join(classes.select("id", "bits"), "id"))
+
+    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    left = rows.where("root != main").withColumn("y", F.pmod("id", "high")).withColumn("x", spread(F.col("wide"))).alias("l")
+    right = rows.withColumn("x", F.pmod("id", "wide")).withColumn("y", spread(F.col("high"))).alias("r")
+    both = F.col("l.n") + F.col("r.n")
+    differ = sum((F.bit_count(F.get("l.bits", F.lit(k)).bitwiseXOR(F.get("r.bits", F.lit(k)))) for k in range(BITS // 64)), F.lit(0))
+    most = F.least(F.col("l.n") - F.col("l.at"), F.col("r.n") - F.col("r.at"))  # shingles both can share from this one on
+    near = ((100 + similarity_pct) * most >= similarity_pct * both) & ((100 + similarity_pct) * (both - differ) >= 2 * similarity_pct * both)
+    once = (F.col("r.root") == F.col("r.main")) | (F.col("l.id") < F.col("r.id"))
+    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("shingle", "x", "y")]
+    pairs = left.join(right, [*same, F.col("l.root") != F.col("r.root"), once, near]).select(F.col("l.id").alias("i"), F.col("r.id").alias("j")).distinct()
+    names = classes.select("id", "digest")
+    return pairs.join(names.toDF("i", "a"), "i").join(names.toDF("j", "b"), "j").select("a", "b")
+
+
 def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> DataFrame:
     """(digest, component_id, n_kept) for every class that has several rows or a link.
 
@@ -169,11 +250,15 @@ def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> Data
     classes = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"), F.first("labels").alias("labels"))
     pairs = materialize(candidates(classes, similarity_pct / 100))
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    keys = classes.select("digest", "text_key").join(members, "digest", "left_semi").select("text_key")
-    texts = join_measured(docs.select("text", F.xxhash64("text").alias("text_key")), keys, "text_key", "left_semi").dropDuplicates(["text_key"])
     hashes = F.arrow_udf(lambda t: _set_lists(t, shingle), T.ArrayType(T.LongType()))
-    sets = materialize(texts.select(shingle_digest(F.col("text"), shingle, False)["digest"].alias("digest"), hashes("text").alias("set")))
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        members = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+        keys = classes.select("digest", "text_key").join(members, "digest", "left_semi").select("text_key")
+        texts = join_measured(docs.select("text", F.xxhash64("text").alias("text_key")), keys, "text_key", "left_semi").dropDuplicates(["text_key"])
+        return materialize(texts.select(shingle_digest(F.col("text"), shingle, False)["digest"].alias("digest"), hashes("text").alias("set")))
+
+    sets = sets_of(pairs)
 
     ways = pairs.select("a", "b", "votes").union(pairs.select("b", "a", "votes"))
     best = ways.groupBy("a").agg(F.max(F.struct("votes", "b")).alias("m")).select(F.least("a", "m.b").alias("a"), F.greatest("a", "m.b").alias("b")).distinct()
@@ -181,7 +266,9 @@ def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> Data
     roots = connected_components(links)
     apart = pairs.join(best, ["a", "b"], "left_anti").join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
     apart = apart.where("x is null or y is null or x != y")
-    roots = connected_components(materialize(links.union(confirmed(apart, sets, similarity_pct))))
+    links = materialize(links.union(confirmed(apart, sets, similarity_pct)))
+    missed = materialize(missed_pairs(rare_shingles(docs, shingle, similarity_pct), connected_components(links), similarity_pct))
+    roots = connected_components(materialize(links.union(confirmed(missed, sets_of(missed), similarity_pct))))
 
     groups = signed.select("digest", "doc_id").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
     groups = groups.groupBy("digest", F.coalesce("root", "digest").alias("root"), "doc_id").agg(F.count("*").alias("n"))

@@ -23,14 +23,19 @@ NAME = r"(?<=[a-z,;]\x20)[A-Z][a-z]+"
 PUNCTUATION = "\"'`.,;:!?()[]{}<>|/\\*$%&^~_+-@"
 
 
-def template_words(text: Column, values: bool) -> Column:
-    """Words of the template; with ``values`` a placeholder reads ``#kind=value``, else ``#kind``."""
+def template_words(text: Column) -> Column:
+    """Words of the template; a placeholder reads ``#kind=value``."""
     text = F.translate(text, "#=", "")
     for kind, pattern in (("u", UNIT), ("n", NUMBER), ("p", NAME)):
-        text = F.regexp_replace(text, pattern, f"#{kind}=$0" if values else f"#{kind}")
+        text = F.regexp_replace(text, pattern, f"#{kind}=$0")
     return F.split(F.trim(F.regexp_replace(F.lower(F.translate(text, PUNCTUATION, "")), r"\s+", " ")), " ")
 
 
+def plain_words(words: Column) -> Column:
+    """The words of a template without the values of its placeholders."""
+    return F.transform(words, lambda w: F.when(w.startswith("#"), F.substring(w, 1, 2)).otherwise(w))
+
+
 def window_hashes(words: Column) -> Column:
     """A hash of each run of WINDOW words; none for a shorter text. ``words`` must be a column, not an expression to repeat per run."""
     at = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)))
@@ -39,8 +44,8 @@ def window_hashes(words: Column) -> Column:
 
 def _placed_windows(texts: DataFrame, key: str) -> DataFrame:
     """(key, words, at, hash) for every window of ``texts``; words carry the values of their placeholders."""
-    words = texts.select(key, template_words(F.col("text"), True).alias("words"))
-    words = words.withColumn("plain", F.transform("words", lambda w: F.when(w.startswith("#"), F.substring(w, 1, 2)).otherwise(w)))
+    words = texts.select(key, template_words(F.col("text")).alias("words"))
+    words = words.withColumn("plain", plain_words(F.col("words")))
     placed = words.select(key, "words", F.posexplode(window_hashes(F.col("plain"))).alias("at", "hash"))
     return placed.select(key, "at", "hash", F.size("words").alias("size"), F.slice("words", F.col("at") + 1, WINDOW).alias("run"))
 
@@ -54,7 +59,7 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, least_share: float
     """
     items = materialize(_placed_windows(benchmark.select("item_id", "text"), "item_id"))
     text_key = F.xxhash64("text").alias("text_key")
-    plain = docs.select(text_key, template_words(F.col("text"), False).alias("words"))
+    plain = docs.select(text_key, plain_words(template_words(F.col("text"))).alias("words"))
     hashes = plain.select("text_key", F.explode(window_hashes(F.col("words"))).alias("hash"))
     suspects = join_measured(hashes, items.select("hash").distinct(), "hash", "left_semi").select("text_key").distinct()
     texts = join_measured(docs.select("text", text_key), suspects, "text_key", "left_semi").dropDuplicates(["text_key"])

@@ -3,13 +3,14 @@
 Texts are turned into templates: numbers, units after a number and names inside a sentence become typed
 placeholders, the rest lower-case words without punctuation. Windows of WINDOW template words are
 looked up among those of the benchmark. What stood in the placeholders must map consistently from
-the question to the document: one value for one value. A document counts as contaminated by a
+the question to the document: one value for each value; where it
+does not, the words copied literally still count. A document counts as contaminated by a
 question if consistent windows cover at least ``least_share`` of the question's words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.joins import join_measured
@@ -72,9 +73,13 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, least_share: float
 
     where = ["text_key", "item_id", "shift"]
     slots = words.where(F.col("asked").startswith("#")).select(*where, "asked", "run").distinct()
-    slots = slots.groupBy(where).agg(F.count("*").alias("n"), F.countDistinct("asked").alias("l"), F.countDistinct("run").alias("r"))
-    clashing = slots.where("n > l or n > r")
-    covered = words.join(clashing, where, "left_anti").groupBy("text_key", "item_id", "size")
+    slots = slots.groupBy(where).agg(F.count("*").alias("n"), F.countDistinct("asked").alias("l"))
+    clashing = slots.where("n > l").select(*where, F.lit(True).alias("clash"))
+    words = words.join(clashing, where, "left").withColumn("literal", F.col("asked") == F.col("run"))
+    row = F.col("place") - F.row_number().over(Window.partitionBy(*where, "literal").orderBy("place"))
+    copied = F.count("*").over(Window.partitionBy(*where, "literal", "row"))
+    words = words.withColumn("row", row).withColumn("copied", copied)
+    covered = words.where(F.col("clash").isNull() | (F.col("literal") & (F.col("copied") >= WINDOW))).groupBy("text_key", "item_id", "size")
     covered = covered.agg(F.countDistinct("place").alias("n"), F.max(F.col("asked") != F.col("run")).alias("changed"))
     return covered.withColumn("share", F.col("n") / F.col("size")).where(F.col("share") >= least_share).select("text_key", "item_id", "share", "changed")
 

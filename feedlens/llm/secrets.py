@@ -12,8 +12,8 @@ from feedlens.session import materialize
 KEYWORDS = "(?i:password|passwd|secret|token|api_?key)"
 ASSIGN = KEYWORDS + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
-# A long run of key characters that has a digit; whether it is random is for the model to say.
-TOKEN = r"(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
+# A long run of key characters; whether it is random is for the model to say.
+TOKEN = r"[A-Za-z0-9+/_=-]{16,}+"
 FIRST, SYMBOLS = ord("+"), ord("z") - ord("+") + 1
 
 
@@ -51,7 +51,7 @@ def labelled_samples(docs: DataFrame, rows: int = 4000, seed: int = 3) -> DataFr
     """(text, random): about ``rows`` ordinary words of the documents and as many strings that are random by construction.
 
     The random ones are digests of the sampled rows in three usual spellings. Ordinary names are words
-    of letters, some joined and numbered as identifiers are. ``rows`` bounds the sample at any corpus size.
+    of letters, some joined, numbered or capitalised as identifiers and paths are, numbers, and the marks that rules are drawn with. ``rows`` bounds the sample at any corpus size.
     """
     total = docs.count()
     h = F.xxhash64(F.lit(seed), "text")
@@ -63,9 +63,12 @@ def labelled_samples(docs: DataFrame, rows: int = 4000, seed: int = 3) -> DataFr
 
     def joined(i: Column) -> Column:
         three = F.slice(names, i * 3 - 2, 3)
-        return F.when(i % 3 == 0, F.concat(F.array_join(three, "_"), F.lit("_"), (i * 7).cast("string"))).when(i % 3 == 1, F.array_join(three, "-")).otherwise(F.array_join(three, "_"))
+        ways = [F.array_join(three, "-"), F.array_join(three, "_"), F.concat(F.array_join(three, "_"), F.lit("_"), (i * 7).cast("string"))]
+        ways += [F.concat(F.lit("/"), F.array_join(three, "/")), F.upper(F.array_join(three, "_")), F.array_join(F.transform(three, F.initcap), "")]
+        return F.get(F.array(*ways), (i - 1) % len(ways))
 
-    names = F.concat(F.transform(F.sequence(F.lit(1), F.lit(7)), joined), names)
+    rules = F.array(*[F.lit(c * 4) for c in "-=_+/"])
+    names = F.concat(F.transform(F.sequence(F.lit(1), F.lit(8)), joined), names, rules, F.array(F.abs("h").cast("string")))
     return drawn.select(F.explode(random).alias("text"), F.lit(True).alias("random")).union(drawn.select(F.explode(names).alias("text"), F.lit(False).alias("random")))
 
 

@@ -28,6 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             roots = roots.join(moves.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
         left, right = moves.toDF("a", "x"), moves.toDF("b", "y")
         links = materialize(links.join(left, "a").join(right, "b").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        roots = materialize(roots)
         if links.isEmpty():
-            return roots
+            return materialize(roots)
+
+
+def extended_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots``, a result of ``connected_components``, after further ``links``; only these are contracted."""
+    left, right = roots.toDF("a", "x"), roots.toDF("b", "y")
+    between = links.join(left, "a", "left").join(right, "b", "left").select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))
+    merged = connected_components(between)
+    moved = roots.join(merged.toDF("root", "to"), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+    return materialize(moved.union(merged.join(roots, "node", "left_anti")))

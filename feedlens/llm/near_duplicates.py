@@ -21,17 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.llm import words as W
-from feedlens.llm.components import connected_components
+from feedlens.llm.components import connected_components, extended_components
 from feedlens.llm.joins import join_measured
 from feedlens.session import materialize
 
 TREES, DEPTH, LEAST_DEPTH, CROWD, TYPICAL = 12, 6, 2, 16, 5
-BUCKETS, BITS, CELL = 1 << 20, 256, 2000  # these change the work of the exact join, never its result
+MARGIN = 35  # percentage points; sets at the similarity limit share so many fewer minimum hashes with a chance below 1e-9
+BUCKETS, BITS, CELL, RUN, USUAL = 1 << 22, 256, 2000, 1 << 21, 1 << 18  # these change the work of the exact join, never its result
 _RNG = np.random.default_rng(11)
 _FACTORS = _RNG.integers(1, 2**31, TREES * DEPTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RNG.integers(0, 2**32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32)
@@ -155,6 +156,14 @@ def candidates(classes: DataFrame, similarity: float) -> DataFrame:
     return pairs.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("votes"))
 
 
+def likely(pairs: DataFrame, labels: DataFrame, similarity_pct: int) -> DataFrame:
+    """The pairs without those whose minimum hashes agree far less often than the similarity makes them."""
+    hashes = TREES * DEPTH
+    agree = F.size(F.filter(F.sequence(F.lit(0), F.lit(hashes - 1)), lambda k: F.substring("_x", 4 * k + 1, F.lit(4)) == F.substring("_y", 4 * k + 1, F.lit(4))))
+    both = pairs.join(labels.toDF("a", "_x"), "a").join(labels.toDF("b", "_y"), "b")
+    return both.where(100 * agree >= (similarity_pct - MARGIN) * hashes).select(pairs.columns)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
     """The pairs whose full sets share at least ``similarity_pct`` percent of their union."""
     both = pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
@@ -163,22 +172,30 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFra
 
 
 def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How common shingles are, as a coarse logarithm for each of BUCKETS ranges of hashes."""
+    """How common shingles are, as a coarse logarithm for each of BUCKETS ranges of hashes, 0 for all but the USUAL most common.
+
+    Shingles are counted in runs of about RUN, and those that a run holds once or twice are left out.
+    """
+
+    def usual(run: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *run]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(shingles[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(BUCKETS, np.int64)
+        run, held = [], 0
         for batch in batches:
             for h, _, _ in _sets(batch.column(0), size):
-                buckets, more = np.unique(h & np.uint64(BUCKETS - 1), return_counts=True)
-                n[buckets.astype(np.int64)] += more
-        some = np.flatnonzero(n)
-        for i in range(0, len(some), 100_000):
-            part = some[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(n[part])], ["bucket", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg((4 * F.log2(F.sum("n"))).cast("short").alias("level")).toArrow()
+                run.append(h)
+                held += len(h)
+                if held >= RUN:
+                    yield usual(run)
+                    run, held = [], 0
+        yield usual(run)
+
+    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(USUAL)
+    counts = counts.select((F.col("shingle").bitwiseAND(BUCKETS - 1)).cast("int").alias("bucket"), (4 * F.log2("n")).cast("short").alias("level")).toArrow()
     levels = np.zeros(BUCKETS, np.uint8)
-    levels[counts["bucket"].to_numpy()] = counts["level"].to_numpy()
+    np.maximum.at(levels, counts["bucket"].to_numpy(), counts["level"].to_numpy().astype(np.uint8))
     return levels
 
 
@@ -217,8 +234,10 @@ def missed_pairs(classes: DataFrame, roots: DataFrame, similarity_pct: int) -> D
     For each shingle the classes outside its largest group meet all classes that have it, in cells of at
     most about CELL by CELL classes, so that a common shingle is spread over many tasks.
     """
-    grouped = classes.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-    rows = grouped.select("id", F.xxhash64(F.coalesce("root", "digest")).alias("root"), "n", F.posexplode("rare").alias("at", "shingle")).repartition("shingle")
+    rows = classes.select("id", "n", F.posexplode("rare").alias("at", "shingle"))
+    rows = rows.withColumn("classes", F.count("*").over(Window.partitionBy("shingle"))).where("classes > 1").drop("classes")
+    groups = roots.select(F.xxhash64("node").alias("id"), F.xxhash64("root").alias("root"))
+    rows = materialize(rows).join(groups, "id", "left").withColumn("root", F.coalesce("root", "id")).repartition("shingle")
     shared = rows.groupBy("shingle", "root").agg(F.count("*").alias("c")).groupBy("shingle")
     shared = shared.agg(F.max(F.struct("c", "root")).alias("main"), F.sum("c").alias("c"), F.count("*").alias("groups")).where("groups > 1")
     cells = lambda n: F.ceil(n / CELL).cast("long")
@@ -248,7 +267,8 @@ def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> Data
     signed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), shingle_digest(F.col("text"), shingle, True).alias("s"))
     signed = materialize(signed.select("doc_id", "text_key", "s.*").where("n_shingles > 0"))
     classes = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"), F.first("labels").alias("labels"))
-    pairs = materialize(candidates(classes, similarity_pct / 100))
+    labels = materialize(classes.select("digest", "labels"))
+    pairs = materialize(likely(candidates(classes, similarity_pct / 100), labels, similarity_pct))
 
     hashes = F.arrow_udf(lambda t: _set_lists(t, shingle), T.ArrayType(T.LongType()))
 
@@ -266,9 +286,10 @@ def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> Data
     roots = connected_components(links)
     apart = pairs.join(best, ["a", "b"], "left_anti").join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
     apart = apart.where("x is null or y is null or x != y")
-    links = materialize(links.union(confirmed(apart, sets, similarity_pct)))
-    missed = materialize(missed_pairs(rare_shingles(docs, shingle, similarity_pct), connected_components(links), similarity_pct))
-    roots = connected_components(materialize(links.union(confirmed(missed, sets_of(missed), similarity_pct))))
+    roots = extended_components(roots, materialize(confirmed(apart, sets, similarity_pct)))
+    missed = missed_pairs(rare_shingles(docs, shingle, similarity_pct), roots, similarity_pct)
+    missed = materialize(likely(missed, labels, similarity_pct))
+    roots = extended_components(roots, materialize(confirmed(missed, sets_of(missed), similarity_pct)))
 
     groups = signed.select("digest", "doc_id").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
     groups = groups.groupBy("digest", F.coalesce("root", "digest").alias("root"), "doc_id").agg(F.count("*").alias("n"))

@@ -2,7 +2,8 @@
 
 Texts are turned into templates: numbers, units after a number and names inside a sentence become typed
 placeholders, the rest lower-case words without punctuation. Windows of WINDOW template words are
-looked up among those of the benchmark. What stood in the placeholders must map consistently from
+looked up among those of the benchmark; one of placeholders alone, as in a table of numbers, only with
+its values. What stood in the placeholders must map consistently from
 the question to the document: one value for each value. Where it does not, the words copied literally
 still count. A document counts as contaminated by a question if it has at least ``least_share`` of the
 question's words, or LONG of them in a row. A question shorter than a window must be there literally,
@@ -40,17 +41,25 @@ def plain_words(template: Column) -> Column:
     return F.split(F.regexp_replace(template, "=[^ ]*", ""), " ")
 
 
-def window_hashes(words: Column, width: int = WINDOW) -> Column:
-    """A hash of each run of ``width`` words; none for a shorter text. ``words`` must be a column, not an expression to repeat per run."""
+def window_hashes(words: Column, plain: Column, width: int = WINDOW) -> Column:
+    """A hash of each run of ``width`` words; none for a shorter text.
+
+    ``words`` are those of the template, ``plain`` the same without values. Both must be columns, not expressions to repeat per run.
+    """
     at = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-    return F.when(F.size(words) >= width, F.transform(at, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]))).otherwise(F.array().cast("array<bigint>"))
+
+    def hashed(i: Column) -> Column:
+        kinds, values = ([F.get(column, i + k) for k in range(width)] for column in (plain, words))
+        return F.when(reduce(Column.__and__, [kind.startswith("#") for kind in kinds]), F.xxhash64(*values)).otherwise(F.xxhash64(*kinds))
+
+    return F.when(F.size(words) >= width, F.transform(at, hashed)).otherwise(F.array().cast("array<bigint>"))
 
 
 def _placed_windows(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
     """(key, at, hash, size, run) for every window of ``texts``; runs carry the values of their placeholders."""
     words = texts.select(key, template(F.col("text")).alias("template")).where("template != ''")
     words = words.select(key, F.split("template", " ").alias("words"), plain_words(F.col("template")).alias("plain"))
-    placed = [words.select(key, "words", F.posexplode(window_hashes(F.col("plain"), w)).alias("at", "hash"), F.lit(w).alias("width")) for w in widths]
+    placed = [words.select(key, "words", F.posexplode(window_hashes(F.col("words"), F.col("plain"), w)).alias("at", "hash"), F.lit(w).alias("width")) for w in widths]
     return reduce(DataFrame.union, placed).select(key, "at", "hash", F.size("words").alias("size"), F.slice("words", F.col("at") + 1, F.col("width")).alias("run"))
 
 
@@ -71,8 +80,9 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, least_share: float
     items = materialize(items.where((F.size("run") == WINDOW) | (F.size("run") == F.col("size"))))
     widths = sorted({WINDOW, *(r[0] for r in items.select(F.size("run")).distinct().collect())})
     text_key = F.xxhash64("text").alias("text_key")
-    plain = docs.select(text_key, plain_words(template(F.col("text"))).alias("words"))
-    hashes = plain.select("text_key", F.explode(F.concat(*[window_hashes(F.col("words"), w) for w in widths])).alias("hash"))
+    plain = docs.select(text_key, template(F.col("text")).alias("template"))
+    plain = plain.select("text_key", F.split("template", " ").alias("words"), plain_words(F.col("template")).alias("plain"))
+    hashes = plain.select("text_key", F.explode(F.concat(*[window_hashes(F.col("words"), F.col("plain"), w) for w in widths])).alias("hash"))
     suspects = join_measured(hashes, items.select("hash").distinct(), "hash", "left_semi").select("text_key").distinct()
     texts = join_measured(docs.select("text", text_key), suspects, "text_key", "left_semi").dropDuplicates(["text_key"])
 
@@ -93,8 +103,12 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, least_share: float
     return counted.select("text_key", "item_id", "share", "changed")
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` whose text holds no question of ``benchmark``; all others are kept as they are."""
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_words: int = 3) -> DataFrame:
+    """The rows of ``docs`` whose text holds no question of ``benchmark``; all others are kept as they are.
+
+    Questions of fewer than ``least_words`` words remove nothing, since a text may name the same thing by chance.
+    """
+    benchmark = benchmark.where(F.size(F.split(template(F.col("text")), " ")) >= least_words)
     held = contaminated_texts(docs.select("text"), benchmark, least_share).select(F.col("text_key").alias("_held")).distinct()
     return join_measured(docs, held, F.xxhash64("text") == F.col("_held"), "left_anti")
 

@@ -33,7 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def extended_components(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``roots``, a result of ``connected_components``, after further ``links``; only these are contracted."""
+    """``roots``, a result of ``connected_components``, after further written ``links``; only these are contracted."""
+    if links.isEmpty():
+        return roots
     left, right = roots.toDF("a", "x"), roots.toDF("b", "y")
     between = links.join(left, "a", "left").join(right, "b", "left").select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))
     merged = connected_components(between)

@@ -6,14 +6,16 @@ depend on how the data is partitioned or on which tasks had to be recomputed.
 
 from __future__ import annotations
 
-import math
+import hashlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedlens.functions.columns import ratio, uniform01
 from feedlens.operators import experiments, hypothesis, order_stats
@@ -31,47 +33,41 @@ def fixed_size_sample(
     return order_stats.bottom_k_by_key(keyed, keys, "_u", n, tie=[id_col]).drop("_u")
 
 
-def _poisson1_cdf(kmax: int = 20) -> list[float]:
-    cdf, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(kmax):
-        acc += term
-        cdf.append(acc)
-        term /= k + 1
-    return cdf
-
-
-def poisson1_weight(u):
-    """Poisson(1) draw from a uniform column by inversion: the number of CDF steps below u."""
-    w = F.lit(0)
-    for p in _poisson1_cdf():
-        if p >= 1.0:
-            break
-        w = w + (u >= F.lit(p)).cast("int")
-    return w
-
-
 def poisson_bootstrap(
     units: DataFrame, reps: int = 2000, seed: int = 11, keys: Sequence[str] = ("exp_id", "exp_group")
 ) -> DataFrame:
     """Pooled CTR per group and replicate with Poisson(1) weights per unit and replicate.
 
-    Units are spread over all tasks first, as even a large table of units may be a single file.
-    Each then expands to ``reps`` weighted copies where it is, and the partial aggregate leaves
-    one row per (group, replicate) per task, so only groups x reps rows shuffle again.
+    The weights of k units with equal likes and views add up to one Poisson(k) weight, so units first
+    collapse to distinct (likes, views) with their number, and the draws grow with those. Each such
+    row seeds its own generator, which makes the replicates independent of partitioning. A task adds
+    up its draws, so that only groups x reps rows shuffle again.
     """
     keys = list(keys)
-    spark = units.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    units = units.repartition(tasks, "user_id")
-    reps_col = F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("rep")
-    expanded = units.select(*keys, "user_id", "likes", "views", reps_col)
-    w = poisson1_weight(uniform01(F.lit(seed), F.col("rep"), *[F.col(k) for k in keys], F.col("user_id")))
-    weighted = expanded.select(
-        *keys, "rep", (w * F.col("likes")).alias("wl"), (w * F.col("views")).alias("wv")
-    )
-    return weighted.groupBy(*keys, "rep").agg(ratio(F.sum("wl"), F.sum("wv")).alias("value")).select(
-        *keys, F.col("rep").cast("int").alias("rep"), "value"
-    )
+    kinds = units.groupBy(*keys, "likes", "views").agg(F.count("*").alias("units"))
+    group = T.StructType([units.schema[k] for k in keys])
+    sums = T.StructType([*group.fields, *(T.StructField(c, T.LongType()) for c in ("rep", "wl", "wv"))])
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for *key, likes, views, n in zip(*(c.to_pylist() for c in batch.columns)):
+                words = hashlib.sha256(repr((seed, key, likes, views)).encode()).digest()
+                weights = np.random.default_rng(np.frombuffer(words, "<u4")).poisson(n, reps)
+                total = totals.setdefault(tuple(key), np.zeros((2, reps), np.int64))
+                total += weights * np.array([[likes], [views]])
+            if len(totals) > 500:
+                yield from summed(totals)
+                totals = {}
+        yield from summed(totals)
+
+    def summed(totals: dict[tuple, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for key, (wl, wv) in totals.items():
+            named = [pa.array([k] * reps, type=to_arrow_type(f.dataType)) for k, f in zip(key, group.fields)]
+            yield pa.RecordBatch.from_arrays([*named, pa.array(np.arange(1, reps + 1)), pa.array(wl), pa.array(wv)], sums.fieldNames())
+
+    drawn = kinds.mapInArrow(draw, sums).groupBy(*keys, F.col("rep").cast("int").alias("rep"))
+    return drawn.agg(ratio(F.sum("wl"), F.sum("wv")).alias("value"))
 
 
 def bootstrap_diff(replicates: DataFrame, pairs_arms: DataFrame, level: float = 0.95) -> DataFrame:

@@ -37,6 +37,14 @@ def _armed(units: DataFrame, pairs: DataFrame, value: str) -> DataFrame:
     return ex.with_arm(units, pairs).select("exp_id", "arm", "user_id", F.col(value).alias("value"))
 
 
+def _every_experiment(tests: DataFrame, pairs: DataFrame, **labels: list[str]) -> DataFrame:
+    """``tests`` with a row for every experiment and each value of ``labels``; one without units has counts of 0 and null statistics."""
+    rows = pairs.select("exp_id")
+    for name, values in labels.items():
+        rows = rows.select("*", F.explode(F.array(*map(F.lit, values))).alias(name))
+    return rows.join(tests, ["exp_id", *labels], "left").na.fill(0, ["n_control", "n_treatment"]).select(tests.columns)
+
+
 def user_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per experiment, arm and user: likes, views and CTR (the unit table)."""
     units, _ = _inputs(spark, root, shared=False)
@@ -90,25 +98,25 @@ def sample_fixed_n(spark: SparkSession, root: str, n: int = 1000, seed: int = 7)
 def welch_ttest(spark: SparkSession, root: str) -> DataFrame:
     """Welch's t-test of user CTR, control versus treatment, per experiment."""
     units, pairs = _inputs(spark, root)
-    return ht.welch_ttest(_armed(units, pairs, "ctr"), "value", ["exp_id"])
+    return _every_experiment(ht.welch_ttest(_armed(units, pairs, "ctr"), "value", ["exp_id"]), pairs)
 
 
 def student_ttest(spark: SparkSession, root: str) -> DataFrame:
     """Student's pooled-variance t-test of user CTR per experiment."""
     units, pairs = _inputs(spark, root)
-    return ht.student_ttest(_armed(units, pairs, "ctr"), "value", ["exp_id"])
+    return _every_experiment(ht.student_ttest(_armed(units, pairs, "ctr"), "value", ["exp_id"]), pairs)
 
 
 def mann_whitney(spark: SparkSession, root: str) -> DataFrame:
     """Mann-Whitney rank test of user CTR per experiment."""
     units, pairs = _inputs(spark, root)
-    return ht.mann_whitney(_armed(units, pairs, "ctr"), "value", ["exp_id"])
+    return _every_experiment(ht.mann_whitney(_armed(units, pairs, "ctr"), "value", ["exp_id"]), pairs)
 
 
 def levene(spark: SparkSession, root: str) -> DataFrame:
     """Median-centred Levene test of equal CTR variance per experiment."""
     units, pairs = _inputs(spark, root)
-    return ht.levene(_armed(units, pairs, "ctr"), "value", ["exp_id"])
+    return _every_experiment(ht.levene(_armed(units, pairs, "ctr"), "value", ["exp_id"]), pairs)
 
 
 def shapiro_wilk(spark: SparkSession, root: str, n: int = 1000, seed: int = 7) -> DataFrame:
@@ -128,7 +136,8 @@ def smoothed_ctr(spark: SparkSession, root: str, alpha: float = 5.0) -> DataFram
 def smoothed_ttest(spark: SparkSession, root: str, alpha: float = 5.0) -> DataFrame:
     """Welch's t-test on smoothed user CTR per experiment."""
     units, pairs = _inputs(spark, root)
-    return ht.welch_ttest(_armed(ex.smoothed_ctr(units, alpha), pairs, "smoothed_ctr"), "value", ["exp_id"])
+    tests = ht.welch_ttest(_armed(ex.smoothed_ctr(units, alpha), pairs, "smoothed_ctr"), "value", ["exp_id"])
+    return _every_experiment(tests, pairs)
 
 
 def linearize(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +157,7 @@ def linearized_ttest(spark: SparkSession, root: str) -> DataFrame:
     """Welch's t-test on linearized likes next to raw user CTR, per experiment."""
     units, pairs = _inputs(spark, root)
     t = ht.welch_ttest(_ctr_and_linearized(units, pairs), "value", ["exp_id", "metric"])
-    return t.select("exp_id", "metric", "n_control", "n_treatment", "t", "df", "p_value")
+    return _every_experiment(t, pairs, metric=["ctr", "linearized_likes"]).select("exp_id", "metric", "n_control", "n_treatment", "t", "df", "p_value")
 
 
 def bucketize(spark: SparkSession, root: str, buckets: int = 50) -> DataFrame:
@@ -167,7 +176,7 @@ def _bucket_tests(units: DataFrame, pairs: DataFrame, buckets: int) -> DataFrame
         "exp_id", F.lit("student").alias("test"), "n_control", "n_treatment",
         F.col("t").alias("statistic"), "p_value",
     )
-    return mw.unionByName(st)
+    return _every_experiment(mw.unionByName(st), pairs, test=["mann_whitney", "student"])
 
 
 def bucket_tests(spark: SparkSession, root: str, buckets: int = 50) -> DataFrame:
@@ -196,25 +205,33 @@ def test_matrix(spark: SparkSession, root: str, buckets: int = 50, alpha: float
     mw = ht.mann_whitney(values, "value", by).select(
         *by, F.lit("mann_whitney").alias("test"), "n_control", "n_treatment", F.col("u").alias("statistic"), "p_value"
     )
-    return welch.unionByName(mw)
+    metrics = ["ctr", "smoothed_ctr", "linearized_likes", "bucket_ctr"]
+    return _every_experiment(welch.unionByName(mw), pairs, metric=metrics, test=["welch", "mann_whitney"])
+
+
+def _replicates(units: DataFrame, pairs: DataFrame, reps: int = 2000, seed: int = 11) -> DataFrame:
+    """Bootstrap replicates of every experiment arm, null for an arm without units."""
+    arms = ex.experiment_arms(pairs).select("exp_id", "exp_group").distinct()
+    rows = arms.select("*", F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("rep"))
+    return rows.join(rs.poisson_bootstrap(units, reps, seed), ["exp_id", "exp_group", "rep"], "left")
 
 
 def poisson_bootstrap(spark: SparkSession, root: str, reps: int = 2000, seed: int = 11) -> DataFrame:
     """Poisson-bootstrap replicates of pooled CTR per experiment arm."""
-    units, _ = _inputs(spark, root)
-    return rs.poisson_bootstrap(units, reps, seed)
+    units, pairs = _inputs(spark, root)
+    return _replicates(units, pairs, reps, seed)
 
 
 def bootstrap_diff(spark: SparkSession, root: str, reps: int = 2000, seed: int = 11) -> DataFrame:
     """Bootstrap difference of pooled CTR, treatment minus control, with a 95% interval."""
     units, pairs = _inputs(spark, root)
-    return rs.bootstrap_diff(rs.poisson_bootstrap(units, reps, seed), ex.experiment_arms(pairs))
+    return rs.bootstrap_diff(_replicates(units, pairs, reps, seed), ex.experiment_arms(pairs))
 
 
 def bootstrap_histogram(spark: SparkSession, root: str, reps: int = 2000, seed: int = 11, bins: int = 50) -> DataFrame:
     """Histograms of the bootstrapped pooled CTR of both arms and of their difference."""
     units, pairs = _inputs(spark, root)
-    return rs.bootstrap_histogram(materialize(rs.poisson_bootstrap(units, reps, seed)), ex.experiment_arms(pairs), bins)
+    return rs.bootstrap_histogram(materialize(_replicates(units, pairs, reps, seed)), ex.experiment_arms(pairs), bins)
 
 
 def aa_pvalues(spark: SparkSession, root: str, reps: int = 10000, n: int = 500, seed: int = 3) -> DataFrame:
@@ -258,7 +275,7 @@ def ab_test_run(spark: SparkSession, root: str, buckets: int = 50, alpha: float
     stored(ex.ctr_histogram(units, pairs), f"{out}/ctr_histogram")
     stored(ex.box_stats(units), f"{out}/box_stats")
     stored(ht.shapiro_wilk(rs.fixed_size_sample(units.where("ctr is not null"), arm, 1000), "ctr", arm), f"{out}/normality")
-    stored(rs.bootstrap_diff(rs.poisson_bootstrap(units), ex.experiment_arms(pairs)), f"{out}/bootstrap_diff")
+    stored(rs.bootstrap_diff(_replicates(units, pairs), ex.experiment_arms(pairs)), f"{out}/bootstrap_diff")
     ctr = _armed(units, pairs, "ctr")
     cols = ["test", "statistic", "p_value", "n_control", "n_treatment"]
     welch = ht.welch_ttest(ctr, "value", ["exp_id"]).select(

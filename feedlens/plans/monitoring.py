@@ -13,6 +13,7 @@ from feedlens.plans.defaults import AS_OF, LAST_FIRED_ANCHOR
 from feedlens.session import materialize, run_dir, stored
 from feedlens.sources import sinks, tables
 from feedlens.sources.schemas import ALERT_LOG_KEY
+from feedlens.streaming import metric_store
 
 HISTORY_DAYS = 15
 
@@ -67,6 +68,20 @@ def iqr_alert_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, ou
     return scores
 
 
+def metric_store_run(spark: SparkSession, root: str, store: str, as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
+    """The scheduled check without rereading the logs: takes new log rows into the folder ``store`` and judges from there.
+
+    Writes the verdicts on each metric's newest closed quarter hour, equal to those of ``iqr_alert_run``, as
+    ``scores`` into the new folder ``out``. Returns all quarter-hour and daily metrics stored so far.
+    """
+    metric_store.extend_metric_store(spark, root, store)
+    start = dt.datetime.combine(as_of.date() - dt.timedelta(days=HISTORY_DAYS), dt.time())
+    long = seasonal.to_long(metric_store.stored_buckets(spark, store, start, _closed_bucket_end(as_of)))
+    scores = seasonal.latest_bucket_scores(long, _bands(long, as_of), as_of.date())
+    stored(scores, f"{out or run_dir(spark, 'metric_store_scores')}/scores")
+    return metric_store.stored_metrics(spark, store)
+
+
 def iqr_profile(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Today's values next to the band for every time of day, slots still to come included."""
     long = seasonal.to_long(_shared_buckets(spark, root, as_of))
@@ -522,3 +537,20 @@ vals AS (
 SELECT slice, group_level, metric, ts, CAST(day_offset AS INTEGER) AS day_offset, value
 FROM vals WHERE hour(ts) >= 1 AND (day_offset > 0 OR ts <= t)
 """
+
+METRIC_STORE_SQL = """
+WITH rows AS (
+  SELECT 'feed' AS log, time, user_id, os, action FROM feed_actions
+  UNION ALL SELECT 'messages', time, user_id, os, NULL FROM message_actions),
+grains AS (
+  SELECT '15 minutes' AS grain, time_bucket(INTERVAL 15 MINUTE, time) AS ts, * EXCLUDE (time) FROM rows
+  UNION ALL SELECT 'day', CAST(date_trunc('day', time) AS TIMESTAMP), * EXCLUDE (time) FROM rows),
+levels AS (
+  SELECT 'total' AS slice, 'total' AS group_level, * FROM grains
+  UNION ALL SELECT 'os', os, * FROM grains WHERE os IN ('iOS', 'Android'))
+SELECT grain, ts, slice, group_level,
+       COUNT(DISTINCT user_id) FILTER (WHERE log = 'feed') AS users_feed,
+       COUNT(*) FILTER (WHERE action = 'view') AS views, COUNT(*) FILTER (WHERE action = 'like') AS likes,
+       COUNT(DISTINCT user_id) FILTER (WHERE log = 'messages') AS users_msg, COUNT(*) FILTER (WHERE log = 'messages') AS messages
+FROM levels GROUP BY 1, 2, 3, 4
+"""

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from feedlens.plans import experiments as E
+from feedlens.sources import tables
 from tests import textbook as rm
 
 
@@ -171,3 +172,21 @@ def test_aa_replicates_moments_agree(spark, root):
         assert r.p_value == pytest.approx(rm.t_two_sided(r.t, r.df), rel=1e-7)
     fpr = E.aa_test_run(spark, root, reps=300, n=40).first()
     assert fpr["fpr"] == pytest.approx((pv["p_value"] <= 0.05).mean())
+
+
+def test_an_experiment_without_users_has_its_rows(spark, sf0001, scratch_dir):
+    tables.feed_actions(spark, sf0001).write.parquet(f"{scratch_dir}/feed_actions.parquet")
+    pairs = tables.experiment_pairs(spark, sf0001)
+    more = pairs.limit(1).selectExpr("999L as exp_id", "'nobody' as exp_name", "98 as control_group", "99 as treatment_group", "start_date", "end_date")
+    pairs.union(more).write.parquet(f"{scratch_dir}/experiment_pairs.parquet")
+    jobs = {
+        E.welch_ttest: 1, E.student_ttest: 1, E.mann_whitney: 1, E.levene: 1, E.smoothed_ttest: 1,
+        E.linearized_ttest: 2, E.bucket_tests: 2, E.test_matrix: 8,
+    }
+    for job, n in jobs.items():
+        rows = job(spark, scratch_dir).where("exp_id = 999").collect()
+        assert len(rows) == n and all(r.n_control == r.n_treatment == 0 for r in rows), job
+        assert all(r[c] is None for r in rows for c in ("t", "u", "w", "df", "statistic", "p_value") if c in r.asDict()), job
+    assert E.poisson_bootstrap(spark, scratch_dir, reps=20).where("exp_id = 999 and value is null").count() == 40
+    (r,) = E.bootstrap_diff(spark, scratch_dir, reps=20).where("exp_id = 999").collect()
+    assert (r.reps, r.mean_diff, r.lo, r.hi, r.contains_zero) == (20, None, None, None, None)

@@ -46,13 +46,17 @@ def test_experiment_scan_is_pruned_and_cut_to_the_experiment_dates(spark, root):
 def test_no_python_udfs_in_the_jobs(spark, root):
     for df in [
         experiments.ab_test_run(spark, root),
-        experiments.poisson_bootstrap(spark, root, reps=20),
         etl.user_day(spark, root),
         monitoring.iqr_backtest(spark, root),
         monitoring.sliced_metrics(spark, root),
     ]:
         plan = _plan(df)
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInArrow|MapInPandas|FlatMapGroups", plan)
+
+
+def test_bootstrap_draws_for_distinct_units(spark, root):
+    plan = _plan(experiments.poisson_bootstrap(spark, root, reps=20))
+    assert re.search(r"MapInArrow.*HashAggregate\(keys=\[exp_id[^\]]*likes[^\]]*views", plan, re.S)
 
 
 def test_windows_are_partitioned(spark, root):

@@ -91,7 +91,7 @@ def shingle_digest(text: Column, size: int, labels: bool) -> Column:
             columns.append(_binary(np.concatenate(label), counts > 0))
         return pa.StructArray.from_arrays(columns, names)
 
-    return digests(text)
+    return digests.asNondeterministic()(text)  # so that a filter on the result does not compute it twice
 
 
 def _set_lists(texts: pa.Array, size: int) -> pa.Array:
@@ -224,7 +224,7 @@ def rare_shingles(docs: DataFrame, size: int, similarity_pct: int) -> DataFrame:
         maps = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * (BITS // 64), pa.int32()), pa.array(np.concatenate(bits)))
         return pa.StructArray.from_arrays([_binary(np.concatenate(digest), counts > 0), pa.array(counts), maps, lists], kind.names)
 
-    measured = docs.select(measure("text").alias("m")).select("m.*").where("n > 0").dropDuplicates(["digest"])
+    measured = docs.select(measure.asNondeterministic()("text").alias("m")).select("m.*").where("n > 0").dropDuplicates(["digest"])
     return materialize(measured.select(F.xxhash64("digest").alias("id"), "*"))
 
 

@@ -266,22 +266,23 @@ def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> Data
     """
     signed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), shingle_digest(F.col("text"), shingle, True).alias("s"))
     signed = materialize(signed.select("doc_id", "text_key", "s.*").where("n_shingles > 0"))
-    classes = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"), F.first("labels").alias("labels"))
-    labels = materialize(classes.select("digest", "labels"))
+    classes = materialize(signed.groupBy("digest").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("labels").alias("labels")))
+    labels = classes.select("digest", "labels")
     pairs = materialize(likely(candidates(classes, similarity_pct / 100), labels, similarity_pct))
 
     hashes = F.arrow_udf(lambda t: _set_lists(t, shingle), T.ArrayType(T.LongType()))
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        members = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    def both_ways(pairs: DataFrame) -> DataFrame:
+        return pairs.union(pairs.select("b", "a", *pairs.columns[2:]))
+
+    def sets_of(members: DataFrame) -> DataFrame:
         keys = classes.select("digest", "text_key").join(members, "digest", "left_semi").select("text_key")
         texts = join_measured(docs.select("text", F.xxhash64("text").alias("text_key")), keys, "text_key", "left_semi").dropDuplicates(["text_key"])
         return materialize(texts.select(shingle_digest(F.col("text"), shingle, False)["digest"].alias("digest"), hashes("text").alias("set")))
 
-    sets = sets_of(pairs)
-
-    ways = pairs.select("a", "b", "votes").union(pairs.select("b", "a", "votes"))
-    best = ways.groupBy("a").agg(F.max(F.struct("votes", "b")).alias("m")).select(F.least("a", "m.b").alias("a"), F.greatest("a", "m.b").alias("b")).distinct()
+    partners = materialize(both_ways(pairs).groupBy("a").agg(F.max(F.struct("votes", "b")).alias("m")))
+    sets = sets_of(partners.select(F.col("a").alias("digest")))
+    best = partners.select(F.least("a", "m.b").alias("a"), F.greatest("a", "m.b").alias("b")).distinct()
     links = materialize(confirmed(best, sets, similarity_pct))
     roots = connected_components(links)
     apart = pairs.join(best, ["a", "b"], "left_anti").join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
@@ -289,7 +290,7 @@ def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> Data
     roots = extended_components(roots, materialize(confirmed(apart, sets, similarity_pct)))
     missed = missed_pairs(rare_shingles(docs, shingle, similarity_pct), roots, similarity_pct)
     missed = materialize(likely(missed, labels, similarity_pct))
-    roots = extended_components(roots, materialize(confirmed(missed, sets_of(missed), similarity_pct)))
+    roots = extended_components(roots, materialize(confirmed(missed, sets_of(both_ways(missed).select(F.col("a").alias("digest")).distinct()), similarity_pct)))
 
     groups = signed.select("digest", "doc_id").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
     groups = groups.groupBy("digest", F.coalesce("root", "digest").alias("root"), "doc_id").agg(F.count("*").alias("n"))

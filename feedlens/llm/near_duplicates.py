@@ -30,7 +30,7 @@ from feedlens.llm.components import connected_components, extended_components
 from feedlens.llm.joins import join_measured
 from feedlens.session import materialize
 
-TREES, DEPTH, LEAST_DEPTH, CROWD, TYPICAL = 12, 6, 2, 16, 5
+TREES, DEPTH, LEAST_DEPTH, CROWD, TYPICAL = 12, 6, 2, 16, 3
 MARGIN = 35  # percentage points; sets at the similarity limit share so many fewer minimum hashes with a chance below 1e-9
 BUCKETS, BITS, CELL, RUN, USUAL = 1 << 22, 256, 2000, 1 << 21, 1 << 18  # these change the work of the exact join, never its result
 _RNG = np.random.default_rng(11)
@@ -268,7 +268,7 @@ def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> Data
     signed = materialize(signed.select("doc_id", "text_key", "s.*").where("n_shingles > 0"))
     classes = materialize(signed.groupBy("digest").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("labels").alias("labels")))
     labels = classes.select("digest", "labels")
-    pairs = materialize(likely(candidates(classes, similarity_pct / 100), labels, similarity_pct))
+    pairs = materialize(candidates(classes, similarity_pct / 100))
 
     hashes = F.arrow_udf(lambda t: _set_lists(t, shingle), T.ArrayType(T.LongType()))
 
@@ -280,13 +280,14 @@ def duplicate_groups(docs: DataFrame, shingle: int, similarity_pct: int) -> Data
         texts = join_measured(docs.select("text", F.xxhash64("text").alias("text_key")), keys, "text_key", "left_semi").dropDuplicates(["text_key"])
         return materialize(texts.select(shingle_digest(F.col("text"), shingle, False)["digest"].alias("digest"), hashes("text").alias("set")))
 
-    partners = materialize(both_ways(pairs).groupBy("a").agg(F.max(F.struct("votes", "b")).alias("m")))
-    sets = sets_of(partners.select(F.col("a").alias("digest")))
+    partners = both_ways(pairs).groupBy("a").agg(F.max(F.struct("votes", "b")).alias("m"))
     best = partners.select(F.least("a", "m.b").alias("a"), F.greatest("a", "m.b").alias("b")).distinct()
+    best = materialize(likely(best, labels, similarity_pct))
+    sets = sets_of(both_ways(best).select(F.col("a").alias("digest")).distinct())
     links = materialize(confirmed(best, sets, similarity_pct))
     roots = connected_components(links)
     apart = pairs.join(best, ["a", "b"], "left_anti").join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
-    apart = apart.where("x is null or y is null or x != y")
+    apart = likely(apart.where("x is null or y is null or x != y"), labels, similarity_pct)
     roots = extended_components(roots, materialize(confirmed(apart, sets, similarity_pct)))
     missed = missed_pairs(rare_shingles(docs, shingle, similarity_pct), roots, similarity_pct)
     missed = materialize(likely(missed, labels, similarity_pct))

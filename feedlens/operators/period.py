@@ -8,12 +8,15 @@ silences its series for the next 3 hours (the cooldown).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import bucket_start, count_action, ratio, ts_literal
+from feedlens.functions.columns import bucket_start, is_action, ratio, ts_literal
 
 OS_LEVELS = ("iOS", "Android")
 PERIODS = (0, 1, 7)
@@ -53,43 +56,48 @@ DEFAULT_SLICES = {"os": OS_LEVELS}
 """Slices watched besides the total: a column name and its allowed levels (exact matches)."""
 
 
-def with_levels(df: DataFrame, slices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """Each row once for slice 'total', and once more per slice whose column holds an allowed level."""
-    slices = DEFAULT_SLICES if slices is None else slices
-    total = F.struct(F.lit("total").alias("slice"), F.lit("total").alias("group_level"))
-    by_slice = [
-        F.when(F.col(name).isin(*levels), F.struct(F.lit(name).alias("slice"), F.col(name).cast("string").alias("group_level")))
-        for name, levels in slices.items()
+def _levels(slices: dict[str, tuple[str, ...]]) -> list[tuple[str, str, F.Column]]:
+    """(slice, level, condition) for the total and for every allowed level of every slice."""
+    return [("total", "total", F.lit(True))] + [
+        (name, str(level), F.col(name) == F.lit(level)) for name, levels in slices.items() for level in levels
     ]
-    return (
-        df.withColumn("_lv", F.explode(F.array(total, *by_slice)))
-        .where(F.col("_lv").isNotNull())
-        .withColumn("slice", F.col("_lv.slice"))
-        .withColumn("group_level", F.col("_lv.group_level"))
-        .drop("_lv")
-    )
 
 
-def feed_counts(feed: DataFrame, keys: list[str], slices: dict | None = None) -> DataFrame:
-    """users_feed, views, likes per (keys, slice, group_level); distinct users via a (.., user) step."""
-    return (
-        with_levels(feed, slices)
-        .groupBy(*keys, "slice", "group_level", "user_id")
-        .agg(count_action("view").alias("v"), count_action("like").alias("l"))
-        .groupBy(*keys, "slice", "group_level")
-        .agg(F.count(F.lit(1)).alias("users_feed"), F.sum("v").alias("views"), F.sum("l").alias("likes"))
+def _level_counts(
+    rows: DataFrame, counted: dict[str, F.Column], keys: list[str], slices: dict[str, tuple[str, ...]] | None, windows: Callable[[DataFrame], DataFrame] | None
+) -> DataFrame:
+    """(keys, slice, group_level, users, counted...) for every level with rows, from one aggregate per user.
+
+    Each level has its own counters beside the others, so no row is copied per level. Rows are counted
+    per quarter hour ``ts`` and user; ``windows`` then copies these counts, not the rows, into the windows
+    (``keys``) that they belong to, where a user of several quarter hours still counts once.
+    """
+    levels = _levels(DEFAULT_SLICES if slices is None else slices)
+    conditions = {"rows": F.lit(True), **counted}
+    cells = {f"{name}_{i}": within & c for i, (_, _, within) in enumerate(levels) for name, c in conditions.items()}
+    users = rows.groupBy("ts", "user_id").agg(*[F.count_if(c).alias(cell) for cell, c in cells.items()])
+    if windows is not None:
+        users = windows(users).groupBy(*keys, "user_id").agg(*[F.sum(cell).alias(cell) for cell in cells])
+    sums = users.groupBy(*keys).agg(
+        *[F.count_if(F.col(f"rows_{i}") > 0).alias(f"users_{i}") for i in range(len(levels))], *[F.sum(cell).alias(cell) for cell in cells]
     )
+    by_level = [
+        F.struct(F.lit(name).alias("slice"), F.lit(level).alias("group_level"), *[F.col(f"{c}_{i}").alias(c) for c in ("users", *conditions)])
+        for i, (name, level, _) in enumerate(levels)
+    ]
+    return sums.select(*keys, F.inline(F.array(*by_level))).where("users > 0")
 
 
-def message_counts(messages: DataFrame, keys: list[str], slices: dict | None = None) -> DataFrame:
+def feed_counts(feed: DataFrame, keys: list[str], slices: dict | None = None, windows: Callable | None = None) -> DataFrame:
+    """users_feed, views, likes per (keys, slice, group_level) of rows with a quarter hour ``ts``."""
+    counts = _level_counts(feed, {"views": is_action("view"), "likes": is_action("like")}, keys, slices, windows)
+    return counts.select(*keys, "slice", "group_level", F.col("users").alias("users_feed"), "views", "likes")
+
+
+def message_counts(messages: DataFrame, keys: list[str], slices: dict | None = None, windows: Callable | None = None) -> DataFrame:
     """users_msg, messages per (keys, slice, group_level), levels from the sender's attributes."""
-    return (
-        with_levels(messages, slices)
-        .groupBy(*keys, "slice", "group_level", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*keys, "slice", "group_level")
-        .agg(F.count(F.lit(1)).alias("users_msg"), F.sum("n").alias("messages"))
-    )
+    counts = _level_counts(messages, {}, keys, slices, windows)
+    return counts.select(*keys, "slice", "group_level", F.col("users").alias("users_msg"), F.col("rows").alias("messages"))
 
 
 def feed_metric_values(divide: bool = False) -> dict[str, F.Column]:
@@ -157,29 +165,29 @@ def anchor_time(feed: DataFrame, as_of: dt.datetime, lookback_start: dt.datetime
 
 
 def _period_rows(df: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
-    """Rows feeding anchors first..last, tagged with every (anchor, period) they count in.
+    """Rows that count for an anchor from ``first`` to ``last``, with their quarter hour ``ts``.
 
-    A row at x is in period 0 of anchor bucket(x); in period d (1 or 7) of the anchors a with
-    a - 15m <= x + d days < a + 30m, which are bucket(x + d) - 15m, bucket(x + d) and + 15m.
     Rows before 01:00 of their own day never count.
     """
     q = dt.timedelta(minutes=15)
     ranges = [(first, last + q)]
     for d in (1, 7):
         ranges.append((first - q - dt.timedelta(days=d), last + 2 * q - dt.timedelta(days=d)))
-    cond = None
-    for lo, hi in ranges:
-        c = (F.col("time") >= ts_literal(lo)) & (F.col("time") < ts_literal(hi))
-        cond = c if cond is None else cond | c
-    rows = df.where(cond & (F.hour("time") >= 1))
-    tags = [F.struct(bucket_start("time").alias("anchor"), F.lit(0).alias("period"))]
+    inside = reduce(or_, [(F.col("time") >= ts_literal(lo)) & (F.col("time") < ts_literal(hi)) for lo, hi in ranges])
+    return df.where(inside & (F.hour("time") >= 1)).withColumn("ts", bucket_start("time"))
+
+
+def _anchor_windows(users: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Counts per quarter hour, once for every (anchor, period) that the quarter hour belongs to.
+
+    A quarter hour is period 0 of the anchor with its own time; in period d (1 or 7) it belongs to the
+    anchors d days later and to their neighbours 15 minutes before and after.
+    """
+    tags = [F.struct(F.col("ts").alias("anchor"), F.lit(0).alias("period"))]
     for d in (1, 7):
-        shifted = F.timestamp_add("DAY", F.lit(d), F.col("time"))
-        b = bucket_start(shifted)
         for off in (-15, 0, 15):
-            tags.append(F.struct(F.timestamp_add("MINUTE", F.lit(off), b).alias("anchor"), F.lit(d).alias("period")))
-    tagged = rows.withColumn("_t", F.explode(F.array(*tags))).select("*", "_t.anchor", "_t.period").drop("_t")
-    return tagged.where((F.col("anchor") >= ts_literal(first)) & (F.col("anchor") <= ts_literal(last)))
+            tags.append(F.struct(F.timestamp_add("MINUTE", F.lit(d * 24 * 60 + off), F.col("ts")).alias("anchor"), F.lit(d).alias("period")))
+    return users.select("*", F.inline(F.array(*tags))).where(F.col("anchor").between(ts_literal(first), ts_literal(last)))
 
 
 def _level_grid(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -212,6 +220,7 @@ def period_values(
     f = _period_rows(feed.select("user_id", "action", "os", "time"), first, last)
     m = _period_rows(messages.select("user_id", "os", "time"), first, last)
     keys = ["anchor", "period"]
+    windows = partial(_anchor_windows, first=first, last=last)
     grid = _level_grid(
         feed.sparkSession.range(1).select(
             F.explode(
@@ -220,10 +229,10 @@ def period_values(
         ),
         ["anchor"],
     )
-    fc = grid.join(feed_counts(f, keys), [*keys, "slice", "group_level"], "left").na.fill(
+    fc = grid.join(feed_counts(f, keys, windows=windows), [*keys, "slice", "group_level"], "left").na.fill(
         0, ["users_feed", "views", "likes"]
     )
-    mc = grid.join(message_counts(m, keys), [*keys, "slice", "group_level"], "left").na.fill(0, ["users_msg", "messages"])
+    mc = grid.join(message_counts(m, keys, windows=windows), [*keys, "slice", "group_level"], "left").na.fill(0, ["users_msg", "messages"])
     divide = F.col("period") != 0
 
     def pick(now: dict, base: dict) -> dict:

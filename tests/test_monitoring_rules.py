@@ -78,10 +78,11 @@ def test_cooldown_series_are_independent(spark):
 
 
 def test_levels_keep_known_os_only(spark):
-    df = spark.createDataFrame([("iOS",), ("Android",), ("ios",), (None,)], "os string")
-    got = sorted((r["slice"], r["group_level"]) for r in period.with_levels(df).collect())
-    assert got.count(("total", "total")) == 4
-    assert ("os", "iOS") in got and ("os", "Android") in got and len(got) == 6
+    rows = [(1, 7, "iOS"), (1, 7, "Android"), (1, 8, "ios"), (1, 9, None), (2, 9, "iOS")]
+    df = spark.createDataFrame(rows, "ts int, user_id int, os string")
+    got = {tuple(r) for r in period.message_counts(df, ["ts"]).collect()}
+    first = {(1, "total", "total", 3, 4), (1, "os", "iOS", 1, 1), (1, "os", "Android", 1, 1)}
+    assert got == first | {(2, "total", "total", 1, 1), (2, "os", "iOS", 1, 1)}
 
 
 def test_sliced_metrics_other_slices_and_grain(spark):

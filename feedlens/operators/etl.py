@@ -1,9 +1,9 @@
 """Per-user daily activity and its rollup by gender, age and OS.
 
-Each log is reduced to one row per (day, user) before the two sides meet in a full outer join on
-the same keys, so the join shuffles user-days, never raw events. Attributes come from the user's
-latest row of the day (feed first, then sent messages), picked with a ``min`` over a struct,
-which is an ordinary partial aggregate even for accounts with millions of rows.
+Each log is first reduced on its own: feed rows to one row per user-day and set of attributes, messages to
+one row per day, sender and receiver. One aggregate over both then makes the user-days, without a join.
+Attributes come from the user's latest row of the day (feed first, then sent messages), picked with a
+``min`` over a struct, which is an ordinary partial aggregate even for accounts with millions of rows.
 """
 
 from __future__ import annotations
@@ -35,32 +35,32 @@ def user_day(feed: DataFrame, messages: DataFrame, unknown: tuple[int, int, str]
     day = F.to_date("time").alias("event_date")
     # Feed rows first collapse to one row per user-day and attribute combination with plain
     # counts and the latest time (a hash aggregate on the raw rows); only those few combinations
-    # per user-day then go through the struct minimum that picks the latest row's attributes.
+    # per user-day then go through the struct minimum, which picks the latest row's attributes.
     combos = feed.groupBy(day, "user_id", "gender", "age", "os").agg(
         count_action("view").alias("_v"), count_action("like").alias("_l"), F.max("time").alias("time")
     )
-    f = combos.groupBy("event_date", "user_id").agg(
-        F.sum("_v").alias("views"),
-        F.sum("_l").alias("likes"),
-        F.min(_latest_attributes()).alias("fa"),
-    )
-    sent_pairs = messages.groupBy(day, "user_id", "receiver_id").agg(
+    f = combos.select("event_date", "user_id", F.col("_v").alias("views"), F.col("_l").alias("likes"), _latest_attributes().alias("fa"))
+    # A pair of sender and receiver counts for both: as sent for the one and as received for the other.
+    pairs = messages.groupBy(day, F.col("user_id").alias("sender"), "receiver_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min(_latest_attributes()).alias("_a")
     )
-    sent = sent_pairs.groupBy("event_date", "user_id").agg(
-        F.sum(F.when(F.col("receiver_id").isNotNull(), F.col("_n"))).alias("messages_sent"),
-        F.count("receiver_id").alias("users_sent"),
-        F.min("_a").alias("ma"),
+    known, none = F.col("receiver_id").isNotNull(), F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(
+            F.col("sender").alias("user_id"), F.when(known, F.col("_n")).otherwise(0).alias("messages_sent"), known.cast("long").alias("users_sent"),
+            none.alias("messages_received"), none.alias("users_received"), F.col("_a").alias("ma"),
+        ),
+        F.when(known, F.struct(
+            F.col("receiver_id").alias("user_id"), none.alias("messages_sent"), none.alias("users_sent"),
+            F.col("_n").alias("messages_received"), F.lit(1).cast("long").alias("users_received"), F.when(F.lit(False), F.col("_a")).alias("ma"),
+        )),
     )
-    recv_pairs = messages.where(F.col("receiver_id").isNotNull()).groupBy(
-        day, F.col("receiver_id").alias("rid"), "user_id"
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    received = recv_pairs.groupBy("event_date", F.col("rid").alias("user_id")).agg(
-        F.sum("_n").alias("messages_received"), F.count(F.lit(1)).alias("users_received")
+    talked = pairs.select("event_date", F.inline(F.array_compact(sides)))
+    users = f.unionByName(talked, allowMissingColumns=True).groupBy("event_date", "user_id").agg(
+        *[F.sum(c).alias(c) for c in MEASURES], F.min("fa").alias("fa"), F.min("ma").alias("ma")
     )
-    joined = f.join(sent, ["event_date", "user_id"], "full").join(received, ["event_date", "user_id"], "full")
     g0, a0, o0 = unknown
-    return joined.select(
+    return users.select(
         "event_date",
         "user_id",
         F.coalesce(F.col("fa.gender"), F.col("ma.gender"), F.lit(g0)).cast("int").alias("gender"),

@@ -13,24 +13,29 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feedlens.functions.columns import bucket_start, ts_literal
+from feedlens.functions.columns import bucket_start, epoch_micros, from_epoch_micros, ts_literal
 from feedlens.operators.period import COOLDOWN_HOURS, THRESHOLD
 from feedlens.sources.schemas import ALERT_LOG_KEY
 
 SERIES = ["slice", "group_level", "metric"]
 
 
-def log_candidates(log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct logged evaluations whose values meet the alert rule (before any cooldown)."""
-    distinct = log.dropDuplicates(ALERT_LOG_KEY)
+def meets_rule(threshold: float = THRESHOLD) -> F.Column:
+    """Whether a logged evaluation's values call for an alert (before any cooldown)."""
     d0, d1, d7 = F.col("day_0_value"), F.col("day_1_value"), F.col("day_7_value")
     rule = (
         (F.col("day_1_diff") >= threshold)
         & (F.col("day_7_diff") >= threshold)
         & ((d0 < F.least(d1, d7)) | (d0 > F.greatest(d1, d7)))
     )
-    return distinct.where(F.coalesce(rule, F.lit(False))).select(*ALERT_LOG_KEY)
+    return F.coalesce(rule, F.lit(False))
+
+
+def log_candidates(log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Distinct logged evaluations that meet the alert rule."""
+    return log.dropDuplicates(ALERT_LOG_KEY).where(meets_rule(threshold)).select(*ALERT_LOG_KEY)
 
 
 def apply_cooldown(
@@ -61,6 +66,34 @@ def apply_cooldown(
     return rows.repartition(*keys).sortWithinPartitions(*keys, "time", "seed").mapInPandas(walk, schema)
 
 
+def keep_deciding(candidates: DataFrame, hours: int = COOLDOWN_HOURS) -> DataFrame:
+    """Cooldown decisions over a stream of candidates (series, time): new and changed ones, in update mode.
+
+    The state of a series is the times of its candidates so far and which of them fired, nine bytes each. A new
+    candidate is decided from the alert before it. One that arrives late may change later decisions, which
+    are then returned again; one that is repeated changes nothing.
+    """
+    quiet = hours * 3_600_000_000
+
+    def decide(series: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = dict(zip(*state.get)) if state.exists else {}
+        added = {int(t) for batch in batches for t in batch["micros"]} - before.keys()
+        if not added:
+            return
+        first, after, last = min(added), {}, None
+        for t in sorted(before.keys() | added):
+            after[t] = before[t] if t < first else last is None or t - last >= quiet
+            last = t if after[t] else last
+        state.update((list(after), list(after.values())))
+        changed = {t: fired for t, fired in after.items() if before.get(t) != fired}
+        yield pd.DataFrame({"micros": list(changed), "fired": list(changed.values())}).assign(**dict(zip(SERIES, series)))[["micros", *SERIES, "fired"]]
+
+    decided = candidates.select(*SERIES, epoch_micros("time").alias("micros")).groupBy(*SERIES).applyInPandasWithState(
+        decide, f"micros long, {', '.join(f'{c} string' for c in SERIES)}, fired boolean", "times array<long>, fired array<boolean>", "update", GroupStateTimeout.NoTimeout
+    )
+    return decided.select(from_epoch_micros(F.col("micros")).alias("time"), *SERIES, "fired")
+
+
 def cooldown_replay(log: DataFrame, hours: int = COOLDOWN_HOURS, threshold: float = THRESHOLD) -> DataFrame:
     """time, slice, group_level, metric, fired for every logged candidate alert."""
     return apply_cooldown(log_candidates(log, threshold), hours=hours).select("time", *SERIES, "fired")

@@ -52,7 +52,7 @@ def tagged_events(feed: DataFrame, messages: DataFrame, delay: str) -> DataFrame
 
 
 def closed_buckets(feed: DataFrame, messages: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Streaming DataFrame of bucket metrics (schema of the batch bucket table) in append mode."""
+    """Streaming DataFrame of bucket metrics in append mode: the batch bucket table's columns and ``n_rows``, the log rows counted."""
     ev = tagged_events(feed, messages, delay)
     per_user = ev.groupBy(F.window("ev", BUCKET).alias("w"), "log", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("views").alias("views"), F.sum("likes").alias("likes")
@@ -63,12 +63,13 @@ def closed_buckets(feed: DataFrame, messages: DataFrame, delay: str = "3 days")
         F.sum(F.when(F.col("log") == "feed", F.col("likes"))).alias("likes"),
         F.count_if(F.col("log") == "messages").alias("users_messenger"),
         F.sum(F.when(F.col("log") == "messages", F.col("n"))).alias("messages"),
+        F.sum("n").alias("n_rows"),
     )
     return finish(per_bucket.withColumn("ts", instant_to_wall(F.col("b.start"))).drop("b"))
 
 
 def finish(df: DataFrame) -> DataFrame:
-    z = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["users_feed", "views", "likes", "users_messenger", "messages"]]
+    z = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["users_feed", "views", "likes", "users_messenger", "messages", "n_rows"]]
     return df.select("ts", *z).select(
         "ts",
         F.to_date("ts").alias("date"),
@@ -79,4 +80,5 @@ def finish(df: DataFrame) -> DataFrame:
         ratio("likes", "views").alias("ctr"),
         "users_messenger",
         "messages",
+        "n_rows",
     )

@@ -15,21 +15,25 @@ closed by a bounded batch over just their time range.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-from feedlens.functions.columns import ts_literal
+from feedlens.functions.columns import bucket_start, ts_literal
 from feedlens.operators import alerts, seasonal
-from feedlens.session import run_dir
+from feedlens.session import materialize, run_dir
 from feedlens.sources import tables
 from feedlens.sources.schemas import ALERT_LOG_KEY
 from feedlens.sources.sinks import path_exists
 from feedlens.streaming.buckets import closed_buckets
 
 DEFAULT_DELAY = "3 days"
+BUCKET_SCHEMA = (
+    "ts timestamp_ntz, date date, hm string, users_feed long, views long, likes long, ctr double, users_messenger long, messages long, n_rows long"
+)
 HISTORY_DAYS = 15
 
 
@@ -55,6 +59,43 @@ def _drain(spark: SparkSession, root: str, emitted: DataFrame) -> DataFrame:
     return seasonal.bucket_metrics(feed, messages, start, None)
 
 
+def closed_so_far(spark: SparkSession, base: str) -> DataFrame:
+    """The buckets that a bucket stream has written to ``base``, each in its newest correction."""
+    written = spark.read.schema(BUCKET_SCHEMA).parquet(f"{base}/buckets").withColumn("batch", F.lit(""))
+    if path_exists(spark, f"{base}/corrections"):
+        written = written.unionByName(spark.read.schema(f"{BUCKET_SCHEMA}, batch string").parquet(f"{base}/corrections"))
+    values = F.struct(*[c for c in written.columns if c not in ("ts", "batch")])
+    return written.groupBy("ts").agg(F.max_by(values, "batch").alias("newest")).select("ts", "newest.*")
+
+
+def correct_late_buckets(spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None = None) -> None:
+    """Computes closed buckets anew from the logs if rows reached them after they had closed.
+
+    A stream of its own counts the rows of new log files per bucket, however late they are. Buckets
+    whose count differs from what they were closed or last corrected with are replaced; only their days are read.
+    """
+    rows = [log.select(bucket_start("time").alias("ts")) for log in _inputs(spark, root, max_files_per_trigger)]
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("ts").agg(F.count("*").alias("arrived")).write.mode("overwrite").parquet(f"{base}/arrivals/batch={_batch_name(batch_id)}")
+
+    _run(rows[0].unionByName(rows[1]).writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_arrivals_checkpoint"), True)
+    if not path_exists(spark, f"{base}/arrivals"):
+        return
+    arrivals, closed = spark.read.parquet(f"{base}/arrivals"), closed_so_far(spark, base)
+    newest, last = arrivals.agg(F.max("batch")).first()[0], closed.agg(F.max("ts")).first()[0]
+    if last is None:
+        return
+    counts = arrivals.where(F.col("ts") <= ts_literal(last)).groupBy("ts").agg(F.sum("arrived").alias("n_rows"))
+    late = materialize(counts.join(closed.select("ts", F.col("n_rows").alias("counted")), "ts", "left").where("not n_rows <=> counted").drop("counted"))
+    days = [r.day for r in late.select(F.to_date("ts").alias("day")).distinct().collect()]
+    if not days:
+        return
+    in_days = reduce(or_, [(F.col("time") >= ts_literal(f"{day} 00:00:00")) & (F.col("time") < ts_literal(f"{day + dt.timedelta(days=1)} 00:00:00")) for day in days])
+    logs = [log.where(in_days) for log in (tables.feed_actions(spark, root), tables.message_actions(spark, root))]
+    seasonal.bucket_metrics(*logs).join(late, "ts").write.mode("overwrite").parquet(f"{base}/corrections/batch={newest}")
+
+
 def stream_bucket_metrics(
     spark: SparkSession,
     root: str,
@@ -65,7 +106,9 @@ def stream_bucket_metrics(
 ) -> DataFrame | StreamingQuery:
     """15-minute metrics of both logs, each bucket appended once after it closes.
 
-    Returns all buckets written, plus (for a finished replay) the buckets closed at the end.
+    A finished replay also corrects buckets that got rows after they had closed, and returns all
+    buckets, with those closed at the end. Beside a continuous run, ``correct_late_buckets`` does the
+    former whenever it is called with the same folder; ``closed_so_far`` reads the result.
     """
     base = out_dir or run_dir(spark, "stream_bucket_metrics")
     feed, messages = _inputs(spark, root, max_files_per_trigger)
@@ -79,7 +122,8 @@ def stream_bucket_metrics(
     query = _run(writer, trigger_once)
     if not trigger_once:
         return query
-    emitted = spark.read.schema(closed.schema).parquet(f"{base}/buckets")
+    correct_late_buckets(spark, root, base, max_files_per_trigger)
+    emitted = closed_so_far(spark, base).drop("n_rows")
     _drain(spark, root, emitted).write.mode("overwrite").parquet(f"{base}/closed_at_end")
     return emitted.unionByName(spark.read.parquet(f"{base}/closed_at_end"))
 
@@ -137,6 +181,7 @@ def stream_iqr_alerts(
 
     writer = (
         closed_buckets(feed, messages, delay)
+        .drop("n_rows")
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{base}/_checkpoint")
         .outputMode("append")
@@ -169,38 +214,24 @@ def stream_alert_cooldown(
 ) -> DataFrame:
     """Cooldown decisions over the alert log read as a stream, final whatever the batch boundaries.
 
-    State is the set of distinct candidate evaluations seen so far (one small row each). Each
-    batch adds its new candidates and re-decides only the series they belong to, replacing those
-    series' partitions of the decision table, so late or repeated evaluations are absorbed exactly.
+    Each series has its own keyed state, and a batch only touches the series that it has candidates of. It
+    writes the decisions it made or changed; of several decisions on one evaluation the newest counts.
     """
     base = out_dir or run_dir(spark, "stream_alert_cooldown")
     log = source if source is not None else tables.stream_table(spark, root, "alerts_log", max_files_per_trigger)
+    decisions = alerts.keep_deciding(log.where(alerts.meets_rule()).select(*ALERT_LOG_KEY))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_name(batch_id)
-        alerts.log_candidates(batch).write.mode("overwrite").parquet(f"{base}/candidates/batch={name}")
-        new = spark.read.parquet(f"{base}/candidates/batch={name}").select(*ALERT_LOG_KEY)
-        touched = new.select(*alerts.SERIES).distinct()
-        every = spark.read.parquet(f"{base}/candidates").select(*ALERT_LOG_KEY).dropDuplicates(ALERT_LOG_KEY)
-        series = every.join(touched, alerts.SERIES, "left_semi")
-        decided = alerts.apply_cooldown(series)
-        (
-            decided.select("time", "fired", *alerts.SERIES)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*alerts.SERIES)
-            .parquet(f"{base}/decisions")
-        )
+        batch.write.mode("overwrite").parquet(f"{base}/decisions/batch={_batch_name(batch_id)}")
 
-    writer = log.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_checkpoint")
+    writer = decisions.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{base}/_checkpoint").outputMode("update")
     query = _run(writer, trigger_once)
     if not trigger_once:
         return query
-    fields = {f.name: f for f in log.schema}
-    schema = StructType([fields["time"], StructField("fired", BooleanType()), *[fields[c] for c in alerts.SERIES]])
     if not path_exists(spark, f"{base}/decisions"):
-        return spark.createDataFrame([], schema).select("time", *alerts.SERIES, "fired")
-    return spark.read.schema(schema).parquet(f"{base}/decisions").select("time", *alerts.SERIES, "fired")
+        return spark.createDataFrame([], decisions.schema)
+    written = spark.read.schema(decisions.schema.add("batch", "string")).parquet(f"{base}/decisions")
+    return written.groupBy("time", *alerts.SERIES).agg(F.max_by("fired", "batch").alias("fired"))
 
 
 def stream_period_alerts(

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts, across batch boundaries and restarts."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -135,6 +136,34 @@ def test_a_log_read_ahead_of_the_other_loses_no_rows(spark, sf0001, scratch_dir)
     assert streamed == batch
 
 
+def test_rows_behind_the_watermark_correct_their_buckets(spark, sf0001, scratch_dir):
+    import pyarrow.parquet as pq
+
+    for name in ("feed_actions", "message_actions"):
+        os.makedirs(f"{scratch_dir}/{name}.parquet")
+        table = pq.read_table(f"{sf0001}/{name}.parquet").sort_by("time")
+        # Every tenth row comes last, up to five weeks late, in two files.
+        late = [i for i in range(table.num_rows) if i % 10 == 0]
+        parts = [table.take([i for i in range(table.num_rows) if i % 10]), table.take(late[::2]), table.take(late[1::2])]
+        for i, part in enumerate(parts):
+            pq.write_table(part, f"{scratch_dir}/{name}.parquet/part-{i}.parquet")
+            os.utime(f"{scratch_dir}/{name}.parquet/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    out = jobs.stream_bucket_metrics(spark, scratch_dir, out_dir=f"{scratch_dir}/run", delay="1 hour", max_files_per_trigger=1)
+    _same(out, seasonal.bucket_metrics(tables.feed_actions(spark, scratch_dir), tables.message_actions(spark, scratch_dir)))
+    assert os.path.exists(f"{scratch_dir}/run/corrections")
+
+
+def test_late_candidates_change_the_decisions_after_them(spark, scratch_dir):
+    schema = "time timestamp_ntz, slice string, group_level string, metric string, day_0_value double, day_1_value double, day_7_value double, day_1_diff double, day_7_diff double"
+    row = lambda hour: (dt.datetime(2026, 12, 1, hour), "total", "total", "views", 1.0, 9.0, 9.0, 0.9, 0.9)
+    for hours in ([4, 6, 8], [4], [2]):
+        spark.createDataFrame([row(h) for h in hours], schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log")
+        source = spark.readStream.schema(schema).parquet(f"{scratch_dir}/log")
+        out = jobs.stream_alert_cooldown(spark, scratch_dir, out_dir=f"{scratch_dir}/run", source=source)
+        fired = {r.time.hour: r.fired for r in out.collect()}
+        assert fired == ({2: True, 4: False, 6: True, 8: False} if hours == [2] else {4: True, 6: False, 8: True})
+
+
 def test_cooldown_of_a_log_without_candidates_is_empty(spark, sf0001, scratch_dir):
     log = spark.read.parquet(f"{sf0001}/alerts_log.parquet").withColumns({"day_1_diff": F.lit(0.0), "day_7_diff": F.lit(0.0), "is_alert": F.lit(0)})
     log.limit(50).write.parquet(f"{scratch_dir}/alerts_log.parquet")

@@ -185,3 +185,30 @@ def retention(feed: DataFrame, messages: DataFrame) -> DataFrame:
     grid = counts.crossJoin(F.broadcast(last)).withColumn("day_number", F.explode(F.sequence(F.lit(0), F.datediff("last", "cohort_date"))))
     back = F.coalesce(F.try_element_at("by_day", F.date_add("cohort_date", F.col("day_number"))), F.lit(0))
     return grid.select("cohort_date", "source", "day_number", "cohort_users", back.alias("active_users"), (back / F.col("cohort_users")).alias("retention"))
+
+
+def audience_flow(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per product and week (from Monday): users active, new, stayed, returned after a break, and those who left.
+
+    Products are 'feed', 'messenger' (senders only) and 'app' (either). Rows first collapse to one per user and
+    week; a user's neighbouring active weeks then tell how they came and whether they left.
+    """
+    week = F.to_date(F.date_trunc("week", "time")).alias("week")
+    seen = feed.select("user_id", week, F.lit(True).alias("feed")).distinct().unionByName(messages.select("user_id", week, F.lit(False).alias("feed")).distinct())
+    users = seen.groupBy("user_id", "week").agg(F.max("feed").alias("feed"), F.min("feed").alias("only_feed"))
+    products = F.array_compact(F.array(F.lit("app"), F.when(F.col("feed"), F.lit("feed")), F.when(~F.col("only_feed"), F.lit("messenger"))))
+    active = users.select("user_id", "week", F.explode(products).alias("product"))
+    by_week = Window.partitionBy("user_id", "product").orderBy("week")
+    active = active.withColumns({"before": F.lag("week").over(by_week), "after": F.lead("week").over(by_week)})
+    came = F.when(F.col("before").isNull(), "new_users").when(F.col("before") == F.date_sub("week", 7), "stayed").otherwise("returned")
+    next_week = F.date_add("week", 7)
+    leaves = F.when(F.col("after").isNull() | (F.col("after") > next_week), F.struct(next_week.alias("week"), F.lit("left_users").alias("event")))
+    events = active.select("product", F.inline(F.array_compact(F.array(F.struct("week", came.alias("event")), leaves))))
+    kinds = ["new_users", "stayed", "returned", "left_users"]
+    counts = events.groupBy("product", "week").agg(*[F.count_if(F.col("event") == k).alias(k) for k in kinds])
+    came_in = F.when(F.col("new_users") + F.col("stayed") + F.col("returned") > 0, F.col("week"))
+    weeks = Window.partitionBy(F.lit(0))  # over the few products
+    spans = counts.groupBy("product").agg(F.min(came_in).alias("first"), F.max(came_in).alias("last")).withColumn("last", F.max("last").over(weeks))
+    grid = spans.select("product", F.explode(F.sequence("first", "last", F.expr("interval 7 days"))).alias("week"))
+    full = grid.join(counts, ["product", "week"], "left").na.fill(0, kinds)
+    return full.select("product", "week", (F.col("new_users") + F.col("stayed") + F.col("returned")).alias("active_users"), *kinds)

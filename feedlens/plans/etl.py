@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import date_literal
-from feedlens.operators import etl
+from feedlens.operators import etl, log_quality
 from feedlens.operators.reports import between_days
 from feedlens.plans.defaults import ETL_DAY
-from feedlens.session import run_dir
+from feedlens.session import materialize, run_dir
 from feedlens.sources import sinks, tables
 
 USER_DAY_COLUMNS = ["event_date", "user_id", "gender", "age", "os", *etl.MEASURES]
@@ -82,6 +82,15 @@ def rollup_audit_run(spark: SparkSession, root: str) -> DataFrame:
     return etl.audit_rollup(tables.rollup_history(spark, root), expected)
 
 
+def log_quality_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily quality report of both logs. Their unusable rows go, as they are, to ``quarantine`` in the new folder ``out``."""
+    out, days = out or run_dir(spark, "log_quality"), []
+    for name, log in (("feed_actions", tables.feed_actions(spark, root)), ("message_actions", tables.message_actions(spark, root))):
+        log.where(log_quality.is_unusable(name)).write.parquet(f"{out}/quarantine/{name}")
+        days.append(log_quality.daily_quality(log, name))
+    return log_quality.quality_report(materialize(days[0].unionByName(days[1])))
+
+
 USER_DAY_SQL = """
 WITH f AS (
   SELECT CAST(time AS DATE) AS event_date, user_id,
@@ -164,3 +173,28 @@ SELECT COALESCE(x.event_date, d.event_date) AS event_date, COALESCE(loaded_rows,
        labels IS NOT NULL AND (COALESCE(repeated_rows, 0) > 0 OR labels > COALESCE(hit, 0) OR COALESCE(extra, 0) > 0 OR COALESCE(wrong, 0) > 0) AS needs_reload
 FROM x FULL JOIN d ON x.event_date = d.event_date
 """
+
+
+def _log_quality_sql(name: str, unusable: str, may_be_missing: list[str]) -> str:
+    missing = " OR ".join(f"{c} IS NULL" for c in may_be_missing)
+    mixed = " OR ".join(f"COUNT(DISTINCT {c}) > 1" for c in log_quality.ATTRIBUTES)
+    return f"""
+SELECT '{name}' AS log_name, d.date, COALESCE(all_rows, 0) AS all_rows, COALESCE(all_rows - different, 0) AS repeated_rows,
+       COALESCE(unusable_rows, 0) AS unusable_rows, COALESCE(incomplete_rows, 0) AS incomplete_rows, 96 - COALESCE(quarters, 0) AS silent_quarters,
+       COALESCE(mixed_users, 0) AS mixed_users
+FROM d
+LEFT JOIN (SELECT time::DATE AS date, COUNT(*) AS all_rows, COUNT(*) FILTER (WHERE {unusable}) AS unusable_rows,
+                  COUNT(*) FILTER (WHERE {missing}) AS incomplete_rows, COUNT(DISTINCT time_bucket(INTERVAL 15 MINUTE, time)) AS quarters
+           FROM {name} GROUP BY 1) a ON a.date = d.date
+LEFT JOIN (SELECT time::DATE AS date, COUNT(*) AS different FROM (SELECT DISTINCT * FROM {name}) GROUP BY 1) b ON b.date = d.date
+LEFT JOIN (SELECT date, COUNT(*) AS mixed_users FROM (SELECT time::DATE AS date, user_id FROM {name} GROUP BY 1, 2 HAVING {mixed}) GROUP BY 1) c ON c.date = d.date"""
+
+
+LOG_QUALITY_SQL = (
+    """
+WITH t AS (SELECT time FROM feed_actions UNION ALL SELECT time FROM message_actions),
+d AS (SELECT unnest(generate_series(MIN(time::DATE)::TIMESTAMP, MAX(time::DATE)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS date FROM t)"""
+    + _log_quality_sql("feed_actions", "action IS NULL OR action NOT IN ('view', 'like')", ["gender", "age", "city", "os", "post_id"])
+    + "\nUNION ALL"
+    + _log_quality_sql("message_actions", "receiver_id IS NULL", ["gender", "age", "city", "os"])
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as ex
+from feedlens.operators import health
 from feedlens.operators import hypothesis as ht
 from feedlens.operators import resampling as rs
 from feedlens.session import materialize, run_dir, stored
@@ -311,6 +312,15 @@ def linearized_test_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def experiment_health_run(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each experiment can be trusted: equal arms, equal kinds of users, nobody in both, equal CTR before the start."""
+    feed, pairs = tables.feed_actions(spark, root), tables.experiment_pairs(spark, root)
+    units = materialize(ex.profiled_units(feed, pairs))
+    checks = health.experiment_checks(units, ex.experiment_units(feed, health.period_before(pairs)), pairs)
+    none = F.when(F.col("check_name") == "both_arms", F.lit(0.0))  # nobody is in both arms of an experiment without units
+    return _every_experiment(checks, pairs, check_name=health.CHECKS).withColumn("statistic", F.coalesce("statistic", none))
+
+
 USER_METRICS_SQL = """
 WITH arms AS (
   SELECT exp_id, control_group AS exp_group, start_date, end_date FROM experiment_pairs
@@ -433,3 +443,34 @@ SELECT l.exp_id, l.exp_group, l.dimension, l.level, c.cut, c.pooled_low, c.poole
 FROM levels l JOIN u USING (exp_id, exp_group, user_id) JOIN chosen c USING (exp_id, exp_group)
 GROUP BY 1, 2, 3, 4, 5, 6, 7
 """
+
+# Without p-values, which SQL cannot express.
+EXPERIMENT_HEALTH_SQL = """
+WITH arms AS (
+  SELECT exp_id, 'c' AS arm, control_group AS exp_group, start_date, end_date FROM experiment_pairs
+  UNION ALL SELECT exp_id, 't', treatment_group, start_date, end_date FROM experiment_pairs),
+e AS (SELECT a.exp_id, a.arm, f.* FROM feed_actions f JOIN arms a ON f.exp_group = a.exp_group AND f.time::DATE BETWEEN a.start_date AND a.end_date),
+u AS (
+  SELECT exp_id, arm, user_id,
+         {first} FROM e GROUP BY 1, 2, 3),
+n AS (SELECT p.exp_id, COUNT(u.user_id) FILTER (WHERE arm = 'c') AS nc, COUNT(u.user_id) FILTER (WHERE arm = 't') AS nt FROM experiment_pairs p LEFT JOIN u ON u.exp_id = p.exp_id GROUP BY 1),
+l AS ({levels}),
+x AS (SELECT exp_id, dim, level, COUNT(*) FILTER (WHERE arm = 'c') AS c, COUNT(*) FILTER (WHERE arm = 't') AS t FROM l GROUP BY 1, 2, 3),
+q AS (SELECT exp_id, dim, COUNT(*) AS k, SUM(pow(c - (c + t) * nc / (nc + nt), 2) / nullif((c + t) * nc / (nc + nt), 0) + pow(t - (c + t) * nt / (nc + nt), 2) / nullif((c + t) * nt / (nc + nt), 0)) AS chi
+      FROM x JOIN n USING (exp_id) GROUP BY 1, 2),
+b AS (
+  SELECT a.exp_id, a.arm, f.user_id, COUNT(*) FILTER (WHERE action = 'like') / nullif(COUNT(*) FILTER (WHERE action = 'view'), 0) AS ctr
+  FROM feed_actions f JOIN arms a ON f.exp_group = a.exp_group AND f.time::DATE BETWEEN a.start_date - (a.end_date - a.start_date + 1)::INTEGER AND a.start_date - 1 GROUP BY 1, 2, 3),
+m AS (SELECT exp_id, COUNT(ctr) FILTER (WHERE arm = 'c') AS nc, COUNT(ctr) FILTER (WHERE arm = 't') AS nt, AVG(ctr) FILTER (WHERE arm = 'c') AS mc, AVG(ctr) FILTER (WHERE arm = 't') AS mt,
+             VAR_SAMP(ctr) FILTER (WHERE arm = 'c') AS vc, VAR_SAMP(ctr) FILTER (WHERE arm = 't') AS vt FROM b GROUP BY 1)
+SELECT exp_id, 'size' AS check_name, nc AS n_control, nt AS n_treatment, pow(nc - nt, 2) / nullif(nc + nt, 0) AS statistic FROM n
+UNION ALL SELECT exp_id, 'both_arms', nc, nt, (SELECT COUNT(*) FROM (SELECT user_id FROM u WHERE u.exp_id = n.exp_id GROUP BY 1 HAVING COUNT(DISTINCT arm) = 2)) FROM n
+UNION ALL SELECT n.exp_id, d.dim, nc, nt, CASE WHEN k > 1 AND nc > 0 AND nt > 0 THEN chi END
+FROM n CROSS JOIN (SELECT unnest({dims}) AS dim) d LEFT JOIN q ON q.exp_id = n.exp_id AND q.dim = d.dim
+UNION ALL SELECT n.exp_id, 'ctr_before', COALESCE(m.nc, 0), COALESCE(m.nt, 0), CASE WHEN m.nc >= 2 AND m.nt >= 2 THEN (mc - mt) / nullif(sqrt(vc / m.nc + vt / m.nt), 0) END
+FROM n LEFT JOIN m ON m.exp_id = n.exp_id
+""".format(
+    first=", ".join(f"first({c} ORDER BY time DESC, {c} NULLS LAST) AS {c}" for c in health.BALANCED),
+    levels=" UNION ALL ".join(f"SELECT exp_id, arm, '{c}' AS dim, COALESCE({c}::VARCHAR, '') AS level FROM u" for c in health.BALANCED),
+    dims=health.BALANCED,
+)

@@ -214,3 +214,25 @@ SELECT g.cohort_date, g.source, g.day_number::INTEGER AS day_number, cohort_user
        COALESCE(active, 0) / cohort_users AS retention
 FROM g LEFT JOIN n ON n.cohort_date = g.cohort_date AND n.source IS NOT DISTINCT FROM g.source AND n.day_number = g.day_number
 """
+
+
+def audience_flow_run(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly audience accounting of feed, messenger and the whole app, over the whole history."""
+    return reports.audience_flow(tables.feed_actions(spark, root), tables.message_actions(spark, root))
+
+
+AUDIENCE_FLOW_SQL = """
+WITH r AS (
+  SELECT 'feed' AS product, user_id, date_trunc('week', time)::DATE AS week FROM feed_actions
+  UNION SELECT 'messenger', user_id, date_trunc('week', time)::DATE FROM message_actions),
+a AS (SELECT * FROM r UNION SELECT 'app', user_id, week FROM r),
+f AS (SELECT product, user_id, MIN(week) AS first FROM a GROUP BY 1, 2),
+g AS (SELECT product, unnest(generate_series(MIN(week)::TIMESTAMP, (SELECT MAX(week) FROM a)::TIMESTAMP, INTERVAL 7 DAY))::DATE AS week FROM a GROUP BY 1),
+c AS (
+  SELECT a.product, a.week, COUNT(*) AS active_users, COUNT(*) FILTER (WHERE a.week = f.first) AS new_users, COUNT(p.user_id) AS stayed
+  FROM a JOIN f USING (product, user_id) LEFT JOIN a p ON p.product = a.product AND p.user_id = a.user_id AND p.week = a.week - 7
+  GROUP BY 1, 2)
+SELECT g.product, g.week, COALESCE(c.active_users, 0) AS active_users, COALESCE(c.new_users, 0) AS new_users, COALESCE(c.stayed, 0) AS stayed,
+       COALESCE(c.active_users - c.new_users - c.stayed, 0) AS returned, COALESCE(b.active_users, 0) - COALESCE(c.stayed, 0) AS left_users
+FROM g LEFT JOIN c ON c.product = g.product AND c.week = g.week LEFT JOIN c b ON b.product = g.product AND b.week = g.week - 7
+"""

@@ -32,6 +32,8 @@ CASES = [
     ("mon_alert_cooldown", monitoring.alert_cooldown, monitoring.ALERT_COOLDOWN_SQL),
     ("rollup_audit", etl.rollup_audit_run, etl.ROLLUP_AUDIT_SQL),
     ("retention", reporting.retention_run, reporting.RETENTION_SQL),
+    ("audience_flow", reporting.audience_flow_run, reporting.AUDIENCE_FLOW_SQL),
+    ("log_quality", etl.log_quality_run, etl.LOG_QUALITY_SQL),
     ("iqr_alert_run", monitoring.iqr_alert_run, monitoring.IQR_ALERT_RUN_SQL),
     ("mon_comparison_series", monitoring.comparison_series, monitoring.COMPARISON_SERIES_SQL),
 ]
@@ -47,6 +49,15 @@ def test_job_matches_sql(spark, root, name, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+def test_experiment_health_matches_sql(spark, root):
+    assert_same(experiments.experiment_health_run(spark, root).drop("p_value"), root, experiments.EXPERIMENT_HEALTH_SQL)
+
+
+def test_unusable_rows_are_kept_as_they_are(spark, root, scratch_dir):
+    report = etl.log_quality_run(spark, root, out=scratch_dir + "/out").groupBy("log_name").sum("unusable_rows").collect()
+    assert dict(map(tuple, report)) == {name: spark.read.parquet(f"{scratch_dir}/out/quarantine/{name}").count() for name in ("feed_actions", "message_actions")}
+
+
 def test_top_posts_csv_matches_sql(spark, root, scratch_dir):
     df = reporting.top_posts(spark, root, csv_path=os.path.join(scratch_dir, "top.csv"))
     assert_same(df, root, reporting.TOP_POSTS_SQL)

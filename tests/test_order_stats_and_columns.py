@@ -109,3 +109,11 @@ def test_histogram_bins_follow_their_edges(spark):
     inside = lambda r: sum(r.bin_low <= i / 50 < r.bin_high or (r.bin == 49 and i == 50) for i in range(51))
     assert [r.users for r in rows] == [inside(r) for r in rows] and sum(r.users for r in rows) == 51
     assert next(r.users for r in rows if r.bin == 29) == 1
+
+
+def test_chi_square_tail_has_its_tabled_values(spark):
+    from feedlens.functions.distributions import chi_square_upper_tail
+
+    rows = spark.createDataFrame([(3.841459, 1), (11.070498, 5), (0.0, 3), (None, 1), (1.0, 0)], "x double, df int")
+    got = [r[0] for r in rows.select(chi_square_upper_tail(rows.x, rows.df)).collect()]
+    assert [None if p is None else round(p, 6) for p in got] == [0.05, 0.05, 1.0, None, None]

@@ -108,18 +108,20 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def labelled_windows(docs: DataFrame, per_language: int = 3000, seed: int = 5) -> list[tuple[str, str]]:
-    """(language, piece of text) pairs: about ``per_language`` texts of each language, by a hash of the text.
+    """(language, piece of text) pairs: about ``per_language`` different texts of each language, by a hash of the text.
 
     A piece has up to WINDOW characters from a hashed place in its text, a quarter of the pieces
-    fewer, since short texts are to be recognized as well. Only this sample reaches the driver.
+    fewer, since short texts are to be recognized as well. A repeated text counts once. Only this sample
+    reaches the driver.
     """
     docs = docs.where("lang is not null and text rlike '\\\\p{L}'")
-    counts = docs.groupBy("lang").count()
+    counts = docs.select("lang", F.xxhash64("text").alias("text")).distinct().groupBy("lang").count()
     h = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30))
     room = F.greatest(F.length("text") - WINDOW, F.lit(0))
     size = F.when(h % 4 == 0, 8 + h % 90).otherwise(WINDOW)
     sampled = docs.join(F.broadcast(counts), "lang").where(h < F.lit(float(1 << 30)) * per_language / F.col("count"))
-    return [(r.lang, r.piece) for r in sampled.select("lang", F.substring("text", (h % (room + 1) + 1).cast("int"), size.cast("int")).alias("piece")).collect()]
+    pieces = sampled.select("lang", F.substring("text", (h % (room + 1) + 1).cast("int"), size.cast("int")).alias("piece")).distinct()
+    return [(r.lang, r.piece) for r in pieces.collect()]
 
 
 def train(pairs: list[tuple[str, str]], **options) -> ByteNetwork | None:

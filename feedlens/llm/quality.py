@@ -100,14 +100,17 @@ def signs_of_trouble(m: Column) -> Column:
 def host_rates(judged: DataFrame, host: str) -> DataFrame:
     """Per host the share of troubled documents, shrunk with a beta prior fitted to all hosts.
 
-    The prior has the mean and variance of the hosts' own shares (method of moments), so a host
-    with few documents stays near the usual share and a large one keeps its own. A null host is
-    a host of its own. When all hosts have the same share the prior counts as 100 documents.
+    The prior has the mean of the hosts' own shares and their variance beyond what chance alone gives hosts
+    of their sizes (method of moments), so a host with few documents stays near the usual share and a
+    large one keeps its own. A null host is a host of its own. When hosts differ by no more than chance the
+    prior counts as 100 documents.
     """
     hosts = judged.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("troubled").cast("long")).alias("bad"))
     share = F.col("bad") / F.col("n")
-    usual = hosts.agg((F.sum("bad") / F.sum("n")).alias("mean"), F.coalesce(F.var_pop(share), F.lit(0.0)).alias("var"))
-    weight = F.when(F.col("var") > 0, F.greatest(F.lit(1.0), F.least(F.lit(100.0), F.col("mean") * (1 - F.col("mean")) / F.col("var") - 1))).otherwise(100.0)
+    usual = hosts.agg((F.sum("bad") / F.sum("n")).alias("mean"), F.var_pop(share).alias("var"), F.avg(1 / F.col("n")).alias("chance"))
+    spread = F.col("mean") * (1 - F.col("mean"))
+    between = F.try_divide(F.col("var") - spread * F.col("chance"), 1 - F.col("chance"))
+    weight = F.when(between > 0, F.greatest(F.lit(1.0), F.least(F.lit(100.0), spread / between - 1))).otherwise(100.0)
     return hosts.join(F.broadcast(usual)).select("host", ((F.col("bad") + F.col("mean") * weight) / (F.col("n") + weight)).alias("host_rate"))
 
 

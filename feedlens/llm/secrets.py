@@ -42,9 +42,9 @@ def base_spans(text: Column) -> dict[str, Column]:
     return spans
 
 
-def _pair(text: Column, i: Column) -> Column:
-    code = lambda at: F.least(F.greatest(F.ascii(F.substring(text, at, F.lit(1))) - FIRST, F.lit(0)), F.lit(SYMBOLS - 1))
-    return code(i) * SYMBOLS + code(i + 1)
+def _codes(text: Column) -> Column:
+    """The characters of a text as numbers below SYMBOLS; the text is cut up once, however long it is."""
+    return F.transform(F.split(text, ""), lambda c: F.least(F.greatest(F.ascii(c) - FIRST, F.lit(0)), F.lit(SYMBOLS - 1)))
 
 
 def labelled_samples(docs: DataFrame, rows: int = 4000, seed: int = 3) -> DataFrame:
@@ -78,8 +78,9 @@ def learn_ratios(samples: DataFrame) -> Column:
     Each model counts transitions in its samples, with one observation added for every pair. The table has
     one entry per pair of characters, whatever the size of the samples.
     """
-    at = F.sequence(F.lit(1), F.length("text") - 1)
-    pairs = samples.where("length(text) > 1").select("random", F.explode(F.transform(at, lambda i: _pair(F.col("text"), i))).alias("pair"))
+    codes = samples.where("length(text) > 1").select("random", _codes(F.col("text")).alias("codes"))
+    neighbours = F.arrays_zip(F.slice("codes", 1, F.size("codes") - 1).alias("a"), F.slice("codes", 2, F.size("codes") - 1).alias("b"))
+    pairs = codes.select("random", F.inline(neighbours)).select("random", (F.col("a") * SYMBOLS + F.col("b")).alias("pair"))
     counts = pairs.groupBy("pair").pivot("random", [True, False]).count().toDF("pair", "r", "w").fillna(0)
     by_pair = {row.pair: (row.r, row.w) for row in counts.collect()}
     sums = [[1.0 * SYMBOLS, 1.0 * SYMBOLS] for _ in range(SYMBOLS)]
@@ -106,8 +107,11 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio:
     found = docs.withColumn(name, F.struct(base.alias("base"), found_spans(text, "random", TOKEN).alias("tokens")))
 
     def random(s: Column) -> Column:
-        at = F.sequence(F.lit(1), F.length(s["value"]) - 1)
-        return F.aggregate(at, F.lit(0.0), lambda total, i: total + F.get(table, _pair(s["value"], i))) >= least_ratio
+        begin = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("total"))
+        add = lambda so_far, code: F.struct(
+            code.alias("last"), (so_far["total"] + F.coalesce(F.get(table, so_far["last"] * SYMBOLS + code), F.lit(0.0))).alias("total")
+        )
+        return F.aggregate(_codes(s["value"]), begin, add, lambda end: end["total"]) >= least_ratio
 
     known = F.col(f"{name}.base")
     free = lambda s: ~F.exists(known, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))

@@ -1,10 +1,10 @@
 """Streaming 15-minute feed and messenger metrics, emitted once per bucket when it closes.
 
-Both logs are read as streams, tagged and unioned. A first stateful aggregate keeps one small
-state row per (bucket, log, user); a second, chained on the first one's window, turns those into
-the bucket's metrics. Both run in append mode under the slower log's watermark, so a bucket is
-written once, after both logs have passed its end by ``delay``; exact distinct users never need a set
-per bucket in state.
+Both logs are read as streams, tagged and unioned. A first stateful aggregate keeps the distinct users
+of each (bucket, log) in ``USER_GROUPS`` sets, 8 bytes per user instead of a state row each, so the
+state of a long replay fits in memory and no set grows large; a second, chained on the first one's
+window, adds these up to the bucket's metrics. Both run in append mode under the slower log's
+watermark, so a bucket is written once, after both logs have passed its end by ``delay``.
 
 Watermarks need an instant type, while the logs carry wall-clock times. The wall clock is mapped
 to the instant with the same digits in UTC (and back), which is exact whatever the session zone.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import epoch_micros, from_epoch_micros, hour_minute, ratio
 
 BUCKET = "15 minutes"
+USER_GROUPS = 64
 
 
 def wall_to_instant(c: str) -> F.Column:
@@ -54,14 +55,16 @@ def tagged_events(feed: DataFrame, messages: DataFrame, delay: str) -> DataFrame
 def closed_buckets(feed: DataFrame, messages: DataFrame, delay: str = "3 days") -> DataFrame:
     """Streaming DataFrame of bucket metrics in append mode: the batch bucket table's columns and ``n_rows``, the log rows counted."""
     ev = tagged_events(feed, messages, delay)
-    per_user = ev.groupBy(F.window("ev", BUCKET).alias("w"), "log", "user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("views").alias("views"), F.sum("likes").alias("likes")
-    )
-    per_bucket = per_user.groupBy(F.window(F.window_time("w"), BUCKET).alias("b")).agg(
-        F.count_if(F.col("log") == "feed").alias("users_feed"),
+    group = F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("user_group")
+    per_group = ev.groupBy(F.window("ev", BUCKET).alias("w"), "log", group).agg(
+        F.collect_set("user_id").alias("ids"), F.max(F.col("user_id").isNull().cast("int")).alias("unnamed"),
+        F.count(F.lit(1)).alias("n"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+    ).withColumn("users", F.size("ids") + F.col("unnamed"))
+    per_bucket = per_group.groupBy(F.window(F.window_time("w"), BUCKET).alias("b")).agg(
+        F.sum(F.when(F.col("log") == "feed", F.col("users"))).alias("users_feed"),
         F.sum(F.when(F.col("log") == "feed", F.col("views"))).alias("views"),
         F.sum(F.when(F.col("log") == "feed", F.col("likes"))).alias("likes"),
-        F.count_if(F.col("log") == "messages").alias("users_messenger"),
+        F.sum(F.when(F.col("log") == "messages", F.col("users"))).alias("users_messenger"),
         F.sum(F.when(F.col("log") == "messages", F.col("n"))).alias("messages"),
         F.sum("n").alias("n_rows"),
     )

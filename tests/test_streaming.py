@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import seasonal
 from feedlens.plans import monitoring as M
 from feedlens.sources import tables
-from feedlens.streaming import jobs
+from feedlens.streaming import buckets, jobs
 from tests.oracle import assert_same
 
 
@@ -177,3 +177,23 @@ def test_a_continuous_run_returns_its_query(spark, sf0001):
         assert query.isActive
     finally:
         query.stop()
+
+
+def _one_hour_of_logs(spark, folder, users):
+    """Both logs with one row per user and quarter hour of the hour from 2026-12-01 10:00, and a feed row a day later."""
+    rows = spark.range(users * 4).select(
+        (F.col("id") % users).alias("user_id"), F.lit("view").alias("action"), F.lit("iOS").alias("os"),
+        F.expr(f"timestamp_ntz'2026-12-01 10:00:00' + make_dt_interval(0, 0, 15 * cast(id / {users} as int))").alias("time"),
+    )
+    rows.write.parquet(f"{folder}/message_actions.parquet")
+    rows.unionByName(rows.limit(1).withColumn("time", F.expr("timestamp_ntz'2026-12-02 10:00:00'"))).write.parquet(f"{folder}/feed_actions.parquet")
+
+
+def test_bucket_state_does_not_keep_a_row_per_user(spark, scratch_dir):
+    _one_hour_of_logs(spark, scratch_dir, 3000)
+    logs = [tables.stream_table(spark, scratch_dir, name) for name in ("feed_actions", "message_actions")]
+    closed = buckets.closed_buckets(*logs, "0 seconds").writeStream.format("memory").queryName("closed_hour")
+    query = closed.option("checkpointLocation", f"{scratch_dir}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert 0 < max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) <= 9 * buckets.USER_GROUPS
+    assert {(r.users_feed, r.users_messenger, r.views, r.messages) for r in spark.table("closed_hour").collect()} == {(3000, 3000, 3000, 3000)}

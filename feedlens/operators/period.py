@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import bucket_start, is_action, ratio, ts_literal
@@ -69,18 +69,32 @@ def _level_counts(
     """(keys, slice, group_level, users, counted...) for every level with rows, from one aggregate per user.
 
     Each level has its own counters beside the others, so no row is copied per level. Rows are counted
-    per quarter hour ``ts`` and user; ``windows`` then copies these counts, not the rows, into the windows
-    (``keys``) that they belong to, where a user of several quarter hours still counts once.
+    per quarter hour ``ts`` and user, then per quarter hour; ``windows`` copies only these few totals into
+    the windows (``keys``) that they belong to. There a user of several quarter hours counts in the last of
+    them: ``rest`` says how many minutes of the window follow, and who comes back in them is left out.
     """
     levels = _levels(DEFAULT_SLICES if slices is None else slices)
     conditions = {"rows": F.lit(True), **counted}
     cells = {f"{name}_{i}": within & c for i, (_, _, within) in enumerate(levels) for name, c in conditions.items()}
     users = rows.groupBy("ts", "user_id").agg(*[F.count_if(c).alias(cell) for cell, c in cells.items()])
-    if windows is not None:
-        users = windows(users).groupBy(*keys, "user_id").agg(*[F.sum(cell).alias(cell) for cell in cells])
-    sums = users.groupBy(*keys).agg(
-        *[F.count_if(F.col(f"rows_{i}") > 0).alias(f"users_{i}") for i in range(len(levels))], *[F.sum(cell).alias(cell) for cell in cells]
-    )
+    here = [F.col(f"rows_{i}") > 0 for i in range(len(levels))]
+    totals = [F.sum(cell).alias(cell) for cell in cells]
+    if windows is None:
+        sums = users.groupBy(*keys).agg(*[F.count_if(c).alias(f"users_{i}") for i, c in enumerate(here)], *totals)
+    else:
+        # A user has one row per quarter hour, so the next two rows hold all that can follow within 30 minutes.
+        following = Window.partitionBy("user_id").orderBy("ts").rowsBetween(1, 2)
+        users = users.select("*", *[F.min(F.when(c, F.col("ts"))).over(following).alias(f"next_{i}") for i, c in enumerate(here)])
+        last = {
+            f"users_{i}_{rest}": c & F.coalesce(F.col(f"next_{i}") > F.timestamp_add("MINUTE", F.lit(rest), F.col("ts")), F.lit(True))
+            for i, c in enumerate(here) for rest in (0, 15, 30)
+        }
+        quarters = windows(users.groupBy("ts").agg(*[F.count_if(c).alias(name) for name, c in last.items()], *totals))
+        found = [
+            F.sum(F.when(F.col("rest") == 0, F.col(f"users_{i}_0")).when(F.col("rest") == 15, F.col(f"users_{i}_15")).otherwise(F.col(f"users_{i}_30"))).alias(f"users_{i}")
+            for i in range(len(levels))
+        ]
+        sums = quarters.groupBy(*keys).agg(*found, *totals)
     by_level = [
         F.struct(F.lit(name).alias("slice"), F.lit(level).alias("group_level"), *[F.col(f"{c}_{i}").alias(c) for c in ("users", *conditions)])
         for i, (name, level, _) in enumerate(levels)
@@ -177,17 +191,18 @@ def _period_rows(df: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFr
     return df.where(inside & (F.hour("time") >= 1)).withColumn("ts", bucket_start("time"))
 
 
-def _anchor_windows(users: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+def _anchor_windows(quarters: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
     """Counts per quarter hour, once for every (anchor, period) that the quarter hour belongs to.
 
     A quarter hour is period 0 of the anchor with its own time; in period d (1 or 7) it belongs to the
-    anchors d days later and to their neighbours 15 minutes before and after.
+    anchors d days later and to their neighbours 15 minutes before and after. ``rest`` is the number of
+    minutes of the window that follow the quarter hour.
     """
-    tags = [F.struct(F.col("ts").alias("anchor"), F.lit(0).alias("period"))]
+    tags = [F.struct(F.col("ts").alias("anchor"), F.lit(0).alias("period"), F.lit(0).alias("rest"))]
     for d in (1, 7):
         for off in (-15, 0, 15):
-            tags.append(F.struct(F.timestamp_add("MINUTE", F.lit(d * 24 * 60 + off), F.col("ts")).alias("anchor"), F.lit(d).alias("period")))
-    return users.select("*", F.inline(F.array(*tags))).where(F.col("anchor").between(ts_literal(first), ts_literal(last)))
+            tags.append(F.struct(F.timestamp_add("MINUTE", F.lit(d * 24 * 60 + off), F.col("ts")).alias("anchor"), F.lit(d).alias("period"), F.lit(off + 15).alias("rest")))
+    return quarters.select("*", F.inline(F.array(*tags))).where(F.col("anchor").between(ts_literal(first), ts_literal(last)))
 
 
 def _level_grid(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -71,6 +71,12 @@ def closed_buckets(feed: DataFrame, messages: DataFrame, delay: str = "3 days")
     return finish(per_bucket.withColumn("ts", instant_to_wall(F.col("b.start"))).drop("b"))
 
 
+def closed_bucket_starts(feed: DataFrame, messages: DataFrame, delay: str = "3 days") -> DataFrame:
+    """Streaming DataFrame of the start ``ts`` of each bucket once it closes; its state is one row per open bucket."""
+    open_buckets = tagged_events(feed, messages, delay).groupBy(F.window("ev", BUCKET).alias("b")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return open_buckets.select(instant_to_wall(F.col("b.start")).alias("ts"))
+
+
 def finish(df: DataFrame) -> DataFrame:
     z = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["users_feed", "views", "likes", "users_messenger", "messages", "n_rows"]]
     return df.select("ts", *z).select(

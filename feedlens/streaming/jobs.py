@@ -28,7 +28,7 @@ from feedlens.session import materialize, run_dir
 from feedlens.sources import tables
 from feedlens.sources.schemas import ALERT_LOG_KEY
 from feedlens.sources.sinks import path_exists
-from feedlens.streaming.buckets import closed_buckets
+from feedlens.streaming.buckets import closed_bucket_starts, closed_buckets
 
 DEFAULT_DELAY = "3 days"
 BUCKET_SCHEMA = (
@@ -300,8 +300,7 @@ def stream_period_alerts(
         store.append(spark.read.parquet(f"{base}/verdicts/batch={name}"))
 
     writer = (
-        closed_buckets(feed_s, messages_s, delay)
-        .select("ts")
+        closed_bucket_starts(feed_s, messages_s, delay)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{base}/_checkpoint")
         .outputMode("append")

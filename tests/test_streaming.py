@@ -197,3 +197,25 @@ def test_bucket_state_does_not_keep_a_row_per_user(spark, scratch_dir):
     query.awaitTermination()
     assert 0 < max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) <= 9 * buckets.USER_GROUPS
     assert {(r.users_feed, r.users_messenger, r.views, r.messages) for r in spark.table("closed_hour").collect()} == {(3000, 3000, 3000, 3000)}
+
+
+def test_anchor_clock_keeps_one_state_row_per_bucket(spark, scratch_dir):
+    _one_hour_of_logs(spark, scratch_dir, 3000)
+    logs = [tables.stream_table(spark, scratch_dir, name) for name in ("feed_actions", "message_actions")]
+    closed = buckets.closed_bucket_starts(*logs, "0 seconds").writeStream.format("memory").queryName("closed_starts")
+    query = closed.option("checkpointLocation", f"{scratch_dir}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]) == 5
+    assert sorted(r.ts.minute for r in spark.table("closed_starts").collect()) == [0, 15, 30]
+
+
+def test_period_windows_are_totalled_before_they_are_copied(spark, scratch_dir):
+    from feedlens.operators import period
+
+    _one_hour_of_logs(spark, scratch_dir, 50)
+    logs = [tables.read_table(spark, scratch_dir, name) for name in ("feed_actions", "message_actions")]
+    values = period.period_values(*logs, dt.datetime(2026, 12, 2, 9, 45), dt.datetime(2026, 12, 2, 11))
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("user_id" in line for line in plan.splitlines() if "Generate inline" in line)
+    users = {r.anchor.strftime("%H:%M"): r.day_1_value for r in values.where("metric = 'users_feed' and group_level = 'iOS'").collect()}
+    assert users == {"09:45": 50 / 3, "10:00": 50 / 3, "10:15": 50 / 3, "10:30": 50 / 3, "10:45": 50 / 3, "11:00": 50 / 3}

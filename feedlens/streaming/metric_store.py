@@ -20,6 +20,7 @@ from feedlens.operators.period import OS_LEVELS
 from feedlens.sources import tables
 
 QUARTER, DAY = "15 minutes", "day"
+FILES_PER_DAY = 16
 MEASURES = ["views", "likes", "messages"]
 
 
@@ -36,17 +37,33 @@ def _user_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def add_up(user_counts: DataFrame) -> DataFrame:
-    """(grain, ts, slice, group_level) with the metrics of both logs, from counts per user of one batch or several."""
-    total = F.struct(F.lit("total").alias("slice"), F.lit("total").alias("group_level"))
-    own = F.struct(F.lit("os").alias("slice"), F.col("os").alias("group_level"))
-    grains = F.array(F.struct(F.lit(QUARTER).alias("grain"), "ts"), F.struct(F.lit(DAY).alias("grain"), F.date_trunc("day", "ts").cast("timestamp_ntz").alias("ts")))
-    sums = [F.sum(m).alias(m) for m in MEASURES]
-    once = user_counts.groupBy("log", "ts", "user_id", "os").agg(*sums)
-    spread = once.select("log", "user_id", *MEASURES, F.inline(grains), F.when(F.col("os").isNull(), F.array(total)).otherwise(F.array(total, own)).alias("levels"))
-    keys = ["grain", "ts", "slice", "group_level"]
-    users = spread.select("log", "user_id", *MEASURES, "grain", "ts", F.inline("levels")).groupBy(*keys, "log", "user_id").agg(*sums)
-    counted = users.groupBy(*keys).agg(F.count_if(F.col("log") == "feed").alias("users_feed"), F.count_if(F.col("log") == "messages").alias("users_msg"), *sums)
-    return counted.select(*keys, "users_feed", "views", "likes", "users_msg", "messages")
+    """(grain, ts, slice, group_level) with the metrics of both logs, from counts per user of one batch or several.
+
+    Every level has its own counters beside the others, and only totals are turned into rows per level, so
+    no user's counts are copied.
+    """
+    levels = [("total", "total", F.lit(True)), *[("os", os, F.coalesce(F.col("os") == os, F.lit(False))) for os in OS_LEVELS]]
+    cells = {f"{m}_{i}": F.when(within, F.col(m)).otherwise(0) for i, (_, _, within) in enumerate(levels) for m in MEASURES}
+    cells |= {f"rows_{i}": within.cast("long") for i, (_, _, within) in enumerate(levels)}
+    # Few counts share a key before the shuffle, so they are dealt out first instead of filling a table per file read.
+    users = user_counts.repartition("ts", "user_id").groupBy("ts", "user_id", "log").agg(*[F.sum(c).alias(name) for name, c in cells.items()])
+    sums = [F.sum(name).alias(name) for name in cells]
+    days = users.groupBy(F.date_trunc("day", "ts").cast("timestamp_ntz").alias("ts"), "user_id", "log").agg(*sums)
+
+    def per_level(counts: DataFrame, grain: str) -> DataFrame:
+        present = {
+            f"{name}_{i}": F.count_if((F.col("log") == log) & (F.col(f"rows_{i}") > 0))
+            for i in range(len(levels)) for name, log in (("users_feed", "feed"), ("users_msg", "messages"))
+        }
+        totals = counts.groupBy("ts").agg(*[c.alias(name) for name, c in present.items()], *sums)
+        columns = ["users_feed", "views", "likes", "users_msg", "messages"]
+        rows = [
+            F.struct(F.lit(name).alias("slice"), F.lit(level).alias("group_level"), *[F.col(f"{c}_{i}").alias(c) for c in columns])
+            for i, (name, level, _) in enumerate(levels)
+        ]
+        return totals.select(F.lit(grain).alias("grain"), "ts", F.inline(F.array(*rows))).where("users_feed + users_msg > 0")
+
+    return per_level(users, QUARTER).unionByName(per_level(days, DAY))
 
 
 def extend_metric_store(spark: SparkSession, root: str, store: str, files_per_batch: int | None = None) -> None:
@@ -56,7 +73,9 @@ def extend_metric_store(spark: SparkSession, root: str, store: str, files_per_ba
         feed, messages = batch.where("log = 'feed'"), batch.where("log = 'messages'")
         path = f"{store}/user_counts/batch={number}"
         counts = _user_counts(feed, messages).withColumn("date", F.to_date("ts"))
-        counts.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
+        # A day is written by several tasks, since one would have to sort all users of the day.
+        spread = counts.repartition("date", F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_DAY)))
+        spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
         days = [r.date for r in spark.read.schema(counts.schema).parquet(path).select("date").distinct().collect()]
         if days:
             touched = spark.read.schema(counts.schema).parquet(f"{store}/user_counts").where(F.col("date").isin(days))

@@ -45,3 +45,18 @@ def test_a_stopped_run_counts_nothing_twice(spark, sf0001, scratch_dir, monkeypa
             metric_store.extend_metric_store(spark, logs, store)
     metric_store.extend_metric_store(spark, logs, store)
     assert_same(metric_store.stored_metrics(spark, store), sf0001, monitoring.METRIC_STORE_SQL)
+
+
+def test_counts_of_users_are_not_copied_per_level(spark):
+    schema = "log string, ts timestamp_ntz, user_id long, os string, views long, likes long, messages long"
+    at = lambda minute: dt.datetime(2026, 12, 1, 10, minute)
+    rows = [("feed", at(0), 1, "iOS", 2, 1, 0), ("feed", at(0), 1, None, 1, 0, 0), ("feed", at(15), 1, "iOS", 1, 0, 0), ("messages", at(15), 2, None, 0, 0, 3)]
+    metrics = metric_store.add_up(spark.createDataFrame(rows, schema))
+    plan = metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("user_id" in line for line in plan.splitlines() if "Generate inline" in line)
+    found = {(r.grain, r.ts.minute, r.group_level): (r.users_feed, r.views, r.likes, r.users_msg, r.messages) for r in metrics.collect()}
+    assert found == {
+        ("15 minutes", 0, "total"): (1, 3, 1, 0, 0), ("15 minutes", 0, "iOS"): (1, 2, 1, 0, 0),
+        ("15 minutes", 15, "total"): (1, 1, 0, 1, 3), ("15 minutes", 15, "iOS"): (1, 1, 0, 0, 0),
+        ("day", 0, "total"): (1, 4, 1, 1, 3), ("day", 0, "iOS"): (1, 3, 1, 0, 0),
+    }

@@ -1,17 +1,21 @@
 """Per-user daily activity and its rollup by gender, age and OS.
 
-Each log is first reduced on its own: feed rows to one row per user-day and set of attributes, messages to
-one row per day, sender and receiver. One aggregate over both then makes the user-days, without a join.
+Each log is first reduced on its own: both to one row per user-day and set of attributes, messages also to
+one row per day, sender and receiver. One aggregate over all of these then makes the user-days, without a join.
 Attributes come from the user's latest row of the day (feed first, then sent messages), picked with a
-``min`` over a struct, which is an ordinary partial aggregate even for accounts with millions of rows.
+``min`` over a struct. That aggregate sorts its rows, so it only gets the reduced ones, spread over all
+shuffle partitions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import count_action, newest_first
+from feedlens.session import spread_by
 
 MEASURES = ["views", "likes", "messages_sent", "users_sent", "messages_received", "users_received"]
 DIMENSIONS = ["gender", "age", "os"]
@@ -33,30 +37,26 @@ def _latest_attributes() -> Column:
 def user_day(feed: DataFrame, messages: DataFrame, unknown: tuple[int, int, str] = (0, 0, "")) -> DataFrame:
     """event_date, user_id, gender, age, os and the six activity measures per active user-day."""
     day = F.to_date("time").alias("event_date")
-    # Feed rows first collapse to one row per user-day and attribute combination with plain
-    # counts and the latest time (a hash aggregate on the raw rows); only those few combinations
-    # per user-day then go through the struct minimum, which picks the latest row's attributes.
-    combos = feed.groupBy(day, "user_id", "gender", "age", "os").agg(
-        count_action("view").alias("_v"), count_action("like").alias("_l"), F.max("time").alias("time")
-    )
-    f = combos.select("event_date", "user_id", F.col("_v").alias("views"), F.col("_l").alias("likes"), _latest_attributes().alias("fa"))
+    # Raw rows of both logs only go through hash aggregates with plain counts and the latest time. The few
+    # combinations of attributes per user-day that are left then go through the struct minimum, which sorts them.
+    attributes = [day, "user_id", "gender", "age", "os"]
+    viewed = feed.groupBy(*attributes).agg(count_action("view").alias("views"), count_action("like").alias("likes"), F.max("time").alias("time"))
+    wrote = messages.groupBy(*attributes).agg(F.max("time").alias("time"))
     # A pair of sender and receiver counts for both: as sent for the one and as received for the other.
-    pairs = messages.groupBy(day, F.col("user_id").alias("sender"), "receiver_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(_latest_attributes()).alias("_a")
-    )
-    known, none = F.col("receiver_id").isNotNull(), F.lit(0).cast("long")
-    sides = F.array(
-        F.struct(
-            F.col("sender").alias("user_id"), F.when(known, F.col("_n")).otherwise(0).alias("messages_sent"), known.cast("long").alias("users_sent"),
-            none.alias("messages_received"), none.alias("users_received"), F.col("_a").alias("ma"),
-        ),
-        F.when(known, F.struct(
-            F.col("receiver_id").alias("user_id"), none.alias("messages_sent"), none.alias("users_sent"),
-            F.col("_n").alias("messages_received"), F.lit(1).cast("long").alias("users_received"), F.when(F.lit(False), F.col("_a")).alias("ma"),
-        )),
-    )
-    talked = pairs.select("event_date", F.inline(F.array_compact(sides)))
-    users = f.unionByName(talked, allowMissingColumns=True).groupBy("event_date", "user_id").agg(
+    talks = messages.where("receiver_id is not null").select(day, F.col("user_id").alias("sender"), "receiver_id")
+    pairs = spread_by(talks, *talks.columns).groupBy(*talks.columns).agg(F.count(F.lit(1)).alias("_n"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    sides = F.array(*[
+        F.struct(F.col(user).alias("user_id"), *[n.alias(c) for n, c in zip(counts, MEASURES[2:])])
+        for user, counts in (("sender", (F.col("_n"), one, none, none)), ("receiver_id", (none, none, F.col("_n"), one)))
+    ])
+    parts = [
+        viewed.select("event_date", "user_id", "views", "likes", _latest_attributes().alias("fa")),
+        wrote.select("event_date", "user_id", _latest_attributes().alias("ma")),
+        pairs.select("event_date", F.inline(sides)),
+    ]
+    rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    users = spread_by(rows, "event_date", "user_id").groupBy("event_date", "user_id").agg(
         *[F.sum(c).alias(c) for c in MEASURES], F.min("fa").alias("fa"), F.min("ma").alias("ma")
     )
     g0, a0, o0 = unknown

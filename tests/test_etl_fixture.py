@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from feedlens.operators import etl
 
 T = dt.datetime(2026, 12, 4, 10, 0)
@@ -49,3 +51,13 @@ def test_rollup_dimensions_share_totals(spark):
             t[i] += r[c]
     assert totals["gender"] == totals["age"] == totals["os"]
     assert {r["dimension_value"] for r in roll if r["dimension"] == "os"} == {"iOS", "Android", ""}
+
+
+def test_user_days_stay_spread_over_all_shuffle_partitions(spark):
+    rows = spark.range(400).select(
+        (F.col("id") % 100).alias("user_id"), ((F.col("id") + 1) % 100).alias("receiver_id"), F.lit("view").alias("action"),
+        F.lit(T).cast("timestamp_ntz").alias("time"), F.lit(1).alias("gender"), (F.col("id") % 2).cast("int").alias("age"), F.lit("iOS").alias("os"),
+    )
+    days = etl.user_day(rows, rows)
+    assert days.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {tuple(r) for r in days.select("views", "messages_sent", "users_sent", "messages_received", "users_received").collect()} == {(4, 4, 1, 4, 1)}

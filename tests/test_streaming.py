@@ -136,23 +136,33 @@ def test_a_log_read_ahead_of_the_other_loses_no_rows(spark, sf0001, scratch_dir)
     assert streamed == batch
 
 
-def test_rows_behind_the_watermark_correct_their_buckets(spark, sf0001, scratch_dir):
+def _with_late_rows(source, target):
+    """Copy both logs with every tenth row last, up to five weeks late, in two files."""
     import pyarrow.parquet as pq
 
     for name in ("feed_actions", "message_actions"):
-        os.makedirs(f"{scratch_dir}/{name}.parquet")
-        table = pq.read_table(f"{sf0001}/{name}.parquet").sort_by("time")
-        # Every tenth row comes last, up to five weeks late, in two files.
+        os.makedirs(f"{target}/{name}.parquet")
+        table = pq.read_table(f"{source}/{name}.parquet").sort_by("time")
         late = [i for i in range(table.num_rows) if i % 10 == 0]
         parts = [table.take([i for i in range(table.num_rows) if i % 10]), table.take(late[::2]), table.take(late[1::2])]
         for i, part in enumerate(parts):
-            pq.write_table(part, f"{scratch_dir}/{name}.parquet/part-{i}.parquet")
-            os.utime(f"{scratch_dir}/{name}.parquet/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+            pq.write_table(part, f"{target}/{name}.parquet/part-{i}.parquet")
+            os.utime(f"{target}/{name}.parquet/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_rows_behind_the_watermark_correct_their_buckets(spark, sf0001, scratch_dir):
+    _with_late_rows(sf0001, scratch_dir)
     out = jobs.stream_bucket_metrics(spark, scratch_dir, out_dir=f"{scratch_dir}/run", delay="1 hour", max_files_per_trigger=1)
     _same(out, seasonal.bucket_metrics(tables.feed_actions(spark, scratch_dir), tables.message_actions(spark, scratch_dir)))
     assert os.path.exists(f"{scratch_dir}/run/corrections")
 
 
+def test_buckets_are_judged_with_the_late_rows_in_the_logs(spark, sf0001, scratch_dir):
+    _with_late_rows(sf0001, scratch_dir)
+    out = jobs.stream_iqr_alerts(spark, scratch_dir, out_dir=f"{scratch_dir}/run", delay="1 hour", max_files_per_trigger=1)
+    _same(out, M.iqr_backtest(spark, scratch_dir))
+
+
 def test_late_candidates_change_the_decisions_after_them(spark, scratch_dir):
     schema = "time timestamp_ntz, slice string, group_level string, metric string, day_0_value double, day_1_value double, day_7_value double, day_1_diff double, day_7_diff double"
     row = lambda hour: (dt.datetime(2026, 12, 1, hour), "total", "total", "views", 1.0, 9.0, 9.0, 0.9, 0.9)

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 PART = 1 << 18  # characters
-CUT = re.compile(r"(?<=\S)\x20(?=\S)")
+CUT = re.compile(r"\x20(?<=\S\x20)(?=\S)")  # a pattern that begins with the blank is found faster
 
 
 def text_parts(text: str, size: int = PART) -> Iterator[str]:

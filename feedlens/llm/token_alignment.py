@@ -1,29 +1,29 @@
 """Which tokens of one tokenizer cover the same text as which tokens of another, and how usual each pairing is.
 
-Both tokenizers cut the same bytes. A group ends wherever a token of each ends at the same byte. Most
-tokens match one to one, so the two lists of token ends agree for long stretches once one is shifted by
-the right number of places. Slices of doubling length are compared at the current shift, which jumps
-such a stretch in a few steps; where the lists part, the ends are walked one by one up to the next common
-one, and the shift there is the new current one.
+Both tokenizers cut the same bytes. A group ends wherever a token of each ends at the same byte. No token
+reaches from one word into the next, so every word has groups of its own. They are found once for each
+different word, for all new words of many texts together, and a text takes over those of its words.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from feedlens.llm.text_parts import CUT, PART, text_parts
+from feedlens.llm.text_parts import CUT, PART, part_groups
 from feedlens.session import run_dir, stored
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -31,33 +31,11 @@ HELD, WIDE, COMMON = 500_000, 10_000, 500_000
 ALIGNMENT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups:string,links:array<struct<a:int,b:int,times:bigint>>>"
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Places in the rising lists ``a`` and ``b`` of the values that both have; their last values are equal."""
-    at, shift, runs = 0, 0, []
-    while at < len(a):
-        begin, step, growing = at, 4, True
-        while step:  # slices grow up to the first difference, then narrow it down
-            run = a[at : at + step]
-            if run and run == b[at + shift : at + shift + step]:
-                at += len(run)
-            else:
-                growing = False
-            step = step * 2 if growing else step // 2
-        runs.append((begin, shift, at - begin))
-        if at < len(a):  # walk to the next common end, which begins the next stretch
-            j = at + shift
-            x, y = a[at], b[j]
-            while x != y:
-                if x < y:
-                    at += 1
-                    x = a[at]
-                else:
-                    j += 1
-                    y = b[j]
-            shift = j - at
-    begin, shifts, sizes = np.array(runs, np.int64).reshape(-1, 3).T
-    first = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    return first, first + np.repeat(shifts, sizes)
+def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the rising arrays ``a`` and ``b`` of the values that both have; their last values are equal."""
+    in_a, in_b = np.zeros((2, a[-1] + 1), bool)
+    in_a[a], in_b[b] = True, True
+    return np.flatnonzero(in_b[a]), np.flatnonzero(in_a[b])
 
 
 def _byte_table() -> dict[str, int]:
@@ -78,71 +56,122 @@ class Aligner:
         self.bytes_a = [bytes(byte[c] for c in name) for name, _ in names]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("\u2581", " ").encode() for p in pieces]
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
-        self.listed = [f"{i}{end}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for end in ",|;"]
+        self.listed = [f"{i}{end}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for end in (",", "|", ";", ";\n")]
         self.apart = not any("\u2581" in p.lstrip("\u2581") for p in pieces)  # no piece reaches into the next word
-        self.known_a, self.known_b, self.unlike = {}, {}, set()
+        self._forget()
+
+    def _forget(self) -> None:
+        """Words by number; their groups as text; their numbers of tokens a and b, groups, links, misfits and pairs, and first pair; all pairs."""
+        self.known, self.groups = {}, []
+        self.words, self.pairs = np.zeros((0, 7), np.int64), np.zeros((0, 2), np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        encoded = self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, encoded, self.b.encode(words, num_threads=1)):
-            data = f" {word}".encode()
-            if data != b"".join(map(self.bytes_a.__getitem__, a.ids)) or data != b"".join(map(self.bytes_b.__getitem__, b)):
-                self.unlike.add(word)
-            self.known_a[word], self.known_b[word] = array("i", a.ids).tobytes(), array("i", b).tobytes()
-
-    def _tokens(self, part: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of both tokenizers for a part that begins with a blank; None where their bytes differ from it."""
-        words = CUT.split(part[1:]) if self.apart else [part[1:]]
-        if len(self.known_a) > HELD:
-            self.known_a, self.known_b, self.unlike = {}, {}, set()
-        if new := set(words).difference(self.known_a):
-            self._learn(list(new))
-        if self.unlike and not self.unlike.isdisjoint(words):
-            return None
-        return tuple(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for known in (self.known_a, self.known_b))
-
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both tokenizers, and how many of each every group holds; all empty if the text has no tokens."""
-        found = []
-        for part in text_parts(f" {text}") if self.apart else [f" {text}"]:
-            tokens = self._tokens(part) if text else None
-            if tokens is None:
-                return (np.zeros(0, np.int32),) * 4
-            a, b = tokens
-            ends = common_ends(np.cumsum(self.sizes_a[a]).tolist(), np.cumsum(self.sizes_b[b]).tolist())
-            found.append((a, b, *(np.diff(e, prepend=-1) for e in ends)))
-        return tuple(map(np.concatenate, zip(*found)))
-
-    def describe(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> str:
-        """The groups as ``a1,a2|b1;a3|b2,b3``."""
+        """Align ``words``, which are encoded as one text."""
+        text = " ".join(words)
+        a, b = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, self.b.encode(text)
+        data = f" {text}".encode()
+        if data != b"".join(map(self.bytes_a.__getitem__, a)) or data != b"".join(map(self.bytes_b.__getitem__, b)):
+            if len(words) > 1:
+                self._learn(words[: len(words) // 2])
+                self._learn(words[len(words) // 2 :])
+            else:  # a tokenizer does not give the word back
+                self._keep(words, [""], np.array([[0, 0, 0, 0, 1, 0]]), self.pairs[:0])
+            return
+        a, b = np.array(a), np.array(b)
+        to_a, to_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        end_a, end_b = common_ends(to_a, to_b)
+        n_a, n_b = np.diff(end_a, prepend=-1), np.diff(end_b, prepend=-1)
+        last = np.searchsorted(to_a[end_a], np.cumsum([len(w.encode()) + 1 for w in words]))  # group of each word
+        group, x, y, times = linked_tokens(a, b, n_a, n_b)
+        upto = [end_a[last] + 1, end_b[last] + 1, last + 1, np.cumsum(n_a * n_b)[last], np.zeros_like(last), np.searchsorted(group, last, "right")]
+        self._keep(words, self._describe(a, b, end_a, end_b, last), np.diff(np.stack(upto, 1), axis=0, prepend=0), np.stack([x * len(self.bytes_b) + y, times], 1))
+
+    def _keep(self, words: list[str], groups: list[str], numbers: np.ndarray, pairs: np.ndarray) -> None:
+        first = len(self.pairs) + np.cumsum(numbers[:, -1:], axis=0) - numbers[:, -1:]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.groups += groups
+        for held, more in ((self.words, np.hstack([numbers, first])), (self.pairs, pairs)):
+            held.resize((len(held) + len(more), held.shape[1]), refcheck=False)
+            held[len(held) - len(more) :] = more
+
+    def _describe(self, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray, last: np.ndarray) -> list[str]:
+        """The groups of every word as ``a1,a2|b1;a3|b2,b3;``."""
+        n_a, n_b = np.diff(end_a, prepend=-1), np.diff(end_b, prepend=-1)
         codes = np.zeros(len(a) + len(b), np.int64)
-        of_a = np.arange(len(a)) + np.repeat(np.cumsum(n_b) - n_b, n_a)
-        of_b = np.arange(len(b)) + np.repeat(np.cumsum(n_a), n_b)
-        codes[of_a], codes[of_b] = 3 * a.astype(np.int64), 3 * b.astype(np.int64)
-        codes[of_a[np.cumsum(n_a) - 1]] += 1
-        codes[of_b[np.cumsum(n_b) - 1]] += 2
-        return "".join("".join(map(self.listed.__getitem__, codes[i : i + PART].tolist())) for i in range(0, len(codes), PART))[:-1]
-
-
-def linked_ids(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of ids that share a group, and how often they do."""
+        codes[np.arange(len(a)) + np.repeat(end_b + 1 - n_b, n_a)] = 4 * a
+        codes[np.arange(len(b)) + np.repeat(end_a + 1, n_b)] = 4 * b
+        codes[end_a + end_b + 1 - n_b] += 1
+        codes[end_a + end_b + 1] += 2
+        codes[(end_a + end_b + 1)[last]] += 1
+        return "".join("".join(map(self.listed.__getitem__, codes[i : i + PART].tolist())) for i in range(0, len(codes), PART)).split("\n")[:-1]
+
+    def align(self, texts: list[str | None]) -> pa.Array:
+        """A struct for every text, as ``align_texts`` describes it."""
+        numbers, groups, found = np.zeros((len(texts), 5), np.int64), [[] for _ in texts], [np.zeros((2, 0), np.int64)]
+        wide = len(self.bytes_a) * len(self.bytes_b)
+        for parts in part_groups((f" {t}" if t else "" for t in texts), PART if self.apart else sys.maxsize):
+            words = [CUT.split(part[1:]) if self.apart and part else [part[1:]] * bool(part) for _, part in parts]
+            if len(self.known) > HELD or len(self.pairs) > 10 * HELD:
+                self._forget()
+            new = set(chain.from_iterable(words)).difference(self.known)
+            alone = {w for w in new if not self.apart or not w or w[0].isspace() or w[-1].isspace()}
+            for some in ([*(new - alone)], *([w] for w in alone)):
+                if some:
+                    self._learn(some)
+            at = [[*map(self.known.__getitem__, some)] for some in words]
+            for (row, _), some in zip(parts, at):
+                groups[row].append("".join(map(self.groups.__getitem__, some)))
+            rows = np.repeat([row for row, _ in parts], [len(some) for some in at])
+            of = self.words[np.fromiter(chain.from_iterable(at), np.int64, len(rows))]
+            upto = np.vstack([np.zeros((1, 5), np.int64), np.cumsum(of[:, :5], axis=0)])
+            to = np.cumsum([0, *map(len, at)])
+            np.add.at(numbers, [row for row, _ in parts], upto[to[1:]] - upto[to[:-1]])
+            n, first = of[:, 5], of[:, 6]
+            pairs = self.pairs[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            found.append(summed(np.repeat(rows, n) * wide + pairs[:, 0], pairs[:, 1]))
+        keys, times = summed(*np.concatenate(found, axis=1))
+        fits = numbers[:, 4] == 0
+        numbers[~fits] = 0
+        kept = fits[keys // wide]
+        keys, times = keys[kept], times[kept]
+        x, y = np.divmod(keys % wide, len(self.bytes_b))
+        links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)), pa.array(y.astype(np.int32)), pa.array(times)], ["a", "b", "times"])
+        to = np.searchsorted(keys, np.arange(len(texts) + 1) * wide).astype(np.int32)
+        described = pa.array(["".join(g)[:-1] if fit else "" for g, fit in zip(groups, fits)], pa.string())
+        columns = [*(pa.array(numbers[:, k]) for k in range(4)), described, pa.ListArray.from_arrays(pa.array(to), links)]
+        return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+
+
+def linked_tokens(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Group, ids and number of times of the pairs of tokens that share a group, in the order of the groups."""
     n, to_a, to_b = n_a * n_b, np.cumsum(n_a), np.cumsum(n_b)
-    keys, times = [], []
-    for g in np.flatnonzero(n > WIDE):  # few different ids, each many times: pairs are counted, not listed
+    wide, listed = np.flatnonzero(n > WIDE), np.where(n > WIDE, 0, n)
+    group = np.repeat(np.arange(len(n)), listed)
+    at = np.arange(len(group)) - np.repeat(np.cumsum(listed) - listed, listed)
+    found = [(group, a[(to_a - n_a)[group] + at // n_b[group]], b[(to_b - n_b)[group] + at % n_b[group]], np.ones(len(group), np.int64))]
+    for g in wide:  # few different ids, each many times: pairs are counted, not listed
         (x, many_x), (y, many_y) = (np.unique(ids[to[g] - size[g] : to[g]], return_counts=True) for ids, to, size in ((a, to_a, n_a), (b, to_b, n_b)))
-        keys.append((x.astype(np.int64)[:, None] << 32 | y).ravel())
-        times.append(np.outer(many_x, many_y).ravel())
-    n = np.where(n > WIDE, 0, n)
-    group = np.repeat(np.arange(len(n)), n)
-    at = np.arange(len(group)) - np.repeat(np.cumsum(n) - n, n)
-    keys.append(a[(to_a - n_a)[group] + at // n_b[group]].astype(np.int64) << 32 | b[(to_b - n_b)[group] + at % n_b[group]])
-    times.append(np.ones(len(group), np.int64))
-    keys, times = np.concatenate(keys), np.concatenate(times)
+        found.append((np.full(len(x) * len(y), g), np.repeat(x, len(y)), np.tile(y, len(x)), np.outer(many_x, many_y).ravel()))
+    if not len(wide):
+        return found[0]
+    columns = [np.concatenate(column) for column in zip(*found)]
+    order = np.argsort(columns[0], kind="stable")
+    return tuple(column[order] for column in columns)
+
+
+def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``keys``, rising, with the sums of their ``times``."""
     order = np.argsort(keys)
     keys, times = keys[order], times[order]
     first = np.flatnonzero(np.diff(keys, prepend=-1))
-    times = np.add.reduceat(times, first) if len(first) else times
-    return keys[first] >> 32, keys[first] & 0xFFFFFFFF, times
+    return keys[first], np.add.reduceat(times, first) if len(first) else times
+
+
+def linked_ids(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of ids that share a group, and how often they do."""
+    _, x, y, times = linked_tokens(a, b, n_a, n_b)
+    keys, times = summed(x.astype(np.int64) << 32 | y, times)
+    return keys >> 32, keys & 0xFFFFFFFF, times
 
 
 @lru_cache(maxsize=1)
@@ -166,27 +195,17 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, text: str = "t
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in batches:
-            rows, held, begin = [], 0, 0
-            for row, value in enumerate(batch.column(at)):
-                tokens = aligner.align(value.as_py())
-                rows.append((tokens, aligner.describe(*tokens), linked_ids(*tokens)))
-                held += len(tokens[0])
-                if held >= PART or row == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([*batch.slice(begin, len(rows)).columns, _structs(rows)], [*batch.schema.names, name])
-                    rows, held, begin = [], 0, row + 1
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(at)), 0).to_numpy(zero_copy_only=False))
+            begin = 0
+            while begin < batch.num_rows:  # rows of about PART characters at a time
+                before = sizes[begin - 1] if begin else 0
+                some = batch.slice(begin, max(1, int(np.searchsorted(sizes, before + PART, "right")) - begin))
+                yield pa.RecordBatch.from_arrays([*some.columns, aligner.align(some.column(at).to_pylist())], [*batch.schema.names, name])
+                begin += some.num_rows
 
     return docs.mapInArrow(aligned, T.StructType([*docs.schema.fields, T.StructField(name, T._parse_datatype_string(ALIGNMENT))]))
 
 
-def _structs(rows: list[tuple]) -> pa.Array:
-    counts = [(len(a), len(b), len(n_a), int((n_a * n_b).sum())) for (a, b, n_a, n_b), _, _ in rows]
-    ids_a, ids_b, times = (np.concatenate([links[k] for _, _, links in rows]) for k in range(3))
-    links = pa.StructArray.from_arrays([pa.array(ids_a.astype(np.int32)), pa.array(ids_b.astype(np.int32)), pa.array(times.astype(np.int64))], ["a", "b", "times"])
-    to = np.cumsum([0, *(len(links[0]) for _, _, links in rows)])
-    columns = [pa.array(c, pa.int64()) for c in zip(*counts)] + [pa.array([g for _, g, _ in rows], pa.string()), pa.ListArray.from_arrays(pa.array(to, pa.int32()), links)]
-    return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "n_links", "groups", "links"])
-
-
 def rate_links(rows: DataFrame, links: str, common: int = COMMON) -> DataFrame:
     """``rows`` without ``links``, with ``n_best`` and ``count_sum`` over them.
 

@@ -94,6 +94,16 @@ def test_alignment_and_counts_of_links(spark, docs):
             assert r.n_best == sum(n for p, n in links.items() if held[p] == most[p[0]])
 
 
+def test_new_words_of_many_texts_are_encoded_together_and_once(monkeypatch):
+    with open(os.path.join(FOLDER, token_alignment.BYTE_FILE), encoding="utf-8") as a, open(os.path.join(FOLDER, token_alignment.PIECE_FILE), "rb") as b:
+        aligner = token_alignment.Aligner(a.read(), b.read())
+    encoded, learn = [], aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda words: (encoded.append(sorted(words)), learn(words)))
+    texts = ["the first text", "the second text", None, "text"]
+    assert aligner.align(texts).equals(aligner.align(texts))
+    assert encoded == [["first", "second", "text", "the"]]
+
+
 def test_wide_groups_are_counted_like_narrow_ones(monkeypatch):
     rng = np.random.default_rng(5)
     n_a, n_b = np.array([1, 40, 2]), np.array([3, 50, 1])

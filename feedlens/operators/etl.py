@@ -1,10 +1,10 @@
 """Per-user daily activity and its rollup by gender, age and OS.
 
-Each log is first reduced on its own: both to one row per user-day and set of attributes, messages also to
-one row per day, sender and receiver. One aggregate over all of these then makes the user-days, without a join.
-Attributes come from the user's latest row of the day (feed first, then sent messages), picked with a
-``min`` over a struct. That aggregate sorts its rows, so it only gets the reduced ones, spread over all
-shuffle partitions.
+Messages are first reduced to one row per day, sender and receiver. These and the rows of both logs are then dealt
+out by user-day over all shuffle partitions, before any aggregate: one in the tasks that read a log would hold
+nearly every user-day of their files. Attributes come from the user's latest row of the day (feed first, then
+sent messages), picked with a ``min`` over a struct. That aggregate sorts its rows, so it only gets one per
+user-day and set of attributes.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ MEASURES = ["views", "likes", "messages_sent", "users_sent", "messages_received"
 DIMENSIONS = ["gender", "age", "os"]
 
 
-def _latest_attributes() -> Column:
-    """min() of this struct picks the latest row; ties go to the smallest os, age, gender, nulls last."""
-    return F.struct(
+def _latest_attributes(log: str) -> Column:
+    """min() of this struct picks the latest row of ``log``; ties go to the smallest os, age, gender, nulls last."""
+    return F.when(F.col("log") == log, F.struct(
         newest_first("time").alias("k"),
         F.col("os").isNull().alias("os_null"),
         F.col("os").alias("os"),
@@ -31,17 +31,12 @@ def _latest_attributes() -> Column:
         F.col("age").alias("age"),
         F.col("gender").isNull().alias("gender_null"),
         F.col("gender").alias("gender"),
-    )
+    ))
 
 
 def user_day(feed: DataFrame, messages: DataFrame, unknown: tuple[int, int, str] = (0, 0, "")) -> DataFrame:
     """event_date, user_id, gender, age, os and the six activity measures per active user-day."""
-    day = F.to_date("time").alias("event_date")
-    # Raw rows of both logs only go through hash aggregates with plain counts and the latest time. The few
-    # combinations of attributes per user-day that are left then go through the struct minimum, which sorts them.
-    attributes = [day, "user_id", "gender", "age", "os"]
-    viewed = feed.groupBy(*attributes).agg(count_action("view").alias("views"), count_action("like").alias("likes"), F.max("time").alias("time"))
-    wrote = messages.groupBy(*attributes).agg(F.max("time").alias("time"))
+    day, attributes = F.to_date("time").alias("event_date"), ["gender", "age", "os"]
     # A pair of sender and receiver counts for both: as sent for the one and as received for the other.
     talks = messages.where("receiver_id is not null").select(day, F.col("user_id").alias("sender"), "receiver_id")
     pairs = spread_by(talks, *talks.columns).groupBy(*talks.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -51,13 +46,17 @@ def user_day(feed: DataFrame, messages: DataFrame, unknown: tuple[int, int, str]
         for user, counts in (("sender", (F.col("_n"), one, none, none)), ("receiver_id", (none, none, F.col("_n"), one)))
     ])
     parts = [
-        viewed.select("event_date", "user_id", "views", "likes", _latest_attributes().alias("fa")),
-        wrote.select("event_date", "user_id", _latest_attributes().alias("ma")),
+        feed.select(day, "user_id", *attributes, "time", "action", F.lit("feed").alias("log")),
+        messages.select(day, "user_id", *attributes, "time", F.lit("messages").alias("log")),
         pairs.select("event_date", F.inline(sides)),
     ]
     rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
-    users = spread_by(rows, "event_date", "user_id").groupBy("event_date", "user_id").agg(
-        *[F.sum(c).alias(c) for c in MEASURES], F.min("fa").alias("fa"), F.min("ma").alias("ma")
+    # Plain counts and latest times take a hash aggregate, which leaves few rows per user-day to sort.
+    combos = spread_by(rows, "event_date", "user_id").groupBy("event_date", "user_id", *attributes, "log").agg(
+        count_action("view").alias("views"), count_action("like").alias("likes"), *[F.sum(c).alias(c) for c in MEASURES[2:]], F.max("time").alias("time")
+    )
+    users = combos.groupBy("event_date", "user_id").agg(
+        *[F.sum(c).alias(c) for c in MEASURES], F.min(_latest_attributes("feed")).alias("fa"), F.min(_latest_attributes("messages")).alias("ma")
     )
     g0, a0, o0 = unknown
     return users.select(

@@ -61,3 +61,14 @@ def test_user_days_stay_spread_over_all_shuffle_partitions(spark):
     days = etl.user_day(rows, rows)
     assert days.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {tuple(r) for r in days.select("views", "messages_sent", "users_sent", "messages_received", "users_received").collect()} == {(4, 4, 1, 4, 1)}
+
+
+def test_rows_are_dealt_out_by_user_day_before_they_are_counted(spark, scratch_dir):
+    spark.range(10).select(
+        F.col("id").alias("user_id"), (F.col("id") + 1).alias("receiver_id"), F.lit("view").alias("action"),
+        F.lit(T).cast("timestamp_ntz").alias("time"), F.lit(1).alias("gender"), F.lit(30).alias("age"), F.lit("iOS").alias("os"),
+    ).write.parquet(f"{scratch_dir}/log")
+    log = spark.read.parquet(f"{scratch_dir}/log")
+    plan = etl.user_day(log, log)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in line for line in shuffles)

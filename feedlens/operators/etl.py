@@ -2,9 +2,9 @@
 
 Messages are first reduced to one row per day, sender and receiver. These and the rows of both logs are then dealt
 out by user-day over all shuffle partitions, before any aggregate: one in the tasks that read a log would hold
-nearly every user-day of their files. Attributes come from the user's latest row of the day (feed first, then
-sent messages), picked with a ``min`` over a struct. That aggregate sorts its rows, so it only gets one per
-user-day and set of attributes.
+nearly every user-day of their files. The logs are counted beforehand, so that large ones get more partitions.
+Attributes come from the user's latest row of the day (feed first, then sent messages), picked with a ``min`` over a
+struct. That aggregate sorts its rows, so it only gets one per user-day and set of attributes.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ def _latest_attributes(log: str) -> Column:
 def user_day(feed: DataFrame, messages: DataFrame, unknown: tuple[int, int, str] = (0, 0, "")) -> DataFrame:
     """event_date, user_id, gender, age, os and the six activity measures per active user-day."""
     day, attributes = F.to_date("time").alias("event_date"), ["gender", "age", "os"]
+    feed_rows, message_rows = feed.count(), messages.count()
     # A pair of sender and receiver counts for both: as sent for the one and as received for the other.
     talks = messages.where("receiver_id is not null").select(day, F.col("user_id").alias("sender"), "receiver_id")
-    pairs = spread_by(talks, *talks.columns).groupBy(*talks.columns).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = spread_by(talks, *talks.columns, rows=message_rows).groupBy(*talks.columns).agg(F.count(F.lit(1)).alias("_n"))
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     sides = F.array(*[
         F.struct(F.col(user).alias("user_id"), *[n.alias(c) for n, c in zip(counts, MEASURES[2:])])
@@ -52,7 +53,8 @@ def user_day(feed: DataFrame, messages: DataFrame, unknown: tuple[int, int, str]
     ]
     rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
     # Plain counts and latest times take a hash aggregate, which leaves few rows per user-day to sort.
-    combos = spread_by(rows, "event_date", "user_id").groupBy("event_date", "user_id", *attributes, "log").agg(
+    # A message gives up to three rows: its own, and both sides of its pair.
+    combos = spread_by(rows, "event_date", "user_id", rows=feed_rows + 3 * message_rows).groupBy("event_date", "user_id", *attributes, "log").agg(
         count_action("view").alias("views"), count_action("like").alias("likes"), *[F.sum(c).alias(c) for c in MEASURES[2:]], F.max("time").alias("time")
     )
     users = combos.groupBy("event_date", "user_id").agg(

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from feedlens import session
 from feedlens.operators import etl
 
 T = dt.datetime(2026, 12, 4, 10, 0)
@@ -63,6 +64,18 @@ def test_user_days_stay_spread_over_all_shuffle_partitions(spark):
     assert {tuple(r) for r in days.select("views", "messages_sent", "users_sent", "messages_received", "users_received").collect()} == {(4, 4, 1, 4, 1)}
 
 
+def test_large_logs_get_more_partitions_than_the_session_sets(spark, monkeypatch):
+    rows = spark.range(400).select(
+        (F.col("id") % 100).alias("user_id"), ((F.col("id") + 1) % 100).alias("receiver_id"), F.lit("view").alias("action"),
+        F.lit(T).cast("timestamp_ntz").alias("time"), F.lit(1).alias("gender"), F.lit(30).alias("age"), F.lit("iOS").alias("os"),
+    )
+    expected = sorted(etl.user_day(rows, rows).collect())
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    days = etl.user_day(rows, rows)
+    assert days.rdd.getNumPartitions() == 4 * 400 // 50 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(days.collect()) == expected
+
+
 def test_rows_are_dealt_out_by_user_day_before_they_are_counted(spark, scratch_dir):
     spark.range(10).select(
         F.col("id").alias("user_id"), (F.col("id") + 1).alias("receiver_id"), F.lit("view").alias("action"),
